@@ -134,3 +134,44 @@ def route(raw: bytes | None, salary_floor: int = 10000, cutoff: str = "2007-01-0
         return "delete", "", None
     image = (emp_id, doc.get("emp_FN"), doc.get("emp_LN"), day, doc.get("emp_city"), sal, aid)
     return "upsert", "", image
+
+
+def replay_statements(table: dict, edits: list, ops=("INSERT", "UPDATE", "DELETE"), generate=True):
+    """Run statements one by one on a dict {emp_id: image}; return (changes, final table).
+
+    ``edits`` holds tuples (edit_seq, op, emp_id, new_emp_id, image).
+    """
+    rows = dict(table)
+    next_key = max(table) if table else 0
+    changes = []
+    for seq, op, k, new_k, img in sorted(edits, key=lambda e: e[0]):
+        op = op.upper()
+        if op not in ops:
+            continue
+        if op == "INSERT":
+            if k is None:
+                if not generate:
+                    continue
+                next_key += 1
+                k = next_key
+            if k in rows:
+                continue
+            rows[k] = img
+            changes.append((seq, "INSERT", k, img))
+        elif op == "UPDATE":
+            if k is None or k not in rows:
+                continue
+            if new_k is not None and new_k != k:
+                if new_k in rows:
+                    continue
+                del rows[k]
+                rows[new_k] = img
+                changes.append((seq, "UPDATE", new_k, img))
+            else:
+                rows[k] = img
+                changes.append((seq, "UPDATE", k, img))
+        elif op == "DELETE":
+            if k is None or k not in rows:
+                continue
+            changes.append((seq, "DELETE", k, rows.pop(k)))
+    return changes, rows
