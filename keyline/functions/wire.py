@@ -15,7 +15,7 @@ consumer's rules read them:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline import spec
@@ -33,13 +33,57 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Wire fields read by the rules and the apply path, and the Spark types each is
+# read as. They are read once per message by :func:`extract_fields`.
+FIELD_READS = {
+    "action_id": ["decimal(38,0)"],
+    "emp_id": ["string", "double", "decimal(38,0)", "boolean"],
+    "emp_FN": ["string"],
+    "emp_LN": ["string"],
+    "emp_dob": ["string", "double"],
+    "emp_city": ["string"],
+    "emp_salary": ["string", "double", "decimal(38,0)", "boolean"],
+    "action": ["string", "double", "boolean"],
+}
+INTEGER_FIELDS = ["emp_id", "emp_salary"]
+
+
+def _read_name(field: str, typ: str) -> str:
+    return f"__{field}__{typ.split('(')[0]}"
+
+
+def extract_fields(decoded: DataFrame) -> DataFrame:
+    """Read every wire field once from the object variant into plain columns.
+
+    Later expressions refer to these columns, so each value is extracted and
+    each integer-text pattern matched once per message, however many rules
+    look at it.
+    """
+    types = F.col(f"{INS}.types")
+    reads = {f"__t_{f}": F.try_element_at(types, F.lit(f)) for f in FIELD_READS}
+    for f, typs in FIELD_READS.items():
+        for typ in typs:
+            reads[_read_name(f, typ)] = F.try_variant_get(F.col(VAR), f"$.{f}", typ)
+    out = decoded.withColumns(reads)
+    ints = {}
+    for f in INTEGER_FIELDS:
+        s = F.col(_read_name(f, "string"))
+        ints[f"__it_{f}"] = F.coalesce((F.col(f"__t_{f}") == "string") & s.rlike(INT_TEXT), F.lit(False))
+        ints[f"__ti_{f}"] = strip_ws(s).try_cast("decimal(38,0)")
+    return out.withColumns(ints)
+
+
 def ftype(field: str) -> Column:
     """JSON type of a top-level field, NULL when absent."""
+    if field in FIELD_READS:
+        return F.col(f"__t_{field}")
     return F.try_element_at(F.col(f"{INS}.types"), F.lit(field))
 
 
 def fvalue(field: str, typ: str) -> Column:
     """Field value read from the object variant as a Spark type (NULL if absent or null)."""
+    if typ in FIELD_READS.get(field, []):
+        return F.col(_read_name(field, typ))
     return F.try_variant_get(F.col(VAR), f"$.{field}", typ)
 
 
@@ -49,20 +93,16 @@ def fjson(field: str) -> Column:
 
 
 def _int_text(field: str) -> Column:
+    if field in INTEGER_FIELDS:
+        return F.col(f"__it_{field}")
     s = fvalue(field, "string")
     return (ftype(field) == "string") & s.rlike(INT_TEXT)
 
 
 def _text_int(field: str) -> Column:
-    return F.expr(f"try_cast({_sql_strip(field)} AS DECIMAL(38,0))")
-
-
-def _sql_strip(field: str) -> str:
-    ws = WHITESPACE_CLASS.replace("\\", "\\\\")
-    return (
-        f"regexp_replace(try_variant_get({VAR}, '$.{field}', 'string'), "
-        f"'^{ws}+|{ws}+$', '')"
-    )
+    if field in INTEGER_FIELDS:
+        return F.col(f"__ti_{field}")
+    return strip_ws(fvalue(field, "string")).try_cast("decimal(38,0)")
 
 
 def _truncated(field: str) -> Column:
@@ -84,10 +124,7 @@ def rule_number(field: str) -> Column:
 def coerce_error(field: str) -> Column:
     """True when the field is present, not null and cannot be read as an integer."""
     t = ftype(field)
-    return F.coalesce(
-        t.isin("array", "object") | ((t == "string") & ~F.coalesce(fvalue(field, "string").rlike(INT_TEXT), F.lit(False))),
-        F.lit(False),
-    )
+    return F.coalesce(t.isin("array", "object") | ((t == "string") & ~_int_text(field)), F.lit(False))
 
 
 def coerced_bigint(field: str) -> Column:

@@ -89,7 +89,8 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add ``text`` (UTF-8 with U+FFFD), the inspection struct and the object variant."""
     d = messages.withColumn("text", W.decode_utf8(F.col("value")))
     d = d.withColumn(W.INS, json_inspect.inspect_json(F.col("text")))
-    return d.withColumn(W.VAR, F.try_parse_json(F.col(f"{W.INS}.body")))
+    d = d.withColumn(W.VAR, F.try_parse_json(F.col(f"{W.INS}.body")))
+    return W.extract_fields(d)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

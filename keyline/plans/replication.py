@@ -25,7 +25,7 @@ from keyline.operators import messages as M
 from keyline.operators import ordering
 from keyline.operators import quality as Q
 from keyline.operators import topics as TP
-from keyline.session import checkpoint_root, output_dir
+from keyline.session import checkpoint_root, materialize, output_dir
 from keyline.sources import tables
 from keyline.sources import topic as TS
 
@@ -113,7 +113,7 @@ def apply_in_batches_job(
     batch_of = F.when(
         F.col("__pos") <= cut, F.ceil(F.col("__pos") / F.lit(size + 1))
     ).otherwise(F.lit(extra) + F.ceil((F.col("__pos") - cut) / F.lit(max(size, 1))))
-    staged = numbered.withColumn("__batch", batch_of.cast("int")).drop("__pos").checkpoint()
+    staged = materialize(numbered.withColumn("__batch", batch_of.cast("int")).drop("__pos"), "batched-log")
     state_path = None
     for b in range(1, batches + 1):
         batch = staged.where(F.col("__batch") == b).drop("__batch")
@@ -143,7 +143,7 @@ def publish_changelog_job(
     """Publish rows past ``cursor`` to the change topic, then store the new cursor."""
     out = _out(spark, out_dir, "publish-changelog")
     log = CL.scan_changes_since(tables.changelog(spark, data_dir), cursor)
-    msgs = TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, null_date_text).checkpoint()
+    msgs = materialize(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, null_date_text), "messages")
     TS.write_messages(msgs, f"{out}/topic", TOPIC_PARTITIONS)
     mark = CL.high_water_mark(log, cursor).first()
     _store_json(spark, f"{out}/cursor", {"cursor": mark["cursor"], "rows": mark["rows"]})
@@ -182,7 +182,7 @@ def drain_changelog_in_batches_job(
     out = _out(spark, out_dir, "drain-changelog")
     log = CL.scan_changes_since(tables.changelog(spark, data_dir), cursor)
     ranked = ordering.number_rows(log, "action_id", name="__rank")
-    ranked = ranked.withColumn("round", F.ceil(F.col("__rank") / F.lit(batch_size)).cast("bigint")).checkpoint()
+    ranked = materialize(ranked.withColumn("round", F.ceil(F.col("__rank") / F.lit(batch_size)).cast("bigint")), "rounds")
     msgs = TS.changes_to_messages(ranked.drop("__rank"), CHANGE_TOPIC, TOPIC_PARTITIONS)
     TS.write_messages(msgs, f"{out}/topic", TOPIC_PARTITIONS)
     rounds = ranked.groupBy("round").agg(
@@ -198,12 +198,22 @@ def drain_changelog_in_batches_job(
 # --------------------------------------------------------------- consuming
 
 
+def routed_messages(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
+    """Routed messages with what the outputs need: outcome, detail, payload and image."""
+    routed = M.with_dlq_payload(M.route(M.decode(messages), rules))
+    return routed.select(
+        *M.POSITION_COLS, "key", "value", "timestamp", "outcome", "detail",
+        F.when(F.col("outcome") == "dlq", F.col("payload")).alias("payload"),
+        *[c for c in routed.columns if c.startswith("r_")],
+    )
+
+
 def _consume(
     spark: SparkSession, messages: DataFrame, out: str, rules: spec.Rules = spec.DEFAULT_RULES, batch_id: int = 0
 ) -> DataFrame:
     """Route messages, write dead letters and quarantine, then the replica. Returns routed rows."""
-    routed = M.route(M.decode(messages), rules).checkpoint()
-    dlq = M.with_dlq_payload(routed.where(F.col("outcome") == "dlq")).select(
+    routed = materialize(routed_messages(messages, rules), "routed")
+    dlq = routed.where(F.col("outcome") == "dlq").select(
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("payload"), "UTF-8").alias("value"),
         F.lit(DLQ_TOPIC).alias("topic"),
@@ -223,7 +233,7 @@ def _consume(
     TS.write_table(state, f"{out}/state")
     replica = spark.read.parquet(f"{out}/state").where(F.col("action") != spec.DELETE_ACTION)
     TS.write_table(replica.select(*spec.TABLE_COLUMNS, "action_id"), f"{out}/replica")
-    positions = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    positions = routed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     positions.write.mode("overwrite").parquet(f"{out}/positions")
     return routed
 
@@ -264,7 +274,7 @@ def replay_producer_restart_job(spark: SparkSession, data_dir: str, out_dir: str
     log = tables.changelog(spark, data_dir)
     topic_path = f"{out}/topic"
     TS.write_messages(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS), topic_path, TOPIC_PARTITIONS)
-    base = TS.end_offsets(spark, topic_path).checkpoint()
+    base = materialize(TS.end_offsets(spark, topic_path), "end-offsets")
     again = TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, base_offsets=base)
     TS.write_messages(again, topic_path, TOPIC_PARTITIONS)
     _consume(spark, TS.read_topic(spark, topic_path), f"{out}/consumer")
@@ -281,7 +291,7 @@ def write_dead_letters_job(spark: SparkSession, data_dir: str, out_dir: str | No
         F.encode(F.col("payload"), "UTF-8").alias("value"),
         *M.POSITION_COLS,
     )
-    dlq = dlq.checkpoint()
+    dlq = materialize(dlq, "dead-letters")
     TS.write_batch(dlq, f"{out}/dead_letters", 0)
     TS.write_batch(dlq, f"{out}/dead_letters", 0)
     stored = TS.read_batches(spark, f"{out}/dead_letters")

@@ -16,6 +16,7 @@ from keyline.operators import apply as AP
 from keyline.operators import capture as CP
 from keyline.operators import ordering
 from keyline.plans.replication import _out
+from keyline.session import materialize
 from keyline.sources import roster, tables
 from keyline.sources import topic as TS
 
@@ -68,7 +69,7 @@ def capture_source_edits_job(spark: SparkSession, data_dir: str, out_dir: str |
     out = _out(spark, out_dir, "capture-source-edits")
     base = tables.staff_base(spark, data_dir)
     rep = CP.replay_statements(base, tables.staff_edits(spark, data_dir), {"INSERT", "UPDATE", "DELETE"}, True)
-    rep = rep.checkpoint()
+    rep = materialize(rep, "capture-replay")
     changes = TS.write_table(CP.changes_from_replay(rep).select(*CP.CAPTURE_COLUMNS), f"{out}/changes")
     TS.write_table(CP.table_after_replay(base, rep), f"{out}/source_table")
     _append_to_log(spark, changes, tables.changelog(spark, data_dir), "edit_seq", out)
@@ -106,7 +107,7 @@ def edits_to_replica_job(
     out = _out(spark, out_dir, "edits-to-replica")
     base = tables.staff_base(spark, data_dir)
     rep = CP.replay_statements(base, tables.staff_edits(spark, data_dir), {"INSERT", "UPDATE", "DELETE"}, True)
-    changes = _with_reason(CP.changes_from_replay(rep.checkpoint()), rules).checkpoint()
+    changes = materialize(_with_reason(CP.changes_from_replay(rep), rules), "captured-changes")
     _append_to_log(spark, changes.drop("reason"), tables.changelog(spark, data_dir), "edit_seq", out)
     TS.write_batch(changes.where(F.col("reason") != ""), f"{out}/dead_letters", 0)
     accepted = changes.where(F.col("reason") == "").withColumn("action", R.normalize_action(F.col("action")))
@@ -129,7 +130,7 @@ def sync_replica_from_snapshots_job(
     out = _out(spark, out_dir, "sync-from-snapshots")
     base = tables.staff_base(spark, data_dir)
     now = tables.staff_now(spark, data_dir)
-    diff = _with_reason(CP.capture_snapshot_diff(base, now), rules).checkpoint()
+    diff = materialize(_with_reason(CP.capture_snapshot_diff(base, now), rules), "snapshot-diff")
     _append_to_log(spark, diff.drop("reason"), tables.changelog(spark, data_dir), "emp_id", out)
     TS.write_batch(diff.where(F.col("reason") != ""), f"{out}/dead_letters", 0)
     accepted = diff.where(F.col("reason") == "").withColumn("action", R.normalize_action(F.col("action")))
@@ -162,7 +163,7 @@ def reconcile_replica_query(spark: SparkSession, data_dir: str, rules: spec.Rule
 def load_seed_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the seed CSV lines; quarantine bad lines and report ids on several lines."""
     out = _out(spark, out_dir, "load-seed-csv")
-    classified = roster.classify_lines(tables.roster_lines(spark, data_dir)).checkpoint()
+    classified = materialize(roster.classify_lines(tables.roster_lines(spark, data_dir)), "roster-lines")
     parsed = classified.where(F.col("cause").isNull()).select("line_no", *spec.TABLE_COLUMNS)
     TS.write_table(classified.where(F.col("cause").isNotNull()).select("line_no", "line", "cause"), f"{out}/quarantine")
     TS.write_table(roster.repeated_ids(parsed), f"{out}/repeated_ids")

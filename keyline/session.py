@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "keyline") -> SparkSession:
@@ -55,3 +55,16 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written table,
+    not from the sources) and computes ``df`` exactly once even when several
+    outputs are derived from it.
+    """
+    spark = spark or df.sparkSession
+    path = output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
