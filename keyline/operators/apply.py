@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from keyline import spec
 from keyline.operators import ordering
-from keyline.operators.changelog import latest_change_per_key
-from keyline.operators.quality import accepted_changes
+from keyline.operators.changelog import LATEST_CHANGE_PER_KEY_SQL, latest_change_per_key
+from keyline.operators.quality import ACCEPTED_CHANGES_SQL, accepted_changes
 
 
 def accepted_deletes(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
@@ -69,3 +69,44 @@ def apply_latest(target: DataFrame, latest: DataFrame) -> DataFrame:
 def apply_changes(target: DataFrame, changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
     """Apply a mixed batch: the last accepted change per key decides delete or upsert."""
     return apply_latest(target, latest_change_per_key(changes, rules))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_LATEST_UPSERTS_SQL = f"""
+SELECT emp_id, action_id, first_name, last_name, dob, city, salary
+FROM ({ACCEPTED_CHANGES_SQL}) a WHERE action <> 'delete'
+QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY action_id DESC) = 1
+"""
+
+APPLY_DELETES_SQL = f"""
+SELECT b.* FROM staff_base b
+WHERE b.emp_id NOT IN (SELECT emp_id FROM ({ACCEPTED_CHANGES_SQL}) a WHERE action = 'delete')
+"""
+
+APPLY_UPDATES_SQL = f"""
+SELECT b.emp_id,
+       CASE WHEN u.emp_id IS NULL THEN b.first_name ELSE u.first_name END AS first_name,
+       CASE WHEN u.emp_id IS NULL THEN b.last_name ELSE u.last_name END AS last_name,
+       CASE WHEN u.emp_id IS NULL THEN b.dob ELSE u.dob END AS dob,
+       CASE WHEN u.emp_id IS NULL THEN b.city ELSE u.city END AS city,
+       CASE WHEN u.emp_id IS NULL THEN b.salary ELSE u.salary END AS salary,
+       u.action_id AS applied_action_id
+FROM staff_base b LEFT JOIN ({_LATEST_UPSERTS_SQL}) u ON b.emp_id = u.emp_id
+"""
+
+INSERT_MISSING_SQL = f"""
+SELECT u.emp_id, u.first_name, u.last_name, u.dob, u.city, u.salary, u.action_id
+FROM ({_LATEST_UPSERTS_SQL}) u WHERE u.emp_id NOT IN (SELECT emp_id FROM staff_base)
+"""
+
+APPLY_CHANGES_SQL = f"""
+SELECT coalesce(l.emp_id, b.emp_id) AS emp_id,
+       CASE WHEN l.emp_id IS NULL THEN b.first_name ELSE l.first_name END AS first_name,
+       CASE WHEN l.emp_id IS NULL THEN b.last_name ELSE l.last_name END AS last_name,
+       CASE WHEN l.emp_id IS NULL THEN b.dob ELSE l.dob END AS dob,
+       CASE WHEN l.emp_id IS NULL THEN b.city ELSE l.city END AS city,
+       CASE WHEN l.emp_id IS NULL THEN b.salary ELSE l.salary END AS salary
+FROM staff_base b FULL OUTER JOIN ({LATEST_CHANGE_PER_KEY_SQL}) l ON b.emp_id = l.emp_id
+WHERE l.emp_id IS NULL OR l.action <> 'delete'
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyline import spec
 from keyline.functions import rules as R
 from keyline.operators import ordering
-from keyline.operators.quality import accepted_changes
+from keyline.operators.quality import ACCEPTED_CHANGES_SQL, accepted_changes
 
 IMAGE = spec.TABLE_COLUMNS  # emp_id + five attributes
 REPLICA_COLUMNS = spec.TABLE_COLUMNS + ["action_id"]
@@ -185,3 +185,125 @@ def quantile_value(changes: DataFrame, col: str, q: float) -> int:
     rank = max(1, math.ceil(q * n))
     ranked = ordering.number_rows(vals.select(col), col, name="__rank")
     return ranked.where(F.col("__rank") == rank).first()[0]
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+LATEST_CHANGE_PER_KEY_SQL = f"""
+SELECT emp_id, action_id, action, first_name, last_name, dob, city, salary
+FROM ({ACCEPTED_CHANGES_SQL}) a
+QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY action_id DESC) = 1
+"""
+
+REPLICATE_CHANGELOG_SQL = f"""
+SELECT emp_id, first_name, last_name, dob, city, salary, action_id
+FROM ({LATEST_CHANGE_PER_KEY_SQL}) l
+WHERE action <> 'delete'
+"""
+
+COMPACT_CHANGELOG_SQL = """
+SELECT action_id, emp_id, first_name, last_name, dob, city, salary, action
+FROM emp_changelog WHERE emp_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY action_id DESC) = 1
+"""
+
+SCAN_CHANGES_SINCE_SQL = """
+SELECT action_id, emp_id, first_name, last_name, dob, city, salary, action
+FROM emp_changelog WHERE action_id > 0
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT coalesce(max(action_id), 0) AS cursor, count(*) AS rows FROM emp_changelog WHERE action_id > 0
+"""
+
+ORDER_CHANGES_SQL = """
+SELECT action_id, emp_id,
+       row_number() OVER (ORDER BY action_id) AS position,
+       row_number() OVER (PARTITION BY emp_id ORDER BY action_id) AS key_position
+FROM emp_changelog
+"""
+
+# The lower median and the terciles of action_id, as used by the default parameters.
+_ACTION_ID_RANKS = """
+SELECT action_id, row_number() OVER (ORDER BY action_id) AS r, count(*) OVER () AS n
+FROM emp_changelog
+"""
+LOWER_MEDIAN_SQL = f"(SELECT action_id FROM ({_ACTION_ID_RANKS}) x WHERE r = CAST(ceil(n / 2.0) AS BIGINT))"
+LOWER_TERCILE_SQL = f"(SELECT action_id FROM ({_ACTION_ID_RANKS}) x WHERE r = CAST(ceil(n / 3.0) AS BIGINT))"
+UPPER_TERCILE_SQL = f"(SELECT action_id FROM ({_ACTION_ID_RANKS}) x WHERE r = CAST(ceil(2 * n / 3.0) AS BIGINT))"
+
+
+def _replica_upto_sql(bound: str) -> str:
+    return f"""
+SELECT emp_id, first_name, last_name, dob, city, salary, action_id
+FROM ({ACCEPTED_CHANGES_SQL}) a
+WHERE action_id <= {bound}
+QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY action_id DESC) = 1 AND action <> 'delete'
+"""
+
+
+REPLICA_AS_OF_SQL = f"""
+SELECT * FROM ({_replica_upto_sql(LOWER_MEDIAN_SQL)}) r
+"""
+
+NET_CHANGES_BETWEEN_SQL = f"""
+WITH a AS ({_replica_upto_sql(LOWER_TERCILE_SQL)}),
+     b AS ({_replica_upto_sql(UPPER_TERCILE_SQL)})
+SELECT coalesce(a.emp_id, b.emp_id) AS emp_id,
+       CASE WHEN a.emp_id IS NULL THEN 'insert' WHEN b.emp_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       b.first_name, b.last_name, b.dob, b.city, b.salary
+FROM a FULL OUTER JOIN b ON a.emp_id = b.emp_id
+WHERE a.emp_id IS NULL OR b.emp_id IS NULL
+   OR a.first_name IS DISTINCT FROM b.first_name OR a.last_name IS DISTINCT FROM b.last_name
+   OR a.dob IS DISTINCT FROM b.dob OR a.city IS DISTINCT FROM b.city OR a.salary IS DISTINCT FROM b.salary
+"""
+
+PURGE_DELETE_MARKERS_SQL = f"""
+SELECT emp_id, action_id, action, first_name, last_name, dob, city, salary
+FROM ({LATEST_CHANGE_PER_KEY_SQL}) l
+WHERE NOT (action = 'delete' AND action_id <= {LOWER_MEDIAN_SQL})
+"""
+
+_NEIGHBOURS_SQL = f"""
+SELECT *,
+       lag(action_id) OVER w AS prev_action_id, lag(action) OVER w AS prev_action,
+       lag(first_name) OVER w AS p_first_name, lag(last_name) OVER w AS p_last_name,
+       lag(dob) OVER w AS p_dob, lag(city) OVER w AS p_city, lag(salary) OVER w AS p_salary,
+       lead(action_id) OVER w AS next_action_id, lead(action) OVER w AS next_action
+FROM ({ACCEPTED_CHANGES_SQL}) a
+WINDOW w AS (PARTITION BY emp_id ORDER BY action_id)
+"""
+
+SCD2_HISTORY_SQL = f"""
+SELECT emp_id, action_id AS valid_from, next_action_id AS valid_to, next_action_id IS NULL AS is_current,
+       first_name, last_name, dob, city, salary
+FROM ({_NEIGHBOURS_SQL}) n WHERE action <> 'delete'
+"""
+
+COLUMN_CHANGE_AUDIT_SQL = f"""
+SELECT action_id, emp_id, prev_action_id,
+       concat_ws(',',
+         CASE WHEN first_name IS DISTINCT FROM p_first_name THEN 'first_name' END,
+         CASE WHEN last_name IS DISTINCT FROM p_last_name THEN 'last_name' END,
+         CASE WHEN dob IS DISTINCT FROM p_dob THEN 'dob' END,
+         CASE WHEN city IS DISTINCT FROM p_city THEN 'city' END,
+         CASE WHEN salary IS DISTINCT FROM p_salary THEN 'salary' END) AS changed
+FROM ({_NEIGHBOURS_SQL}) n
+WHERE action <> 'delete' AND prev_action_id IS NOT NULL AND prev_action <> 'delete'
+"""
+
+NOOP_UPDATES_SQL = f"""
+SELECT emp_id, count(*) AS noop_changes, max(action_id) AS last_noop_action_id
+FROM ({COLUMN_CHANGE_AUDIT_SQL}) a WHERE changed = '' GROUP BY emp_id
+"""
+
+RESURRECTED_KEYS_SQL = f"""
+SELECT emp_id, action_id AS delete_action_id, next_action_id AS return_action_id
+FROM ({_NEIGHBOURS_SQL}) n
+WHERE action = 'delete' AND next_action_id IS NOT NULL AND next_action <> 'delete'
+"""
+
+ORPHAN_DELETES_SQL = f"""
+SELECT action_id, emp_id, CASE WHEN prev_action_id IS NULL THEN 'none' ELSE 'delete' END AS previous
+FROM ({_NEIGHBOURS_SQL}) n
+WHERE action = 'delete' AND (prev_action_id IS NULL OR prev_action = 'delete')
+"""

@@ -255,3 +255,11 @@ def quarantine_bad_records(messages: DataFrame, rules: spec.Rules = spec.DEFAULT
         F.col("text").alias("value"),
         F.col("detail").alias("cause"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+PROJECT_TO_WIRE_SQL = """
+SELECT action_id, emp_id, first_name AS emp_FN, last_name AS emp_LN, strftime(dob, '%Y-%m-%d') AS emp_dob,
+       city AS emp_city, salary AS emp_salary, action
+FROM emp_changelog
+"""

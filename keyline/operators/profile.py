@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyline import spec
 from keyline.functions import rules as R
+from keyline.operators.changelog import REPLICATE_CHANGELOG_SQL
 
 
 def _scalar_count(df: DataFrame):
@@ -168,3 +169,38 @@ def replica_checksums(table: DataFrame, buckets: int = 64) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+HOT_KEYS_TOP_K_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, emp_id) AS INTEGER) AS rank, emp_id, changes,
+       changes / (SELECT count(*) FROM emp_changelog) AS share
+FROM (SELECT emp_id, count(*) AS changes FROM emp_changelog WHERE emp_id IS NOT NULL GROUP BY emp_id) c
+ORDER BY changes DESC, emp_id LIMIT 10
+"""
+
+CHANGELOG_COLUMN_PROFILE_SQL = """
+SELECT 'action_id' AS column_name, count(*) - count(action_id) AS nulls, count(DISTINCT action_id) AS distinct_values, CAST(NULL AS INTEGER) AS max_chars FROM emp_changelog
+UNION ALL SELECT 'emp_id', count(*) - count(emp_id), count(DISTINCT emp_id), NULL FROM emp_changelog
+UNION ALL SELECT 'first_name', count(*) - count(first_name), count(DISTINCT first_name), max(length(first_name)) FROM emp_changelog
+UNION ALL SELECT 'last_name', count(*) - count(last_name), count(DISTINCT last_name), max(length(last_name)) FROM emp_changelog
+UNION ALL SELECT 'dob', count(*) - count(dob), count(DISTINCT dob), NULL FROM emp_changelog
+UNION ALL SELECT 'city', count(*) - count(city), count(DISTINCT city), max(length(city)) FROM emp_changelog
+UNION ALL SELECT 'salary', count(*) - count(salary), count(DISTINCT salary), NULL FROM emp_changelog
+UNION ALL SELECT 'action', count(*) - count(action), count(DISTINCT action), max(length(action)) FROM emp_changelog
+"""
+
+REPLICA_CITY_SUMMARY_SQL = f"""
+SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_key, count(*) AS employees,
+       avg(salary) AS avg_salary, min(dob) AS min_dob, max(dob) AS max_dob
+FROM ({REPLICATE_CHANGELOG_SQL}) r GROUP BY 1
+"""
+
+REPLICA_CHECKSUMS_SQL = """
+SELECT CAST(((emp_id % 64) + 64) % 64 AS INTEGER) AS bucket, count(*) AS rows,
+       min(emp_id) AS min_emp_id, max(emp_id) AS max_emp_id,
+       sum(coalesce(salary, 0)) AS salary_sum, count(*) FILTER (WHERE dob IS NULL) AS null_dobs,
+       sum(coalesce(length(first_name), 0) + coalesce(length(last_name), 0) + coalesce(length(city), 0)) AS text_chars,
+       sum(coalesce(dob - DATE '1970-01-01', 0)) AS dob_days
+FROM staff_now GROUP BY 1
+"""

@@ -107,3 +107,62 @@ def rule_violation_matrix(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_R
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
         F.coalesce("first_failures", F.lit(0)).cast("bigint").alias("first_failures"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The normalised action and the first failing rule, shared by several queries.
+CHANGE_FLAGS_SQL = """
+SELECT *,
+       lower(regexp_replace(coalesce(action, ''), '^\\s+|\\s+$', '', 'g')) AS action_norm,
+       CASE WHEN emp_id < 0 THEN 'negative emp_id'
+            WHEN salary <= 10000 THEN 'salary <= 10000'
+            WHEN dob < DATE '2007-01-01' THEN 'dob < 2007-01-01'
+            ELSE '' END AS reason,
+       CASE WHEN lower(regexp_replace(coalesce(action, ''), '^\\s+|\\s+$', '', 'g')) = 'delete' THEN NULL
+            WHEN emp_id IS NULL THEN 'null_key'
+            WHEN emp_id < -2147483648 OR emp_id > 2147483647 THEN 'bad_integer'
+            WHEN length(first_name) > 100 OR length(last_name) > 100 OR length(city) > 100 THEN 'too_long'
+            END AS cause
+FROM emp_changelog
+"""
+
+ACCEPTED_CHANGES_SQL = f"""
+SELECT action_id, emp_id, action_norm AS action, first_name, last_name, dob, city, salary
+FROM ({CHANGE_FLAGS_SQL}) f
+WHERE reason = '' AND emp_id IS NOT NULL AND cause IS NULL
+"""
+
+VALIDATE_EVENTS_SQL = f"""
+SELECT action_id, reason = '' AS valid, reason FROM ({CHANGE_FLAGS_SQL}) f
+"""
+
+REJECT_NEGATIVE_ID_SQL = """
+SELECT action_id, emp_id, 'negative emp_id' AS reason FROM emp_changelog WHERE emp_id < 0
+"""
+
+REJECT_LOW_SALARY_SQL = """
+SELECT action_id, salary, 'salary <= 10000' AS reason FROM emp_changelog WHERE salary <= 10000
+"""
+
+REJECT_EARLY_DOB_SQL = """
+SELECT action_id, dob, 'dob < 2007-01-01' AS reason FROM emp_changelog WHERE dob < DATE '2007-01-01'
+"""
+
+ENFORCE_CONSTRAINTS_SQL = f"""
+SELECT action_id, cause FROM ({CHANGE_FLAGS_SQL}) f WHERE cause IS NOT NULL
+"""
+
+RULE_VIOLATION_MATRIX_SQL = """
+WITH f AS (
+  SELECT coalesce(emp_id < 0, false) AS neg,
+         coalesce(salary <= 10000, false) AS low,
+         coalesce(dob < DATE '2007-01-01', false) AS early
+  FROM emp_changelog)
+SELECT 'negative emp_id' AS rule, count(*) FILTER (WHERE neg) AS violations, count(*) FILTER (WHERE neg) AS first_failures FROM f
+UNION ALL
+SELECT 'salary <= 10000', count(*) FILTER (WHERE low), count(*) FILTER (WHERE low AND NOT neg) FROM f
+UNION ALL
+SELECT 'dob < 2007-01-01', count(*) FILTER (WHERE early), count(*) FILTER (WHERE early AND NOT neg AND NOT low) FROM f
+UNION ALL
+SELECT 'any', count(*) FILTER (WHERE neg OR low OR early), count(*) FILTER (WHERE neg OR low OR early) FROM f
+"""

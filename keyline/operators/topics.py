@@ -188,3 +188,48 @@ def approx_distinct_keys_per_hour(messages: DataFrame, rsd: float = 0.01) -> Dat
         F.approx_count_distinct("key", rsd).cast("bigint").alias("approx_keys"),
         F.count(F.lit(1)).cast("bigint").alias("messages"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+SUBSCRIBE_TOPICS_SQL = """
+SELECT topic, partition, "offset", timestamp,
+       CAST(octet_length(key) AS INTEGER) AS key_bytes, CAST(octet_length(value) AS INTEGER) AS value_bytes
+FROM cdc_topic WHERE topic IN ('hr.staff.cdc', 'hr.staff.cdc.backfill')
+"""
+
+SKIP_EMPTY_MESSAGES_SQL = """
+SELECT topic, partition, "offset" FROM cdc_topic WHERE value IS NOT NULL AND octet_length(value) > 0
+"""
+
+TOPIC_PARTITION_PROFILE_SQL = """
+WITH k AS (
+  SELECT topic, partition, key, count(*) AS n FROM cdc_topic GROUP BY ALL)
+SELECT t.topic, t.partition, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS tombstones,
+       count(DISTINCT key) AS distinct_keys, sum(coalesce(octet_length(value), 0)) AS value_bytes,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       coalesce((SELECT max(n) FROM k WHERE k.topic = t.topic AND k.partition = t.partition AND k.key IS NOT NULL), 0)
+         AS top_key_messages
+FROM cdc_topic t GROUP BY t.topic, t.partition
+"""
+
+CONSUMER_LAG_SQL = """
+WITH msgs AS (SELECT topic, partition, "offset" FROM cdc_topic UNION ALL SELECT topic, partition, "offset" FROM dlq_topic),
+     parts AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM msgs GROUP BY ALL),
+     gt AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+     c AS (SELECT group_id, topic, partition, max(committed_offset) AS committed_offset FROM consumer_offsets GROUP BY ALL),
+     grid AS (SELECT gt.group_id, p.topic, p.partition, c.committed_offset, p.end_offset
+              FROM gt JOIN parts p ON gt.topic = p.topic
+              LEFT JOIN c ON c.group_id = gt.group_id AND c.topic = p.topic AND c.partition = p.partition)
+SELECT g.group_id, g.topic, g.partition, g.committed_offset, g.end_offset,
+       (SELECT count(*) FROM msgs m WHERE m.topic = g.topic AND m.partition = g.partition
+          AND (g.committed_offset IS NULL OR m."offset" >= g.committed_offset)) AS pending
+FROM grid g
+"""
+
+DEDUPE_REPLAYED_MESSAGES_SQL = """
+SELECT topic, partition, min("offset") AS "offset", count(*) - 1 AS copies_dropped
+FROM cdc_topic WHERE value IS NOT NULL GROUP BY topic, partition, key, value
+UNION ALL
+SELECT topic, partition, "offset", 0 FROM cdc_topic WHERE value IS NULL
+"""

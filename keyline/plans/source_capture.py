@@ -213,3 +213,50 @@ def detect_key_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("b.emp_id").alias("old_emp_id"),
         *[F.col(f"u.{c}").alias(c) for c in spec.ATTRS],
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+_DIFF_WITH_REASON_SQL = f"""
+SELECT d.*, CASE WHEN emp_id < 0 THEN 'negative emp_id' WHEN salary <= 10000 THEN 'salary <= 10000'
+                 WHEN dob < DATE '2007-01-01' THEN 'dob < 2007-01-01' ELSE '' END AS reason
+FROM ({CP.CAPTURE_SNAPSHOT_DIFF_SQL}) d
+"""
+
+SYNC_REPLICA_FROM_SNAPSHOTS_SQL = f"""
+WITH acc AS (SELECT * FROM ({_DIFF_WITH_REASON_SQL}) d WHERE reason = '')
+SELECT coalesce(a.emp_id, b.emp_id) AS emp_id,
+       CASE WHEN a.emp_id IS NULL THEN b.first_name ELSE a.first_name END AS first_name,
+       CASE WHEN a.emp_id IS NULL THEN b.last_name ELSE a.last_name END AS last_name,
+       CASE WHEN a.emp_id IS NULL THEN b.dob ELSE a.dob END AS dob,
+       CASE WHEN a.emp_id IS NULL THEN b.city ELSE a.city END AS city,
+       CASE WHEN a.emp_id IS NULL THEN b.salary ELSE a.salary END AS salary
+FROM staff_base b FULL OUTER JOIN acc a ON a.emp_id = b.emp_id
+WHERE a.emp_id IS NULL OR a.action <> 'DELETE'
+"""
+
+BOOTSTRAP_REPLICA_SQL = """
+SELECT * FROM staff_base
+WHERE NOT coalesce(emp_id < 0, false) AND NOT coalesce(salary <= 10000, false)
+  AND NOT coalesce(dob < DATE '2007-01-01', false)
+  AND emp_id BETWEEN -2147483648 AND 2147483647
+  AND coalesce(length(first_name), 0) <= 100 AND coalesce(length(last_name), 0) <= 100
+  AND coalesce(length(city), 0) <= 100
+"""
+
+RECONCILE_REPLICA_SQL = f"""
+WITH r AS ({SYNC_REPLICA_FROM_SNAPSHOTS_SQL})
+SELECT coalesce(s.emp_id, r.emp_id) AS emp_id,
+       CASE WHEN r.emp_id IS NULL THEN 'missing' WHEN s.emp_id IS NULL THEN 'extra' ELSE 'different' END AS status,
+       CASE WHEN s.emp_id IS NULL THEN
+              CASE WHEN r.emp_id < 0 THEN 'negative emp_id' WHEN r.salary <= 10000 THEN 'salary <= 10000'
+                   WHEN r.dob < DATE '2007-01-01' THEN 'dob < 2007-01-01' ELSE '' END
+            ELSE
+              CASE WHEN s.emp_id < 0 THEN 'negative emp_id' WHEN s.salary <= 10000 THEN 'salary <= 10000'
+                   WHEN s.dob < DATE '2007-01-01' THEN 'dob < 2007-01-01' ELSE '' END
+       END AS reason
+FROM staff_now s FULL OUTER JOIN r ON s.emp_id = r.emp_id
+WHERE s.emp_id IS NULL OR r.emp_id IS NULL
+   OR s.first_name IS DISTINCT FROM r.first_name OR s.last_name IS DISTINCT FROM r.last_name
+   OR s.dob IS DISTINCT FROM r.dob OR s.city IS DISTINCT FROM r.city OR s.salary IS DISTINCT FROM r.salary
+"""
+
