@@ -48,6 +48,18 @@ FIELD_READS = {
 INTEGER_FIELDS = ["emp_id", "emp_salary"]
 
 
+# The JSON types each typed read is taken from; None means every type. Every
+# use of a double, decimal or boolean read checks the field's JSON type first,
+# and a cast that fails costs far more than one that succeeds, so values of
+# other types are never cast.
+READ_SOURCE_TYPES = {
+    "string": None,
+    "double": ("integer", "number"),
+    "decimal(38,0)": ("integer",),
+    "boolean": ("boolean",),
+}
+
+
 def _read_name(field: str, typ: str) -> str:
     return f"__{field}__{typ.split('(')[0]}"
 
@@ -55,22 +67,32 @@ def _read_name(field: str, typ: str) -> str:
 def extract_fields(decoded: DataFrame) -> DataFrame:
     """Read every wire field once from the object variant into plain columns.
 
-    Later expressions refer to these columns, so each value is extracted and
-    each integer-text pattern matched once per message, however many rules
-    look at it.
+    Each field is taken out of the object once as a variant, then cast to
+    the Spark types it is read as. Later expressions refer to these columns,
+    so each value is extracted and each integer-text pattern matched once per
+    message, however many rules look at it.
     """
     types = F.col(f"{INS}.types")
-    reads = {f"__t_{f}": F.try_element_at(types, F.lit(f)) for f in FIELD_READS}
+    fields = {f"__t_{f}": F.try_element_at(types, F.lit(f)) for f in FIELD_READS}
+    fields.update({f"__fv_{f}": F.try_variant_get(F.col(VAR), f"$.{f}", "variant") for f in FIELD_READS})
+    out = decoded.withColumns(fields)
+    reads = {}
     for f, typs in FIELD_READS.items():
         for typ in typs:
-            reads[_read_name(f, typ)] = F.try_variant_get(F.col(VAR), f"$.{f}", typ)
-    out = decoded.withColumns(reads)
+            value = F.try_variant_get(F.col(f"__fv_{f}"), "$", typ)
+            sources = READ_SOURCE_TYPES[typ]
+            reads[_read_name(f, typ)] = value if sources is None else F.when(F.col(f"__t_{f}").isin(*sources), value)
+    out = out.withColumns(reads).drop(*[f"__fv_{f}" for f in FIELD_READS])
     ints = {}
     for f in INTEGER_FIELDS:
         s = F.col(_read_name(f, "string"))
         ints[f"__it_{f}"] = F.coalesce((F.col(f"__t_{f}") == "string") & s.rlike(INT_TEXT), F.lit(False))
-        ints[f"__ti_{f}"] = strip_ws(s).try_cast("decimal(38,0)")
-    return out.withColumns(ints)
+    out = out.withColumns(ints)
+    # The integer text's value is only read where the text matched the pattern.
+    return out.withColumns(
+        {f"__ti_{f}": F.when(F.col(f"__it_{f}"), strip_ws(F.col(_read_name(f, "string"))).try_cast("decimal(38,0)"))
+         for f in INTEGER_FIELDS}
+    )
 
 
 def ftype(field: str) -> Column:

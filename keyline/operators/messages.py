@@ -85,6 +85,19 @@ def publish_keyed(changes: DataFrame, partitions: int = 3, buckets: int | None =
 # ---------------------------------------------------------------- consumer side
 
 
+def select_where(df: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """``columns`` of the rows of ``df`` where ``condition`` holds.
+
+    Written as a flatMap (each row yields its projection or nothing) rather
+    than a filter. Catalyst pushes a filter on a routing result below the
+    projections that compute it and inlines every rule and field read into
+    the filter, so each message would be read again once per reference; a
+    generator keeps the routing computed once per message.
+    """
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``text`` (UTF-8 with U+FFFD), the inspection struct and the object variant."""
     d = messages.withColumn("text", W.decode_utf8(F.col("value")))
@@ -170,11 +183,24 @@ def route_events(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) ->
     return route(decode(messages), rules).select(*POSITION_COLS, "outcome", "detail")
 
 
-def acting_changes(routed: DataFrame) -> DataFrame:
-    """Deletes and upserts that act on a key, as typed change rows with their order."""
-    acting = routed.where(F.col("outcome").isin("delete", "upsert") & F.col("r_emp_id").isNotNull())
-    return acting.select(
-        F.col("r_emp_id").alias("emp_id"),
+ACTING_OUTCOMES = ("delete", "upsert")
+
+
+def latest_acting(routed: DataFrame) -> DataFrame:
+    """Per key the acting change (delete or upsert) with the highest action_id.
+
+    Ties on action_id go to the later timestamp, then the later offset. Rows
+    are typed change rows: emp_id, action_id, action ('delete' or 'upsert'),
+    the five attributes, timestamp and offset.
+
+    Messages that do not act get a NULL key and ordering, which the
+    aggregation sets aside (max_by skips NULL orderings; the NULL key group is
+    dropped after a map-side partial aggregation has shrunk it to one row per
+    task). A filter on the outcome instead would be pushed below the routing
+    projection and evaluate every rule again inside the filter.
+    """
+    acting = F.col("outcome").isin(*ACTING_OUTCOMES) & F.col("r_emp_id").isNotNull()
+    image = F.struct(
         F.col("r_action_id").alias("action_id"),
         F.when(F.col("outcome") == "delete", F.lit(spec.DELETE_ACTION)).otherwise(F.lit("upsert")).alias("action"),
         F.col("r_first_name").alias("first_name"),
@@ -182,20 +208,23 @@ def acting_changes(routed: DataFrame) -> DataFrame:
         F.col("r_dob").alias("dob"),
         F.col("r_city").alias("city"),
         F.col("r_salary").alias("salary"),
-        "timestamp",
-        "offset",
+        F.col("timestamp"),
+        F.col("offset"),
     )
-
-
-def latest_acting(acting: DataFrame) -> DataFrame:
-    """Per key the acting change with the highest action_id (then timestamp, then offset)."""
-    order = F.struct("action_id", "timestamp", "offset")
-    return ordering.latest_per_key(acting, ["emp_id"], order)
+    keyed = routed.select(
+        F.when(acting, F.col("r_emp_id")).alias("emp_id"),
+        F.when(acting, F.struct("r_action_id", "timestamp", "offset")).alias("__order"),
+        image.alias("__row"),
+    )
+    latest = keyed.groupBy("emp_id").agg(F.max_by("__row", "__order").alias("__row"))
+    # Only the NULL key group has no winning row. Testing the aggregate's
+    # output, not the grouping key, keeps the test above the aggregation.
+    return latest.where(F.col("__row").isNotNull()).select("emp_id", "__row.*")
 
 
 def replica_from_messages(routed: DataFrame) -> DataFrame:
     """The replica that consuming the routed messages yields."""
-    latest = latest_acting(acting_changes(routed))
+    latest = latest_acting(routed)
     return latest.where(F.col("action") != spec.DELETE_ACTION).select(*spec.TABLE_COLUMNS, "action_id")
 
 
@@ -216,10 +245,12 @@ def project_from_wire(messages: DataFrame) -> DataFrame:
 
 def normalize_events(messages: DataFrame) -> DataFrame:
     """Tidy action text and the rule reading of emp_id and emp_salary."""
-    d = decode(messages).where((F.col(f"{W.INS}.status") == "object") & ~W.truthy_non_string("action"))
+    d = decode(messages)
     id_err = W.coerce_error("emp_id")
     sal_err = W.coerce_error("emp_salary")
-    return d.select(
+    return select_where(
+        d,
+        (F.col(f"{W.INS}.status") == "object") & ~W.truthy_non_string("action"),
         *POSITION_COLS,
         W.action_text().alias("action"),
         W.coerced_bigint("emp_id").alias("emp_id"),
@@ -242,14 +273,16 @@ def with_dlq_payload(routed: DataFrame, reason: Column | None = None) -> DataFra
 
 def annotate_dead_letters(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
     """For each dead-lettered message: the payload to publish and its reason."""
-    routed = route(decode(messages), rules).where(F.col("outcome") == "dlq")
-    return with_dlq_payload(routed).select(*POSITION_COLS, "payload", F.col("detail").alias("reason"))
+    routed = with_dlq_payload(route(decode(messages), rules))
+    return select_where(routed, F.col("outcome") == "dlq", *POSITION_COLS, "payload", F.col("detail").alias("reason"))
 
 
 def quarantine_bad_records(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
     """Quarantined messages with key and value text and the cause."""
-    routed = route(decode(messages), rules).where(F.col("outcome") == "quarantine")
-    return routed.select(
+    routed = route(decode(messages), rules)
+    return select_where(
+        routed,
+        F.col("outcome") == "quarantine",
         *POSITION_COLS,
         W.decode_utf8(F.col("key")).alias("key"),
         F.col("text").alias("value"),

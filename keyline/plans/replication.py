@@ -229,7 +229,7 @@ def _consume(
         *M.POSITION_COLS, "key", "value", F.col("detail").alias("cause")
     )
     TS.write_batch(quarantine, f"{out}/quarantine", batch_id)
-    state = M.latest_acting(M.acting_changes(routed))
+    state = M.latest_acting(routed)
     TS.write_table(state, f"{out}/state")
     replica = spark.read.parquet(f"{out}/state").where(F.col("action") != spec.DELETE_ACTION)
     TS.write_table(replica.select(*spec.TABLE_COLUMNS, "action_id"), f"{out}/replica")
@@ -286,7 +286,9 @@ def write_dead_letters_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """Append the topic's dead letters to a fresh output twice (a retry) and read them back."""
     out = _out(spark, out_dir, "write-dead-letters")
     routed = M.route(M.decode(tables.cdc_topic(spark, data_dir)))
-    dlq = M.with_dlq_payload(routed.where(F.col("outcome") == "dlq")).select(
+    dlq = M.select_where(
+        M.with_dlq_payload(routed),
+        F.col("outcome") == "dlq",
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("payload"), "UTF-8").alias("value"),
         *M.POSITION_COLS,

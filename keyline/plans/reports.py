@@ -235,7 +235,7 @@ def approx_distinct_keys_per_hour(spark: SparkSession, data_dir: str) -> DataFra
 def latest_acting_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key the winning acting message of the topic, delete markers included."""
     routed = M.route(M.decode(tables.cdc_topic(spark, data_dir)))
-    return M.latest_acting(M.acting_changes(routed)).select(
+    return M.latest_acting(routed).select(
         "emp_id", "action_id", "action", *spec.ATTRS, "timestamp", "offset"
     )
 
