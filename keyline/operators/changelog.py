@@ -169,6 +169,70 @@ def purge_delete_markers(latest: DataFrame, horizon: int) -> DataFrame:
     return latest.where(~purge).select(*LATEST_COLUMNS)
 
 
+def sequence_gaps(changes: DataFrame) -> DataFrame:
+    """Holes in the action_id sequence: the ids on either side and how many numbers are missing.
+
+    A number missing from the log was either never used or belongs to a
+    transaction that has not committed yet. The widest hole near the head of
+    the log bounds the look-back a cursor scan needs to pick up late commits.
+    Each id's successor comes from :func:`ordering.prior_value` over quantile
+    ranges of action_id, so the log is never sorted on a single task.
+    Repeated ids count once.
+    """
+    ids = changes.where(F.col("action_id").isNotNull()).select("action_id")
+    nxt = ordering.prior_value(ids, [], "action_id", F.col("action_id"), "__next", reverse=True)
+    return nxt.where(F.col("__next") > F.col("action_id") + 1).select(
+        F.col("action_id").alias("after_action_id"),
+        F.col("__next").alias("before_action_id"),
+        (F.col("__next") - F.col("action_id") - 1).alias("missing"),
+    )
+
+
+def replica_freshness(
+    changes: DataFrame, replica_state: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES
+) -> DataFrame:
+    """Per key: the log's latest accepted change, the change the replica holds, and how far behind it is.
+
+    ``replica_state`` has one row per key with the ``action_id`` of the last
+    change the replica applied (delete markers included, since a deleted key
+    is up to date when the log's last change is that delete).
+    ``changes_behind`` counts the key's accepted log changes past that
+    change, or all of them when the replica has no position for the key.
+
+    The count is a rank: the replica's position is placed as a marker among
+    the key's log changes and numbered with :func:`ordering.number_rows`,
+    which works per (key, range of action_id). A key holding a third of the
+    log is spread over many tasks instead of being joined on one; every other
+    step joins one row per key on each side.
+    """
+    acc = accepted_changes(changes, rules).select("emp_id", "action_id")
+    per_key = acc.groupBy("emp_id").agg(
+        F.max("action_id").alias("log_action_id"), F.count(F.lit(1)).alias("__log_changes")
+    )
+    # NULL keys are dropped after the joins: a filter on the key here would be
+    # pushed into whatever computed the state (often a grouping on emp_id).
+    state = replica_state.select("emp_id", F.col("action_id").alias("replica_action_id"))
+    # Log changes sit on even positions, the replica's marker just after its own change.
+    marks = acc.where(F.col("action_id").isNotNull()).select(
+        "emp_id", (F.col("action_id") * 2).alias("__pos"), F.lit(False).alias("__mark")
+    ).unionByName(
+        state.where(F.col("replica_action_id").isNotNull()).select(
+            "emp_id", (F.col("replica_action_id") * 2 + 1).alias("__pos"), F.lit(True).alias("__mark")
+        )
+    )
+    ranked = ordering.number_rows(marks, "__pos", ["emp_id"], name="__rank")
+    upto = ranked.where(F.col("__mark")).select("emp_id", (F.col("__rank") - 1).alias("__upto"))
+    keys = per_key.join(state, "emp_id", "full_outer").join(upto, "emp_id", "left")
+    total = F.coalesce(F.col("__log_changes"), F.lit(0))
+    behind = total - F.coalesce(F.col("__upto"), F.lit(0))
+    return keys.where(F.col("emp_id").isNotNull()).select(
+        "emp_id",
+        F.col("log_action_id").cast("bigint").alias("log_action_id"),
+        F.col("replica_action_id").cast("bigint").alias("replica_action_id"),
+        behind.cast("bigint").alias("changes_behind"),
+    )
+
+
 def lower_median(changes: DataFrame, col: str = "action_id") -> int:
     """The lower median of a column: the value of rank ceil(n / 2) in ascending order."""
     return quantile_value(changes, col, 0.5)
@@ -307,3 +371,23 @@ SELECT action_id, emp_id, CASE WHEN prev_action_id IS NULL THEN 'none' ELSE 'del
 FROM ({_NEIGHBOURS_SQL}) n
 WHERE action = 'delete' AND (prev_action_id IS NULL OR prev_action = 'delete')
 """
+
+SEQUENCE_GAPS_SQL = """
+SELECT action_id AS after_action_id, next_id AS before_action_id, next_id - action_id - 1 AS missing
+FROM (SELECT action_id, lead(action_id) OVER (ORDER BY action_id) AS next_id
+      FROM (SELECT DISTINCT action_id FROM emp_changelog WHERE action_id IS NOT NULL) d) n
+WHERE next_id > action_id + 1
+"""
+
+# Needs a view replica_state(emp_id, action_id): the replica's position per key.
+REPLICA_FRESHNESS_SQL = f"""
+WITH a AS (SELECT emp_id, action_id FROM ({ACCEPTED_CHANGES_SQL}) x),
+     k AS (SELECT emp_id, max(action_id) AS log_action_id FROM a GROUP BY emp_id),
+     s AS (SELECT emp_id, action_id AS replica_action_id FROM replica_state WHERE emp_id IS NOT NULL),
+     keys AS (SELECT coalesce(k.emp_id, s.emp_id) AS emp_id, k.log_action_id, s.replica_action_id
+              FROM k FULL OUTER JOIN s ON k.emp_id = s.emp_id)
+SELECT emp_id, log_action_id, replica_action_id,
+       (SELECT count(*) FROM a WHERE a.emp_id = keys.emp_id
+          AND (keys.replica_action_id IS NULL OR a.action_id > keys.replica_action_id)) AS changes_behind
+FROM keys
+"""

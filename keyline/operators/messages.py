@@ -201,6 +201,7 @@ def latest_acting(routed: DataFrame) -> DataFrame:
     """
     acting = F.col("outcome").isin(*ACTING_OUTCOMES) & F.col("r_emp_id").isNotNull()
     image = F.struct(
+        F.col("r_emp_id").alias("emp_id"),
         F.col("r_action_id").alias("action_id"),
         F.when(F.col("outcome") == "delete", F.lit(spec.DELETE_ACTION)).otherwise(F.lit("upsert")).alias("action"),
         F.col("r_first_name").alias("first_name"),
@@ -212,14 +213,15 @@ def latest_acting(routed: DataFrame) -> DataFrame:
         F.col("offset"),
     )
     keyed = routed.select(
-        F.when(acting, F.col("r_emp_id")).alias("emp_id"),
+        F.when(acting, F.col("r_emp_id")).alias("__key"),
         F.when(acting, F.struct("r_action_id", "timestamp", "offset")).alias("__order"),
         image.alias("__row"),
     )
-    latest = keyed.groupBy("emp_id").agg(F.max_by("__row", "__order").alias("__row"))
-    # Only the NULL key group has no winning row. Testing the aggregate's
-    # output, not the grouping key, keeps the test above the aggregation.
-    return latest.where(F.col("__row").isNotNull()).select("emp_id", "__row.*")
+    latest = keyed.groupBy("__key").agg(F.max_by("__row", "__order").alias("__row"))
+    # Only the NULL key group has no winning row. The key is returned from
+    # the aggregated row, not the grouping column, so that filters on it,
+    # written or inferred from later joins, stay above the aggregation.
+    return latest.where(F.col("__row").isNotNull()).select("__row.*")
 
 
 def replica_from_messages(routed: DataFrame) -> DataFrame:

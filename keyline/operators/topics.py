@@ -100,6 +100,59 @@ def consumer_lag(offsets: DataFrame, *topics: DataFrame) -> DataFrame:
     )
 
 
+def retention_floor(offsets: DataFrame, *topics: DataFrame) -> DataFrame:
+    """Per topic partition: the lowest offset any reading group still needs, and what lies below it.
+
+    A group reads a topic when it has committed a position on any of its
+    partitions. On a partition where it has committed nothing it still needs
+    everything, so the floor is the partition's first offset. Messages below
+    the floor have been read by every reader and can be expired; a topic that
+    no group reads gets no floor and nothing is counted as expirable.
+    ``held_by`` is the group whose position sets the floor (the first by name
+    on a tie).
+
+    Positions and floors are one row per group or topic partition (metadata
+    that does not grow with the topics), so the floors are broadcast to the
+    message scan, which is reduced per partition before any shuffle.
+    """
+    msgs = topics[0].select(*POSITION_COLS)
+    for t in topics[1:]:
+        msgs = msgs.unionByName(t.select(*POSITION_COLS))
+    parts = msgs.groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"))
+    committed = offsets.groupBy("group_id", "topic", "partition").agg(F.max("committed_offset").alias("committed"))
+    group_topics = offsets.select("group_id", "topic").distinct()
+    needs = (
+        F.broadcast(group_topics)
+        .join(parts, "topic")
+        .join(F.broadcast(committed), ["group_id", "topic", "partition"], "left")
+        .select("topic", "partition", "group_id", F.coalesce("committed", "first_offset").alias("needed"))
+    )
+    floors = needs.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("readers"),
+        F.min("needed").alias("floor_offset"),
+        F.min_by("group_id", F.struct("needed", "group_id")).alias("held_by"),
+    )
+    below = F.col("offset") < F.col("floor_offset")
+    kept = F.col("floor_offset").isNull() | (F.col("offset") >= F.col("floor_offset"))
+    counts = (
+        msgs.join(F.broadcast(floors.select("topic", "partition", "floor_offset")), ["topic", "partition"], "left")
+        .groupBy("topic", "partition")
+        .agg(
+            F.count(F.when(below, F.lit(1))).alias("expirable"),
+            F.count(F.when(kept, F.lit(1))).alias("retained"),
+        )
+    )
+    return counts.join(floors, ["topic", "partition"], "left").select(
+        "topic",
+        "partition",
+        F.coalesce("readers", F.lit(0)).cast("bigint").alias("readers"),
+        F.col("floor_offset").cast("bigint").alias("floor_offset"),
+        "held_by",
+        F.col("expirable").cast("bigint").alias("expirable"),
+        F.col("retained").cast("bigint").alias("retained"),
+    )
+
+
 def topic_partition_profile(messages: DataFrame) -> DataFrame:
     """Per topic partition: volume, tombstones, distinct keys, bytes, offsets, busiest key."""
     tomb = (F.col("value").isNull() | (F.octet_length("value") == 0)).cast("int")
@@ -233,3 +286,26 @@ FROM cdc_topic WHERE value IS NOT NULL GROUP BY topic, partition, key, value
 UNION ALL
 SELECT topic, partition, "offset", 0 FROM cdc_topic WHERE value IS NULL
 """
+
+RETENTION_FLOOR_SQL = """
+WITH msgs AS (SELECT topic, partition, "offset" FROM cdc_topic UNION ALL SELECT topic, partition, "offset" FROM dlq_topic),
+     parts AS (SELECT topic, partition, min("offset") AS first_offset FROM msgs GROUP BY ALL),
+     gt AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+     c AS (SELECT group_id, topic, partition, max(committed_offset) AS committed FROM consumer_offsets GROUP BY ALL),
+     needs AS (SELECT p.topic, p.partition, gt.group_id, coalesce(c.committed, p.first_offset) AS needed
+               FROM parts p JOIN gt ON gt.topic = p.topic
+               LEFT JOIN c ON c.group_id = gt.group_id AND c.topic = p.topic AND c.partition = p.partition),
+     floors AS (SELECT topic, partition, count(*) AS readers, min(needed) AS floor_offset FROM needs GROUP BY ALL),
+     held AS (SELECT n.topic, n.partition, min(n.group_id) AS held_by
+              FROM needs n JOIN floors f ON f.topic = n.topic AND f.partition = n.partition
+              WHERE n.needed = f.floor_offset GROUP BY ALL)
+SELECT p.topic, p.partition, coalesce(f.readers, 0) AS readers, f.floor_offset, h.held_by,
+       (SELECT count(*) FROM msgs m WHERE m.topic IS NOT DISTINCT FROM p.topic
+          AND m.partition IS NOT DISTINCT FROM p.partition AND m."offset" < f.floor_offset) AS expirable,
+       (SELECT count(*) FROM msgs m WHERE m.topic IS NOT DISTINCT FROM p.topic
+          AND m.partition IS NOT DISTINCT FROM p.partition
+          AND (f.floor_offset IS NULL OR m."offset" >= f.floor_offset)) AS retained
+FROM parts p
+LEFT JOIN floors f ON f.topic = p.topic AND f.partition = p.partition
+LEFT JOIN held h ON h.topic = p.topic AND h.partition = p.partition
+"""

@@ -36,6 +36,17 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.order_changes(tables.changelog(spark, data_dir))
 
 
+def changelog_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in the change log's sequence numbers, to size the look-back of cursor scans."""
+    return CL.sequence_gaps(tables.changelog(spark, data_dir))
+
+
+def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the replica consumed from the change topic lags the change log, per key."""
+    state = M.latest_acting(M.route(M.decode(tables.cdc_topic(spark, data_dir)))).select("emp_id", "action_id")
+    return CL.replica_freshness(tables.changelog(spark, data_dir), state)
+
+
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validate_events(tables.changelog(spark, data_dir))
 
@@ -202,6 +213,13 @@ def out_of_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.out_of_order_deliveries(tables.cdc_topic(spark, data_dir))
 
 
+def topic_retention_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the lowest offset a reading group still needs and what could be expired."""
+    return TP.retention_floor(
+        tables.consumer_offsets(spark, data_dir), tables.cdc_topic(spark, data_dir), tables.dlq_topic(spark, data_dir)
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.consumer_lag(
         tables.consumer_offsets(spark, data_dir), tables.cdc_topic(spark, data_dir), tables.dlq_topic(spark, data_dir)

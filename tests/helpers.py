@@ -33,13 +33,18 @@ def rows_of(df) -> Counter:
     return Counter(tuple(_plain(v) for v in r) for r in df.collect())
 
 
-def duck_rows(folder: str, sql: str) -> Counter:
+def duck_rows(folder: str, sql: str, extra: dict[str, str] | None = None) -> Counter:
+    """Rows of ``sql`` over the folder's tables; ``extra`` maps more view names to Parquet paths."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    views = {t: os.path.join(folder, f"{t}.parquet") for t in TABLES}
+    views.update(extra or {})
+    for name, path in views.items():
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return Counter(tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall())
 
 
