@@ -220,7 +220,10 @@ def replica_freshness(
             "emp_id", (F.col("replica_action_id") * 2 + 1).alias("__pos"), F.lit(True).alias("__mark")
         )
     )
-    ranked = ordering.number_rows(marks, "__pos", ["emp_id"], name="__rank")
+    # Range bounds from the log alone, so the replica state is not computed an extra time for them.
+    log_pos = acc.select((F.col("action_id") * 2).alias("__pos"))
+    cuts = ordering.cut_points(log_pos, "__pos", ordering.default_buckets(acc))
+    ranked = ordering.number_rows(marks, "__pos", ["emp_id"], name="__rank", cuts=cuts)
     upto = ranked.where(F.col("__mark")).select("emp_id", (F.col("__rank") - 1).alias("__upto"))
     keys = per_key.join(state, "emp_id", "full_outer").join(upto, "emp_id", "left")
     total = F.coalesce(F.col("__log_changes"), F.lit(0))

@@ -99,19 +99,26 @@ def prior_value(
     kind: str = "last",
     reverse: bool = False,
     buckets: int | None = None,
+    cuts: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add ``name``: over earlier rows of the same key, the last non-NULL ``value``.
 
     ``kind='max'`` gives the largest earlier value instead. ``reverse=True``
     looks at later rows (the first non-NULL value after the row). Earlier and
     later follow ``order_col``, which must be numeric and unique per key.
+    ``cuts`` are range bounds of ``order_col`` computed elsewhere, for example
+    from a cheap column of the input before an expensive derivation; by
+    default they are approximate quantiles of ``df``.
     """
     buckets = buckets or default_buckets(df)
     key_cols = list(key_cols)
     o = "__ord"
     v = "__val"
     d = df.withColumn(o, -F.col(order_col) if reverse else F.col(order_col)).withColumn(v, value)
-    cuts = cut_points(d, o, buckets)
+    if cuts is None:
+        cuts = cut_points(d, o, buckets)
+    elif reverse:
+        cuts = sorted(-c for c in cuts)
     d = d.withColumn(_B, range_of(F.col(o), cuts))
     if kind == "last":
         summary_val = F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(o)))

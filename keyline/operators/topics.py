@@ -58,13 +58,17 @@ def out_of_order_deliveries(messages: DataFrame) -> DataFrame:
     """Messages arriving after a message of the same key with a larger action_id.
 
     The running maximum of earlier action_ids per (topic, partition, key) comes
-    from a range-bucketed scan, so a hot key is not scanned on one task.
+    from a range-bucketed scan, so a hot key is not scanned on one task. The
+    ranges are cut from the raw offsets, which needs only the offset column
+    and does not decode the messages an extra time.
     """
-    d = M.decode(messages.where(F.col("key").isNotNull()))
+    keyed = messages.where(F.col("key").isNotNull())
+    cuts = ordering.cut_points(keyed.select("offset"), "offset", ordering.default_buckets(keyed))
+    d = M.decode(keyed)
     d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
     d = d.select(*POSITION_COLS, "key", W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))
     scanned = ordering.prior_value(
-        d, ["topic", "partition", "key"], "offset", F.col("action_id"), "max_prior_action_id", kind="max"
+        d, ["topic", "partition", "key"], "offset", F.col("action_id"), "max_prior_action_id", kind="max", cuts=cuts
     )
     return scanned.where(F.col("max_prior_action_id") > F.col("action_id")).select(
         *POSITION_COLS, "action_id", "max_prior_action_id"
