@@ -13,6 +13,8 @@ the winning change is a narrow projection: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,12 +188,13 @@ def route_events(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) ->
 ACTING_OUTCOMES = ("delete", "upsert")
 
 
-def latest_acting(routed: DataFrame) -> DataFrame:
+def latest_acting(routed: DataFrame, carry: Sequence[str] = (), prefer: Column | None = None) -> DataFrame:
     """Per key the acting change (delete or upsert) with the highest action_id.
 
-    Ties on action_id go to the later timestamp, then the later offset. Rows
-    are typed change rows: emp_id, action_id, action ('delete' or 'upsert'),
-    the five attributes, timestamp and offset.
+    Ties on action_id go to the larger ``prefer`` value when given, then the
+    later timestamp, then the later offset. Rows are typed change rows:
+    emp_id, action_id, action ('delete' or 'upsert'), the five attributes,
+    timestamp, offset and the ``carry`` columns.
 
     Messages that do not act get a NULL key and ordering, which the
     aggregation sets aside (max_by skips NULL orderings; the NULL key group is
@@ -211,10 +214,15 @@ def latest_acting(routed: DataFrame) -> DataFrame:
         F.col("r_salary").alias("salary"),
         F.col("timestamp"),
         F.col("offset"),
+        *[F.col(c) for c in carry],
     )
+    order = [F.col("r_action_id")]
+    if prefer is not None:
+        order.append(prefer.alias("__prefer"))
+    order += [F.col("timestamp"), F.col("offset")]
     keyed = routed.select(
         F.when(acting, F.col("r_emp_id")).alias("__key"),
-        F.when(acting, F.struct("r_action_id", "timestamp", "offset")).alias("__order"),
+        F.when(acting, F.struct(*order)).alias("__order"),
         image.alias("__row"),
     )
     latest = keyed.groupBy("__key").agg(F.max_by("__row", "__order").alias("__row"))

@@ -238,6 +238,29 @@ def replay_dead_letters(dead_letters: DataFrame, rules: spec.Rules = spec.DEFAUL
     )
 
 
+def merge_passing_dead_letters(
+    messages: DataFrame,
+    dead_letters: DataFrame,
+    replay_rules: spec.Rules,
+    rules: spec.Rules = spec.DEFAULT_RULES,
+) -> DataFrame:
+    """Replica of the change topic with the dead letters that now pass merged in.
+
+    Topic messages are routed under ``rules``, stored dead letters (their old
+    reason set aside) under ``replay_rules``. Acting changes from both feed one
+    per-key choice: the highest action_id wins, deletes stay deleted, and on an
+    equal action_id the topic's own message wins over a dead-letter copy.
+    ``source`` tells which side the kept image came from. The choice is one
+    aggregation with map-side partial aggregation, so a hot key costs one row
+    per task before the shuffle.
+    """
+    live = M.route(M.decode(messages), rules).withColumn("source", F.lit("topic"))
+    replayed = M.route(M.decode(dead_letters), replay_rules).withColumn("source", F.lit("dead_letter"))
+    routed = live.unionByName(replayed)
+    latest = M.latest_acting(routed, carry=["source"], prefer=F.col("source") == "topic")
+    return latest.where(F.col("action") != spec.DELETE_ACTION).select(*spec.TABLE_COLUMNS, "action_id", "source")
+
+
 def approx_distinct_keys_per_hour(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic and hour: estimated distinct keys (HyperLogLog++) and exact message count."""
     hour = F.date_trunc("hour", F.col("timestamp"))

@@ -246,6 +246,17 @@ def replay_dead_letters(
     )
 
 
+def dlq_replay_into_replica(
+    spark: SparkSession, data_dir: str, salary_floor: int = 5000, cutoff: str = "1990-01-01"
+) -> DataFrame:
+    """Topic replica plus the stored dead letters that pass the relaxed thresholds given here."""
+    return TP.merge_passing_dead_letters(
+        tables.cdc_topic(spark, data_dir),
+        tables.dlq_topic(spark, data_dir),
+        spec.Rules(salary_floor=salary_floor, dob_cutoff=cutoff),
+    )
+
+
 def approx_distinct_keys_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.approx_distinct_keys_per_hour(tables.cdc_topic(spark, data_dir))
 

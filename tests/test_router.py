@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+
 import duckdb
 import pytest
 from brute_force import route as brute_route
@@ -99,41 +103,95 @@ def test_topic_routing_matches_python_rules(spark, data_root, folder):
     assert got == want
 
 
-def test_replica_from_topic_matches_python(spark, sf001):
-    con = duckdb.connect()
-    rows = con.execute(
-        f"select topic, partition, \"offset\", timestamp, value from '{sf001}/cdc_topic.parquet'"
-    ).fetchall()
-    best = {}
-    import json
+def _delete_key(doc):
+    k = doc.get("emp_id")
+    if isinstance(k, str) and k.strip().lstrip("+-").isdigit():
+        return int(k.strip())
+    if isinstance(k, float) and k.is_integer():
+        return int(k)
+    if not isinstance(k, int) or isinstance(k, bool):
+        return None
+    return k
 
-    for t, p, o, ts, v in rows:
-        outcome, _, image = brute_route(v)
+
+def _python_replica(entries):
+    """Replica rows from (value, route kwargs, preference, timestamp, offset, tag) entries.
+
+    The highest (action_id, preference, timestamp, offset) per key wins; deletes drop the key.
+    """
+    best = {}
+    for v, kwargs, prefer, ts, o, tag in entries:
+        outcome, _, image = brute_route(v, **kwargs)
         if outcome not in ("delete", "upsert"):
             continue
         doc = json.loads(v.decode("utf-8", "replace"))
         if outcome == "delete":
-            k = doc.get("emp_id")
-            if isinstance(k, str) and k.strip().lstrip("+-").isdigit():
-                k = int(k.strip())
-            elif isinstance(k, float) and k.is_integer():
-                k = int(k)
-            elif not isinstance(k, int) or isinstance(k, bool):
-                k = None
+            k = _delete_key(doc)
             if k is None:
                 continue
-            order = (doc["action_id"], ts, o)
+            order = (doc["action_id"], prefer, ts, o)
             if k not in best or order > best[k][0]:
                 best[k] = (order, None)
         else:
-            order = (image[-1], ts, o)
+            order = (image[-1], prefer, ts, o)
             if image[0] not in best or order > best[image[0]][0]:
-                best[image[0]] = (order, image)
-    want = {img for _, img in best.values() if img is not None}
+                best[image[0]] = (order, image + tag)
+    return {img for _, img in best.values() if img is not None}
+
+
+def _topic_rows(folder, table):
+    return duckdb.connect().execute(
+        f"select topic, partition, \"offset\", timestamp, value from '{folder}/{table}.parquet'"
+    ).fetchall()
+
+
+def test_replica_from_topic_matches_python(spark, sf001):
+    entries = [(v, {}, 0, ts, o, ()) for t, p, o, ts, v in _topic_rows(sf001, "cdc_topic")]
+    want = _python_replica(entries)
     got = {tuple(r) for r in M.replicate_topic(tables.cdc_topic(spark, sf001)).collect()}
     assert got == want
 
 
+@pytest.mark.parametrize("floor,cutoff", [(10000, "2007-01-01"), (5000, "1990-01-01"), (0, "1900-01-01")])
+def test_merged_dead_letters_match_python(spark, data_root, floor, cutoff):
+    # Both the regular tables and the copy with NULLs, repeated rows and repeated keys.
+    for folder in (os.path.join(data_root, "sf0.01"), os.path.join(data_root, "odd")):
+        relaxed = {"salary_floor": floor, "cutoff": cutoff, "drop_reason": True}
+        entries = [(v, {}, 1, ts, o, ("topic",)) for t, p, o, ts, v in _topic_rows(folder, "cdc_topic")]
+        entries += [(v, relaxed, 0, ts, o, ("dead_letter",)) for t, p, o, ts, v in _topic_rows(folder, "dlq_topic")]
+        want = _python_replica(entries)
+        rules = spec.Rules(salary_floor=floor, dob_cutoff=cutoff)
+        merged = TP.merge_passing_dead_letters(tables.cdc_topic(spark, folder), tables.dlq_topic(spark, folder), rules)
+        got = {tuple(r) for r in merged.collect()}
+        assert got == want
+
+
+def test_merged_dead_letters_keep_topic_order(spark):
+    # Made-up messages for the test: key 7 has a rejected change 5 in the dead letters,
+    # key 8 a later topic change that must win over its older dead letter.
+    def msg(off, body):
+        return (b"k", body.encode(), "hr.staff.cdc", 0, off, dt.datetime(2026, 1, 1, 0, 0, off))
+
+    def dead(off, body):
+        return (None, body.encode(), "hr.staff.cdc.dlq", 0, off, dt.datetime(2026, 1, 2, 0, 0, off))
+
+    row = '{{"action_id": {a}, "emp_id": {e}, "emp_FN": "A", "emp_LN": "B", "emp_dob": "2010-01-01", "emp_city": "C", "emp_salary": {s}, "action": "{act}"}}'
+    topic = [
+        msg(0, row.format(a=1, e=7, s=50000, act="INSERT")),
+        msg(1, row.format(a=9, e=8, s=60000, act="UPDATE")),
+    ]
+    letters = [
+        dead(0, row.format(a=5, e=7, s=8000, act="UPDATE")[:-1] + ', "_dlq_reason": "salary <= 10000"}'),
+        dead(1, row.format(a=4, e=8, s=8000, act="UPDATE")[:-1] + ', "_dlq_reason": "salary <= 10000"}'),
+    ]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    merged = TP.merge_passing_dead_letters(
+        spark.createDataFrame(topic, schema), spark.createDataFrame(letters, schema), spec.Rules(salary_floor=5000)
+    )
+    got = {r["emp_id"]: (r["action_id"], r["salary"], r["source"]) for r in merged.collect()}
+    assert got == {7: (5, 8000, "dead_letter"), 8: (9, 60000, "topic")}
+
+
 @pytest.mark.parametrize("floor,cutoff", [(10000, "2007-01-01"), (5000, "1990-01-01")])
 def test_replayed_dead_letters_match_python(spark, sf001, floor, cutoff):
     rules = spec.Rules(salary_floor=floor, dob_cutoff=cutoff)
@@ -144,7 +202,6 @@ def test_replayed_dead_letters_match_python(spark, sf001, floor, cutoff):
 
 
 def test_dead_letter_payload_keeps_fields_and_sets_reason(spark):
-    import json
 
     vals = [b'{"emp_id":-1,"x":[1],"_dlq_reason":"old"}', b'{"emp_id":1,"emp_salary":5}']
     out = M.annotate_dead_letters(_topic(spark, vals)).orderBy("offset").collect()
@@ -179,7 +236,6 @@ def test_normalize_events(spark):
 
 
 def test_project_from_wire_keeps_raw_values(spark):
-    import json
 
     out = M.project_from_wire(_topic(spark, [b'{"emp_id":"7","emp_FN":"Ana","EMP_SALARY":3,"action":null}'])).first()
     assert json.loads(out["emp_id"]) == "7"
