@@ -16,6 +16,7 @@ from keyline import spec
 from keyline.functions import wire as W
 from keyline.operators import messages as M
 from keyline.operators import ordering
+from keyline.session import materialize
 
 POSITION_COLS = M.POSITION_COLS
 
@@ -75,6 +76,61 @@ def out_of_order_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_depth(messages: DataFrame) -> DataFrame:
+    """Messages that arrive after a larger action_id of their partition, and how far back it was.
+
+    Considers keyed or unkeyed messages that decode to a JSON object with an
+    integer action_id. A message is late when a lower offset of the same topic
+    partition carries a larger action_id. ``first_overtaking_offset`` is the
+    lowest such offset and ``depth`` the number of offsets between the two:
+    the look-back a reader that restores sequence order, or a producer that
+    re-scans for late commits, needs to catch this message.
+
+    Both steps are range-split scans (see :mod:`keyline.operators.ordering`),
+    so a busy partition is not ordered on one task. The lowest overtaking
+    offset is found without pairing messages: the messages that raise the
+    running maximum have increasing offsets and action_ids, so it is the first
+    of them, in action_id order, whose action_id exceeds the late one's.
+    """
+    cuts = ordering.cut_points(messages.select("offset"), "offset", ordering.default_buckets(messages))
+    d = M.decode(messages)
+    d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
+    d = d.select(*POSITION_COLS, W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))
+    d = materialize(d.where(F.col("action_id").isNotNull()), "sequenced-messages")
+    part = ["topic", "partition"]
+    scanned = ordering.prior_value(d, part, "offset", F.col("action_id"), "max_prior_action_id", kind="max", cuts=cuts)
+    scanned = materialize(scanned, "running-max")
+    prior = F.col("max_prior_action_id")
+    # Setters sort just before late messages of an equal action_id, so the
+    # first setter after a late message has a strictly larger action_id.
+    setters = scanned.where(prior.isNull() | (F.col("action_id") > prior)).select(
+        *part,
+        (F.col("action_id") * 2).alias("__o"),
+        F.col("offset").alias("__setter"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("bigint").alias("action_id"),
+        F.lit(None).cast("bigint").alias("max_prior_action_id"),
+    )
+    late = scanned.where(F.col("action_id") < prior).select(
+        *part,
+        (F.col("action_id") * 2 + 1).alias("__o"),
+        F.lit(None).cast("bigint").alias("__setter"),
+        "offset",
+        "action_id",
+        "max_prior_action_id",
+    )
+    found = ordering.prior_value(
+        setters.unionByName(late), part, "__o", F.col("__setter"), "first_overtaking_offset", reverse=True
+    )
+    return found.where(F.col("offset").isNotNull()).select(
+        *POSITION_COLS,
+        "action_id",
+        "max_prior_action_id",
+        "first_overtaking_offset",
+        (F.col("offset") - F.col("first_overtaking_offset")).alias("depth"),
+    )
+
+
 def consumer_lag(offsets: DataFrame, *topics: DataFrame) -> DataFrame:
     """Per group, subscribed topic and partition: committed position, end and messages left.
 

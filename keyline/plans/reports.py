@@ -213,6 +213,10 @@ def out_of_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.out_of_order_deliveries(tables.cdc_topic(spark, data_dir))
 
 
+def late_arrival_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TP.late_arrival_depth(tables.cdc_topic(spark, data_dir))
+
+
 def topic_retention_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, the lowest offset a reading group still needs and what could be expired."""
     return TP.retention_floor(
