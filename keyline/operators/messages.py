@@ -22,6 +22,7 @@ from keyline import spec
 from keyline.functions import json_inspect
 from keyline.functions import wire as W
 from keyline.operators import ordering
+from keyline.sources.tables import spread_small_scan
 
 POSITION_COLS = ["topic", "partition", "offset"]
 
@@ -102,7 +103,7 @@ def select_where(df: DataFrame, condition: Column, *columns: Column | str) -> Da
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``text`` (UTF-8 with U+FFFD), the inspection struct and the object variant."""
-    d = messages.withColumn("text", W.decode_utf8(F.col("value")))
+    d = spread_small_scan(messages).withColumn("text", W.decode_utf8(F.col("value")))
     d = d.withColumn(W.INS, json_inspect.inspect_json(F.col("text")))
     d = d.withColumn(W.VAR, F.try_parse_json(F.col(f"{W.INS}.body")))
     return W.extract_fields(d)
