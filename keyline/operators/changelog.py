@@ -188,6 +188,29 @@ def sequence_gaps(changes: DataFrame) -> DataFrame:
     )
 
 
+def late_commits(scanned: DataFrame) -> DataFrame:
+    """Changes read after a larger action_id, and how many scan positions the hole stayed open.
+
+    ``scanned`` is the change log with ``scan_position`` (its order in a
+    plain read). A change is late when an earlier position already carried a
+    larger action_id: a cursor scan that had reached that position saw a hole
+    where this change now sits. ``first_overtaking_position`` is where the
+    hole first became visible and ``positions_waited`` how many positions
+    later it filled, which is the look-back (in rows) a cursor scan needs to
+    pick the change up. Repeated ids are not late against themselves.
+    """
+    d = scanned.select("scan_position", "action_id", "emp_id")
+    late = ordering.overtaken_rows(d, [], "scan_position", "action_id", name="late-commits")
+    return late.select(
+        "action_id",
+        "emp_id",
+        "scan_position",
+        F.col("max_prior").alias("max_prior_action_id"),
+        F.col("first_overtaking").alias("first_overtaking_position"),
+        F.col("depth").alias("positions_waited"),
+    )
+
+
 def replica_freshness(
     changes: DataFrame, replica_state: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES
 ) -> DataFrame:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyline.session import materialize
+
 _B = "__range"
 
 
@@ -144,6 +146,50 @@ def prior_value(
     return d.withColumn(name, result).drop(o, v, _B, "__carry")
 
 
+def overtaken_rows(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    pos_col: str,
+    seq_col: str,
+    cuts: Sequence[float] | None = None,
+    name: str = "overtaken",
+) -> DataFrame:
+    """Rows whose ``seq_col`` is below that of an earlier row (by ``pos_col``) of their key.
+
+    Adds ``max_prior`` (the largest earlier ``seq_col``), ``first_overtaking``
+    (the lowest earlier position holding a larger ``seq_col``) and ``depth``
+    (positions between the two). ``pos_col`` must be unique per key; rows with
+    a NULL ``seq_col`` are ignored.
+
+    Both steps are range-split scans, so a busy key is not ordered on one
+    task. The first overtaking position is found without pairing rows: the
+    rows that raise the running maximum have increasing positions and
+    sequence numbers, so it is the first of them, in sequence order, whose
+    number exceeds the late row's.
+    """
+    key_cols = list(key_cols)
+    d = df.where(F.col(seq_col).isNotNull())
+    scanned = prior_value(d, key_cols, pos_col, F.col(seq_col), "max_prior", kind="max", cuts=cuts)
+    scanned = materialize(scanned, f"{name}-running-max")
+    prior = F.col("max_prior")
+    extra = [c for c in scanned.columns if c not in key_cols]
+    # Setters sort just before late rows of an equal sequence number, so the
+    # first setter after a late row has a strictly larger one.
+    setters = scanned.where(prior.isNull() | (F.col(seq_col) > prior)).select(
+        *key_cols,
+        (F.col(seq_col) * 2).alias("__o"),
+        F.col(pos_col).alias("__setter"),
+        *[F.lit(None).cast(scanned.schema[c].dataType).alias(c) for c in extra],
+    )
+    late = scanned.where(F.col(seq_col) < prior).select(
+        *key_cols, (F.col(seq_col) * 2 + 1).alias("__o"), F.lit(None).cast("bigint").alias("__setter"), *extra
+    )
+    found = prior_value(setters.unionByName(late), key_cols, "__o", F.col("__setter"), "first_overtaking", reverse=True)
+    return found.where(F.col("__setter").isNull()).select(
+        *key_cols, *extra, "first_overtaking", (F.col(pos_col) - F.col("first_overtaking")).alias("depth")
+    )
+
+
 def latest_per_key(df: DataFrame, key_cols: Sequence[str], order: Column | str) -> DataFrame:
     """One row per key: the row with the largest ``order`` (partial aggregation, no sort)."""
     key_cols = list(key_cols)

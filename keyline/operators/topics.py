@@ -97,37 +97,13 @@ def late_arrival_depth(messages: DataFrame) -> DataFrame:
     d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
     d = d.select(*POSITION_COLS, W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))
     d = materialize(d.where(F.col("action_id").isNotNull()), "sequenced-messages")
-    part = ["topic", "partition"]
-    scanned = ordering.prior_value(d, part, "offset", F.col("action_id"), "max_prior_action_id", kind="max", cuts=cuts)
-    scanned = materialize(scanned, "running-max")
-    prior = F.col("max_prior_action_id")
-    # Setters sort just before late messages of an equal action_id, so the
-    # first setter after a late message has a strictly larger action_id.
-    setters = scanned.where(prior.isNull() | (F.col("action_id") > prior)).select(
-        *part,
-        (F.col("action_id") * 2).alias("__o"),
-        F.col("offset").alias("__setter"),
-        F.lit(None).cast("bigint").alias("offset"),
-        F.lit(None).cast("bigint").alias("action_id"),
-        F.lit(None).cast("bigint").alias("max_prior_action_id"),
-    )
-    late = scanned.where(F.col("action_id") < prior).select(
-        *part,
-        (F.col("action_id") * 2 + 1).alias("__o"),
-        F.lit(None).cast("bigint").alias("__setter"),
-        "offset",
-        "action_id",
-        "max_prior_action_id",
-    )
-    found = ordering.prior_value(
-        setters.unionByName(late), part, "__o", F.col("__setter"), "first_overtaking_offset", reverse=True
-    )
-    return found.where(F.col("offset").isNotNull()).select(
+    late = ordering.overtaken_rows(d, ["topic", "partition"], "offset", "action_id", cuts=cuts, name="late-messages")
+    return late.select(
         *POSITION_COLS,
         "action_id",
-        "max_prior_action_id",
-        "first_overtaking_offset",
-        (F.col("offset") - F.col("first_overtaking_offset")).alias("depth"),
+        F.col("max_prior").alias("max_prior_action_id"),
+        F.col("first_overtaking").alias("first_overtaking_offset"),
+        "depth",
     )
 
 

@@ -41,6 +41,11 @@ def changelog_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.sequence_gaps(tables.changelog(spark, data_dir))
 
 
+def changelog_gap_fill_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late commits in the change log and how many scan positions each hole stayed open."""
+    return CL.late_commits(tables.read_in_scan_order(spark, data_dir, "emp_changelog"))
+
+
 def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the replica consumed from the change topic lags the change log, per key."""
     state = M.latest_acting(M.route(M.decode(tables.cdc_topic(spark, data_dir)))).select("emp_id", "action_id")
