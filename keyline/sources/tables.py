@@ -50,17 +50,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in _columns(ddl)])
 
 
-def read_in_scan_order(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_in_scan_order(
+    spark: SparkSession, root: str, name: str, broadcast_limit_bytes: int = 64 * 1024 * 1024
+) -> DataFrame:
     """Read table ``name`` with ``scan_position``: each row's 1-based place in a plain read of its files.
 
     Files are taken in path order and rows in their order inside a file
     (Parquet's row index), so the position is what a reader walking the
     files from the start would see, with no sort of the rows. The per-file
     row counts are one row per file; their running sum is the only ordered
-    step and it is broadcast back to the scan, its size bounded by the file
-    listing rather than by the rows.
+    step. It goes back to the scan by broadcast when the file listing shows
+    it fits under ``broadcast_limit_bytes``, and by a join on the file path
+    otherwise.
     """
     raw = spark.read.parquet(table_path(root, name))
+    # One broadcast row holds a path, its start and some per-row overhead.
+    starts_bytes = sum(len(p) + 48 for p in raw.inputFiles())
     ddl = _SCHEMAS.get(name)
     cols = [F.col(c).cast(t).alias(c) for c, t in _columns(ddl)] if ddl else [F.col(c) for c in raw.columns]
     located = raw.select(
@@ -69,7 +74,9 @@ def read_in_scan_order(spark: SparkSession, root: str, name: str) -> DataFrame:
     per_file = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
-    return located.join(F.broadcast(starts), "__file").select(
+    if starts_bytes <= broadcast_limit_bytes:
+        starts = F.broadcast(starts)
+    return located.join(starts, "__file").select(
         *[c for c in located.columns if c not in ("__file", "__row")],
         (F.col("__start") + F.col("__row") + 1).cast("bigint").alias("scan_position"),
     )

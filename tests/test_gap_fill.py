@@ -38,7 +38,8 @@ def test_late_commits_match_brute_force(spark, data_root, name):
     assert got == expected
 
 
-def test_scan_position_follows_files_then_rows(spark, tmp_path):
+@pytest.mark.parametrize("limit", [64 * 1024 * 1024, 0], ids=["broadcast", "shuffle-join"])
+def test_scan_position_follows_files_then_rows(spark, tmp_path, limit):
     # Two made-up files of one table: positions run through the first file, then the second.
     # Row 3 has no action_id, row 4 repeats action 3 (not late against itself).
     import pyarrow as pa
@@ -48,7 +49,7 @@ def test_scan_position_follows_files_then_rows(spark, tmp_path):
     schema = pa.schema([("action_id", pa.int64()), ("emp_id", pa.int32())])
     pq.write_table(pa.table({"action_id": [1, 3, None, 3, 2], "emp_id": [10, 11, 12, 11, 13]}, schema), folder / "a.parquet")
     pq.write_table(pa.table({"action_id": [5, 4], "emp_id": [10, 14]}, schema), folder / "b.parquet")
-    scanned = tables.read_in_scan_order(spark, str(tmp_path), "log")
+    scanned = tables.read_in_scan_order(spark, str(tmp_path), "log", broadcast_limit_bytes=limit)
     order = [(r["scan_position"], r["action_id"]) for r in scanned.orderBy("scan_position").collect()]
     assert order == [(1, 1), (2, 3), (3, None), (4, 3), (5, 2), (6, 5), (7, 4)]
     late = sorted(tuple(r) for r in CL.late_commits(scanned).collect())
