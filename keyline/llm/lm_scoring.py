@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.packing import cuts, pack, unpack
+from keyline.llm.packing import cuts, pack, pack_keys, unpack, unpack_all
 from keyline.llm.text_arrays import chunks, mix, sorted_distinct, span_hashes, words
 
 ORDER = 2
@@ -69,27 +69,25 @@ def lm_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", o
     def count(key: tuple, rows: pa.Table) -> pa.Table:
         """The block's n-grams and counts, one packed row for each part of the tables."""
         keys, n = _block_keys(ngrams(rows["text"].combine_chunks(), order)[1])
-        part = (mix(keys) % np.uint64(blocks)).astype(np.int64)
-        by = np.argsort(part, kind="stable")
-        at = cuts(part[by])
-        packed = [pack([keys[by[a:b]], n[by[a:b]]]) for a, b in zip(at, at[1:])]
-        return pa.table({"part": part[by[at[:-1]]], "block": pa.array([key[0].as_py()] * len(packed), pa.int64()), "counts": pa.array(packed, pa.binary())})
+        sent = [(part, pack([steps, n[a:b]])) for part, a, b, steps in pack_keys(keys, blocks)]
+        return pa.table({
+            "part": pa.array([p for p, _ in sent], pa.int64()), "block": pa.array([key[0].as_py()] * len(sent), pa.int64()),
+            "counts": pa.array([c for _, c in sent], pa.binary()),
+        })
 
     def add_up(rows: pa.Table) -> pa.Table:
-        """For every block, the totals of its n-grams."""
+        """For every block, the totals of its n-grams, in the order in which it sent them."""
         sent = [unpack(row, [np.uint64, np.int64]) for row in rows["counts"].to_pylist()]
-        keys = np.concatenate([k for k, _ in sent])
-        every = sorted_distinct(keys)
-        totals = np.bincount(np.searchsorted(every, keys), np.concatenate([n for _, n in sent]), len(every)).astype(np.int64)
-        packed = [pack([k, totals[np.searchsorted(every, k)]]) for k, _ in sent]
-        return pa.table({"block": rows["block"], "totals": pa.array(packed, pa.binary())})
+        keys = [np.cumsum(steps, dtype=np.uint64) for steps, _ in sent]
+        every = sorted_distinct(np.concatenate(keys))
+        places = [np.searchsorted(every, k) for k in keys]
+        totals = np.bincount(np.concatenate(places), np.concatenate([n for _, n in sent]), len(every)).astype(np.int64)
+        return pa.table({"part": rows["part"], "block": rows["block"], "totals": pa.array([pack([totals[p]]) for p in places], pa.binary())})
 
     def rate(rows: pa.Table, totals: pa.Table) -> pa.Table:
         text, grams = ngrams(rows["text"].combine_chunks(), order)
-        known = [unpack(row, [np.uint64, np.int64]) for row in totals["totals"].to_pylist()]
-        keys = np.concatenate([k for k, _ in known])
-        by = np.argsort(keys)
-        keys, counts = keys[by], np.concatenate([n for _, n in known])[by]
+        keys = _block_keys(grams)[0]
+        counts = unpack_all(totals.sort_by("part")["totals"].to_pylist(), [np.int64])[0]
         score, open_ = np.zeros(len(text)), np.ones(len(text), bool)
         for n in range(order, 0, -1):
             own = grams[n - 1]
@@ -112,6 +110,6 @@ def lm_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", o
         return pa.table({"id": rows["id"], "n_words": n_words, "score": pa.array(mean, mask=n_words == 0)})
 
     counted = texts.groupBy("block").applyInArrow(count, "part long, block long, counts binary")
-    totals = counted.groupBy("part").applyInArrow(add_up, "block long, totals binary")
+    totals = counted.groupBy("part").applyInArrow(add_up, "part long, block long, totals binary")
     kind = texts.schema["id"].dataType.simpleString()
     return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(rate, f"id {kind}, n_words long, score double")

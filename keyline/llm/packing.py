@@ -6,26 +6,46 @@ position. They send one packed row per chunk and partition instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 
 def pack(arrays: list[np.ndarray]) -> bytes:
-    """Compress arrays together; :func:`unpack` gives them back by the same types."""
+    """Compress arrays together; :func:`unpack` gives them back by the same types.
+
+    The first bytes of all numbers stand together, then the second ones, and so on,
+    so the zeros of small numbers take no room.
+    """
     sizes = np.array([len(a) for a in arrays], np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(a.tobytes() for a in arrays))
+    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in arrays]
+    return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(planes))
 
 
 def unpack(row: bytes, types: list[type]) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompress(row)
     at, out = 8 * len(types), []
     for size, kind in zip(np.frombuffer(data, np.int64, len(types)).tolist(), types):
-        out.append(np.frombuffer(data, kind, size, at))
-        at += out[-1].nbytes
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(data, np.uint8, size * width, at).reshape(width, size)
+        out.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+        at += size * width
     return out
 
 
+def pack_keys(keys: np.ndarray, parts: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Deal ascending 64-bit hashes over ``parts`` by range: part, first and last (exclusive) place, and steps.
+
+    The steps between neighbours are smaller numbers than the hashes; their running sum restores them.
+    """
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    at = cuts(part)
+    for a, b in zip(at.tolist(), at[1:].tolist()):
+        yield int(part[a]), a, b, np.append(keys[a], np.diff(keys[a:b]))
+
+
 def unpack_all(rows: list[bytes], types: list[type]) -> list[np.ndarray]:
     """The arrays of many rows, joined end to end."""
     parts = [unpack(row, types) for row in rows]
