@@ -7,12 +7,13 @@ Sorting all suffixes would move each text many times. Instead suffixes are sampl
 content: of the 16-byte strings inside a window of ``WIDTH`` bytes, the one with the
 smallest hash is the window's anchor. Equal windows have equal anchors at equal places,
 so windows are grouped by anchor without missing a match, and about one
-position in 18 is an anchor. The bytes around an anchor that occurs in several documents
-are then compared window by window.
+position in 18 is an anchor.
 
-Before the shuffle, each task removes what repeats among its own texts and sends a
+Documents are dealt into blocks. First the blocks learn which of their anchors occur in
+several documents, from hashes alone. Then they send the bytes around those anchors, which are
+compared window by window. Each block settles what repeats among its own texts, and sends a
 passage only for the smallest id that holds it, so a passage that a third of all
-documents share costs one row per chunk of text.
+documents share costs one entry per block.
 
 Ids must be integers and unique. Defined results: a null text is empty and has nothing to remove; a
 text without an id stays whole and is no source of matches; an empty table gives no rows.
@@ -29,15 +30,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.packing import batch, cuts, pack, take_spans, unpack_all
-from keyline.llm.text_arrays import chunks, mix, span_hashes
+from keyline.llm.packing import cuts, pack, pack_keys, take_spans, unpack, unpack_all
+from keyline.llm.text_arrays import chunks, mix, sorted_distinct, span_hashes
 
 WIDTH = 50
 ANCHOR = 16
-#: Texts are read in pieces of about this size; longer texts in overlapping pieces.
-PIECE_BYTES = 2 << 20
-#: Text bytes whose anchors go to one group.
-GROUP_BYTES = 16 << 20
+#: Text bytes in a block; longer texts are read in overlapping pieces of this size.
+BLOCK_BYTES = 4 << 20
+PIECE_BYTES = 1 << 18
+#: Windows that a task compares at a time, but at least all of one anchor.
+WINDOWS_AT_ONCE = 1 << 18
 
 _PLACE = np.uint64((1 << 23) - 1)
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
@@ -82,15 +84,6 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[first], reach[np.append(first[1:], len(starts)) - 1]
 
 
-def _span_rows(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """One row per id with its spans as pairs of 64-bit numbers."""
-    order = np.argsort(ids, kind="stable")
-    ids, pairs = ids[order], np.stack([starts, ends], axis=1)[order].astype(np.int64)
-    at = cuts(ids)
-    rows = [np.stack(merged(pairs[a:b, 0], pairs[a:b, 1]), axis=1).tobytes() for a, b in zip(at, at[1:])]
-    return ids[at[:-1]], rows
-
-
 def _pieces(column: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """Bytes, offsets and ids of whole texts, and the place of the first byte in its text."""
     for chunk in chunks(column, PIECE_BYTES):
@@ -104,25 +97,34 @@ def _pieces(column: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.
                 yield part, np.array([0, len(part)]), own[i : i + 1], at
 
 
-def _shared_in_part(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _shared_in_part(passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Id, start and end of every passage whose windows also occur under a smaller id."""
-    ids, places, lengths, anchors, data = unpack_all(rows, _PACKED)
+    ids, places, lengths, anchors, data = passages
     lengths, begins = lengths.astype(np.int64), np.zeros(len(lengths), np.int64)
     np.cumsum(lengths[:-1], out=begins[1:])
-    anchor = np.lib.stride_tricks.sliding_window_view(data, ANCHOR)[begins + anchors].view(np.uint64)
-    key = _anchor_hash(anchor[:, 0], anchor[:, 1])
+    key = _hash_at(data, begins + anchors)
     order = np.argsort(key)
     at = cuts(key[order])
     several = np.minimum.reduceat(ids[order], at[:-1]) != np.maximum.reduceat(ids[order], at[:-1])
-    used = np.sort(order[np.repeat(several, np.diff(at))])
-    if not len(used):
-        return ids[:0], places[:0], places[:0]
-    count = lengths[used] - WIDTH + 1
-    record = np.repeat(np.arange(len(used)), count)
+    # Equal windows have equal anchors, so the anchors can be taken a few at a time.
+    windows = np.append(0, np.cumsum(lengths[order] - WIDTH + 1))
+    turns = cuts(windows[at[:-1]] // WINDOWS_AT_ONCE)
+    found = [(ids[:0], begins[:0], begins[:0])]
+    for first, last in zip(turns[:-1], turns[1:]):
+        taken = order[at[first] : at[last]][np.repeat(several[first:last], np.diff(at[first : last + 1]))]
+        if len(taken):
+            taken.sort()
+            found.append(_shared_windows(ids[taken], places[taken], lengths[taken], take_spans(data, begins[taken], lengths[taken])))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _shared_windows(ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare every window of some passages, which stand end to end in ``data``."""
+    count = lengths - WIDTH + 1
+    record = np.repeat(np.arange(len(ids)), count)
     inner = np.arange(len(record)) - np.repeat(np.cumsum(count) - count, count)
-    data = take_spans(data, begins[used], lengths[used])
-    window = np.repeat(np.cumsum(lengths[used]) - lengths[used], count) + inner
-    key, owner = span_hashes(data, window, window + WIDTH), ids[used][record]
+    window = np.repeat(np.cumsum(lengths) - lengths, count) + inner
+    key, owner = span_hashes(data, window, window + WIDTH), ids[record]
     order = np.argsort(key)
     view, at, same = np.lib.stride_tricks.sliding_window_view(data, WIDTH), window[order], key[order][1:] == key[order][:-1]
     for i in range(0, len(same), 1 << 16):  # equal hashes count only if the bytes are equal
@@ -133,62 +135,38 @@ def _shared_in_part(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     seen[order] = np.repeat(np.minimum.reduceat(owner[order], first[:-1]), np.diff(first)) < owner[order]
     hit = np.flatnonzero(seen)
     if not len(hit):
-        return ids[:0], places[:0], places[:0]
+        return ids[:0], window[:0], window[:0]
     new = np.append(True, (hit[1:] != hit[:-1] + 1) | (record[hit[1:]] != record[hit[:-1]]))
     a, b = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1]
-    base = places[used][record[a]].astype(np.int64)
+    base = places[record[a]].astype(np.int64)
     return owner[a], base + inner[a], base + inner[b] + WIDTH
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, spans``: byte ranges to remove, as packed pairs; an id may have several rows."""
-    given = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    total = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(8, -(-total // GROUP_BYTES))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for data, offsets, ids, base in _pieces(rows.column("text"), rows.column("id").to_numpy()):
-                first, last, anchor = anchored_runs(data, offsets)
-                if not len(first):
-                    continue
-                end = last + WIDTH
-                text = np.searchsorted(offsets, first, side="right") - 1
-                owner, place = ids[text], first - offsets[text] + base
-                passage = span_hashes(data, first, end)
-                order = np.lexsort((owner, passage))
-                at = cuts(passage[order])
-                smallest = np.empty(len(order), np.int64)
-                smallest[order] = np.repeat(owner[order][at[:-1]], np.diff(at))
-                again = owner > smallest
-                if again.any():
-                    found, spans = _span_rows(owner[again], place[again], place[again] + (end - first)[again])
-                    yield batch(part=pa.array((found % parts).astype(np.int32)), id=pa.array(found), packed=pa.array(spans, pa.binary()))
-                sent = np.flatnonzero(~again)
-                halves = np.lib.stride_tricks.sliding_window_view(data, ANCHOR)[anchor[sent]].view(np.uint64)
-                part = (_anchor_hash(halves[:, 0], halves[:, 1]) % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                sent, part = sent[order], part[order]
-                at, packed = cuts(part), []
-                for a, b in zip(at, at[1:]):
-                    i = sent[a:b]
-                    size = end[i] - first[i]
-                    packed.append(pack([
-                        owner[i], place[i].astype(np.int32), size.astype(np.uint8),
-                        (anchor[i] - first[i]).astype(np.uint8), take_spans(data, first[i], size),
-                    ]))
-                yield batch(part=pa.array(part[at[:-1]]), id=pa.nulls(len(packed), pa.int64()), packed=pa.array(packed, pa.binary()))
+def _hash_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hash of the anchor at each place, spread anew: anchors are the smallest hashes around."""
+    halves = np.lib.stride_tricks.sliding_window_view(data, ANCHOR)[places].view(np.uint64)
+    return mix(_anchor_hash(halves[:, 0], halves[:, 1]) + _A)
 
-    def compare(rows: pa.Table) -> pa.Table:
-        done = rows["id"].is_valid()
-        sent = rows.filter(pc.invert(done))["packed"].to_pylist()
-        known = rows.filter(done).select(["id", "packed"]).rename_columns(["id", "spans"])
-        if not sent:
-            return known
-        ids, spans = _span_rows(*_shared_in_part(sent))
-        return pa.concat_tables([known, pa.table({"id": pa.array(ids, pa.int64()), "spans": pa.array(spans, pa.binary())})])
 
-    return given.mapInArrow(sample, "part int, id long, packed binary").groupBy("part").applyInArrow(compare, "id long, spans binary")
+def _anchors_of(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes of a piece and, for each run of windows: id, place in its text, first byte, end byte, anchor."""
+    for data, offsets, ids, base in _pieces(rows["text"].combine_chunks(), rows["id"].to_numpy()):
+        first, last, anchor = anchored_runs(data, offsets)
+        if len(first):
+            text = np.searchsorted(offsets, first, side="right") - 1
+            yield data, ids[text], first - offsets[text] + base, first, last + WIDTH, anchor
+
+
+def _block_anchors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct anchor hashes of a block in order, and whether several of its documents hold each."""
+    found = [(_hash_at(data, anchor), owner) for data, owner, _, _, _, anchor in _anchors_of(rows)]
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
+    keys, owner = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys)
+    keys, owner = keys[order], owner[order]
+    at = cuts(keys)[:-1]
+    return keys[at], np.minimum.reduceat(owner, at) != np.maximum.reduceat(owner, at)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,28 +174,109 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``kept`` holds the bytes that remain, in order. They are binary, as a cut may split a character.
     """
-    spans = repeated_spans(docs, id_col, text_col).groupBy("id").agg(F.collect_list("spans").alias("spans"))
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    joined = texts.join(spans.hint("shuffle_hash"), F.col("doc") == F.col("id"), "left").select("doc", "text", "spans")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for part in (rows.slice(i, 256) for i in range(0, rows.num_rows, 256)):
-                kept, n_bytes, n_spans = [], [], []
-                for text, found in zip(part.column("text").cast(pa.large_binary()), part.column("spans").to_pylist()):
-                    data = text.as_py() or b""
-                    pairs = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2)
-                    starts, ends = merged(pairs[:, 0], pairs[:, 1])
-                    edges = zip([0, *ends.tolist()], [*starts.tolist(), len(data)])
-                    kept.append(b"".join(data[a:b] for a, b in edges))
-                    n_bytes.append(len(data))
-                    n_spans.append(len(starts))
-                n_bytes = np.array(n_bytes, np.int64)
-                yield batch(
-                    id=part.column("doc"), kept=pa.array(kept, pa.binary()), n_bytes=pa.array(n_bytes),
-                    n_removed=pa.array(n_bytes - np.array([len(k) for k in kept], np.int64)), n_spans=pa.array(n_spans, pa.int64()),
-                    kept_sha256=pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
-                )
-
-    kind = texts.schema["doc"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"id {kind}, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-total // BLOCK_BYTES))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+
+    def known(rows: pa.Table) -> pa.Table:
+        return rows.filter(rows["id"].is_valid())
+
+    def list_anchors(key: tuple, rows: pa.Table) -> pa.Table:
+        keys, several = _block_anchors(known(rows))
+        sent = [(part, pack([steps, several[a:b]])) for part, a, b, steps in pack_keys(keys, blocks)] if len(keys) else []
+        return pa.table({
+            "part": pa.array([p for p, _ in sent], pa.int64()), "block": pa.array([key[0].as_py()] * len(sent), pa.int64()),
+            "anchors": pa.array([a for _, a in sent], pa.binary()),
+        })
+
+    def find_shared(rows: pa.Table) -> pa.Table:
+        """For every block, which of its anchors several documents hold, in the order in which it sent them."""
+        sent = [unpack(row, [np.uint64, bool]) for row in rows["anchors"].to_pylist()]
+        keys = [np.cumsum(steps, dtype=np.uint64) for steps, _ in sent]
+        every = sorted_distinct(np.concatenate(keys))
+        places = [np.searchsorted(every, k) for k in keys]
+        holders = np.bincount(np.concatenate(places), np.concatenate([1 + s for _, s in sent]), len(every))
+        return pa.table({"part": rows["part"], "block": rows["block"], "shared": pa.array([pack([holders[p] > 1]) for p in places], pa.binary())})
+
+    def send_passages(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """Spans that the block can settle alone, and the passages that other blocks must see."""
+        rows = known(rows)
+        keys = _block_anchors(rows)[0]
+        keys = keys[unpack_all(answers.sort_by("part")["shared"].to_pylist(), [bool])[0]]
+        settled, parts, packed = [], [], []
+        for data, owner, place, first, end, anchor in _anchors_of(rows):
+            h = _hash_at(data, anchor)
+            at = np.searchsorted(keys, h)
+            used = np.flatnonzero(np.append(keys, np.uint64(0))[at] == h)
+            h, owner, place, first, end, anchor = (x[used] for x in (h, owner, place, first, end, anchor))
+            passage = span_hashes(data, first, end)
+            order = np.lexsort((owner, passage))
+            at = cuts(passage[order])
+            smallest = np.empty(len(order), np.int64)
+            smallest[order] = np.repeat(owner[order][at[:-1]], np.diff(at))
+            again = owner > smallest
+            settled.append((owner[again], place[again], place[again] + (end - first)[again]))
+            sent = np.flatnonzero(~again)
+            sent = sent[np.argsort(h[sent])]
+            for part, a, b, _ in pack_keys(h[sent], blocks) if len(sent) else ():
+                i = sent[a:b]
+                size = end[i] - first[i]
+                parts.append(part)
+                packed.append(pack([
+                    owner[i], place[i].astype(np.int32), size.astype(np.uint8), (anchor[i] - first[i]).astype(np.uint8),
+                    take_spans(data, first[i], size),
+                ]))
+        if settled:
+            parts.append(key[0].as_py())
+            packed.append(pack([np.concatenate(x) for x in zip(*settled)]))
+        return pa.table({
+            "part": pa.array(parts, pa.int64()), "block": pa.array([key[0].as_py()] * len(parts), pa.int64()),
+            "settled": pa.array([bool(settled) and i == len(parts) - 1 for i in range(len(parts))], pa.bool_()), "packed": pa.array(packed, pa.binary()),
+        })
+
+    def compare(rows: pa.Table) -> pa.Table:
+        """Spans to remove, one packed row for each block whose documents hold them."""
+        done = rows.filter(rows["settled"]).select(["block", "packed"])
+        rows = rows.filter(pc.invert(rows["settled"]))
+        if not len(rows):
+            return done
+        sent = [unpack(row, _PACKED) for row in rows["packed"].to_pylist()]
+        owners = [sorted_distinct(s[0]) for s in sent]
+        owner, start, end = _shared_in_part([np.concatenate(x) for x in zip(*sent)])
+        ids, home = np.concatenate(owners), np.repeat(rows["block"].to_numpy(), [len(o) for o in owners])
+        order = np.argsort(ids)
+        block = home[order][np.searchsorted(ids[order], owner)]
+        order = np.argsort(block, kind="stable")
+        at = cuts(block[order])
+        packed = [pack([owner[i], start[i], end[i]]) for i in (order[a:b] for a, b in zip(at, at[1:]))]
+        return pa.concat_tables([done, pa.table({"block": block[order[at[:-1]]], "packed": pa.array(packed, pa.binary())})])
+
+    def cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
+        owner, start, end = unpack_all(spans["packed"].to_pylist(), [np.int64] * 3)
+        order = np.argsort(owner, kind="stable")
+        owner, start, end = owner[order], start[order], end[order]
+        kept, n_bytes, n_spans = [], [], []
+        for doc, text in zip(rows["id"].to_pylist(), rows["text"].cast(pa.large_binary())):
+            data = text.as_py() or b""
+            a, b = (0, 0) if doc is None else np.searchsorted(owner, [doc, doc + 1])
+            starts, ends = merged(start[a:b], end[a:b])
+            kept.append(b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)])))
+            n_bytes.append(len(data))
+            n_spans.append(len(starts))
+        n_bytes = np.array(n_bytes, np.int64)
+        return pa.table({
+            "id": rows["id"], "kept": pa.array(kept, pa.binary()), "n_bytes": n_bytes,
+            "n_removed": n_bytes - np.array([len(k) for k in kept], np.int64), "n_spans": pa.array(n_spans, pa.int64()),
+            "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+        })
+
+    listed = texts.groupBy("block").applyInArrow(list_anchors, "part long, block long, anchors binary")
+    shared = listed.groupBy("part").applyInArrow(find_shared, "part long, block long, shared binary")
+    passages = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        send_passages, "part long, block long, settled boolean, packed binary"
+    )
+    spans = passages.groupBy("part").applyInArrow(compare, "block long, packed binary")
+    return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+        cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    )

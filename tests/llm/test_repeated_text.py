@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from keyline.llm import substring_dedup
 
 from . import made_up
@@ -34,7 +36,10 @@ def check(spark, rows):
     assert any(n[1] for n in expected.values())
 
 
-def test_repeats_across_documents(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 22, 3000])
+def test_repeats_across_documents(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", block_bytes // 10)
     check(spark, made_up.documents(seed=2, n=120))
 
 
