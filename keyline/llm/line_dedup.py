@@ -31,14 +31,21 @@ SIMILARITY = 0.8
 WHITE = r"[\x20\x09-\x0D]+"
 
 
-def _words(line: Column) -> Column:
-    return F.filter(F.split(line, WHITE), lambda w: w != "")
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Add ``words`` and ``tokens`` to the rows whose ``text`` has words.
+
+    Each column is a step of its own, so that Spark computes it once for a line and not
+    wherever it is used.
+    """
+    lines = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("words", F.array_remove(F.split("text", WHITE), ""))
+    return lines.withColumn("tokens", _tokens(F.col("words")))
 
 
 def _tokens(words: Column) -> Column:
     """Distinct hashes of the word runs, in hash order."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
-    return F.sort_array(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
+    run = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)])
+    return F.sort_array(F.array_distinct(F.transform(starts, run)))
 
 
 def _least_overlap(total: Column, similarity: float) -> Column:
@@ -54,8 +61,7 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``doc, removed``: the places (from 0) of the lines to remove, for documents that have any."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines"))
     every = (
-        texts.select("doc", F.posexplode("lines").alias("line", "words")).withColumn("words", _words(F.col("words")))
-        .where(F.size("words") > 0).withColumn("tokens", _tokens(F.col("words")))
+        _with_tokens(texts.select("doc", F.posexplode("lines").alias("line", "text")))
         .select(
             F.struct("doc", "line").alias("at"), F.xxhash64("words").alias("key"), F.hash("words").alias("check"), F.size("tokens").alias("n"),
             F.slice("tokens", F.lit(1), _prefix_length(F.size("tokens"), similarity)).alias("prefix"),
@@ -64,29 +70,31 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     every = materialize(every, "lines")
     firsts = every.groupBy("key", "check").agg(F.min("at").alias("first"))
 
-    # Fewer than five tokens can only match as equal sets, which hash order screens as well.
+    # Shuffled rows carry the hash of a line, which is shorter than its place.
     same = Window.partitionBy("token")
     screened = (
         every.join(firsts.select(F.col("first").alias("at")), "at", "left_semi")
-        .select("at", F.explode("prefix").alias("token"))
-        .withColumn("shared", F.min("at").over(same) != F.max("at").over(same)).where("shared")
-        .select("at").distinct()
+        .select("key", F.explode("prefix").alias("token"))
+        .withColumn("shared", F.min("key").over(same) != F.max("key").over(same)).where("shared")
+        .select("key").distinct()
     )
-    wanted = screened.groupBy("at.doc").agg(F.collect_list("at.line").alias("wanted"))
+    wanted = firsts.join(screened, "key", "left_semi").groupBy("first.doc").agg(F.collect_list("first.line").alias("wanted"))
     lines = materialize(
-        texts.join(wanted.hint("shuffle_hash"), "doc")
-        .select("doc", F.explode("wanted").alias("line"), "lines")
-        .select(F.struct("doc", "line").alias("at"), _tokens(_words(F.element_at("lines", F.col("line") + 1))).alias("tokens")),
+        _with_tokens(
+            texts.join(wanted.hint("shuffle_hash"), "doc").select("doc", "wanted", F.posexplode("lines").alias("line", "text"))
+            .where(F.array_contains("wanted", F.col("line")))
+        ).select(F.xxhash64("words").alias("key"), F.struct("doc", "line").alias("at"), "tokens"),
         "screened-lines",
     )
 
+    own = Window.partitionBy("key")
     ranked = (
-        lines.select("at", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-        .withColumn("lines", F.count(F.lit(1)).over(same))
-        .withColumn("place", F.row_number().over(Window.partitionBy("at").orderBy("lines", "token")))
+        lines.select("key", F.explode("tokens").alias("token")).withColumn("lines", F.count(F.lit(1)).over(same))
+        .withColumn("place", F.row_number().over(own.orderBy("lines", "token"))).withColumn("n", F.count(F.lit(1)).over(own))
         .where((F.col("place") <= _prefix_length(F.col("n"), similarity)) & (F.col("lines") > 1))
     )
-    postings = materialize(ranked.withColumn("head", F.min("at").over(same)).select("token", "at", "n", "place", "head"), "rare-tokens")
+    postings = ranked.select("token", "key", "n", "place").join(lines.select("key", "at"), "key")
+    postings = materialize(postings.withColumn("head", F.min("at").over(same)).select("token", "at", "n", "place", "head"), "rare-tokens")
 
     def matched(later: DataFrame, head_only: bool) -> DataFrame:
         """``at`` of the lines in ``later`` that match an earlier line."""
