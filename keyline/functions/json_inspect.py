@@ -21,6 +21,7 @@ expressions over the variant of ``body`` and the ``types`` map.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -49,6 +50,18 @@ INSPECT_SCHEMA = T.StructType(
 class _Float(float):
     """A float that remembers it was written with a fraction or exponent."""
 
+    def __new__(cls, text: str) -> _Float:
+        # A number beyond the double range becomes the largest one, so that the rest of its message stays readable.
+        return super().__new__(cls, max(-sys.float_info.max, min(sys.float_info.max, float(text))))
+
+
+_LONE_SURROGATES = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str) -> str:
+    """JSON may hold half of a character pair, which UTF-8 can't; it becomes the replacement character."""
+    return _LONE_SURROGATES.sub("\ufffd", text)
+
 
 def _reject_constant(name: str):
     raise ValueError(f"not strict JSON: {name}")
@@ -84,16 +97,12 @@ def inspect_text(text: str | None, decoder: json.JSONDecoder | None = None) -> t
         return ("malformed_json", None, None, None)
     if not isinstance(doc, dict):
         return ("not_an_object", None, None, None)
-    types = {k: _json_type(v) for k, v in doc.items()}
+    types = {_storable(k): _json_type(v) for k, v in doc.items()}
     reason = None
     if DLQ_REASON_FIELD in doc:
         stored = doc.pop(DLQ_REASON_FIELD)
-        reason = stored if isinstance(stored, str) else json.dumps(stored, ensure_ascii=False)
-    try:
-        body = json.dumps(doc, ensure_ascii=False, allow_nan=False)
-    except ValueError:
-        body = None
-    return ("object", body, reason, types)
+        reason = _storable(stored if isinstance(stored, str) else json.dumps(stored, ensure_ascii=False))
+    return ("object", _storable(json.dumps(doc, ensure_ascii=False)), reason, types)
 
 
 @pandas_udf(INSPECT_SCHEMA)
@@ -106,7 +115,7 @@ def _inspect_udf(texts: pd.Series) -> pd.DataFrame:
 def inspect_json(text: Column) -> Column:
     """Struct of status, body, dlq_reason and types for a message text column.
 
-    NULL and empty texts never reach Python.
+    NULL and empty texts are settled without parsing.
     """
     empty = F.struct(
         F.lit("empty").alias("status"),

@@ -49,7 +49,7 @@ def order_changes(changes: DataFrame, buckets: int | None = None) -> DataFrame:
     order nor a hot key runs on a single task.
     """
     base = changes.select("action_id", "emp_id")
-    cuts = ordering.cut_points(base, "action_id", buckets or ordering.default_buckets(base))
+    cuts = ordering.cut_points(base, "action_id", buckets or ordering.RANGES)
     ranked = ordering.number_rows(base, "action_id", name="position", cuts=cuts)
     ranked = ordering.number_rows(ranked, "action_id", ["emp_id"], name="key_position", cuts=cuts)
     return ranked.select("action_id", "emp_id", "position", "key_position")
@@ -245,7 +245,7 @@ def replica_freshness(
     )
     # Range bounds from the log alone, so the replica state is not computed an extra time for them.
     log_pos = acc.select((F.col("action_id") * 2).alias("__pos"))
-    cuts = ordering.cut_points(log_pos, "__pos", ordering.default_buckets(acc))
+    cuts = ordering.cut_points(log_pos, "__pos", ordering.RANGES)
     ranked = ordering.number_rows(marks, "__pos", ["emp_id"], name="__rank", cuts=cuts)
     upto = ranked.where(F.col("__mark")).select("emp_id", (F.col("__rank") - 1).alias("__upto"))
     keys = per_key.join(state, "emp_id", "full_outer").join(upto, "emp_id", "left")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,30 +28,31 @@ from keyline.session import materialize
 _B = "__range"
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Ranges per ordering: the session's shuffle width, at least 8."""
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = 8
-    return max(8, n)
+#: Ranges an ordering is cut into unless the caller says otherwise. The number of tasks
+#: that share them is the session's shuffle setting; more ranges than tasks even out the load.
+RANGES = 1024
 
 
-def cut_points(df: DataFrame, col: str, buckets: int) -> list[float]:
+def cut_points(df: DataFrame, col: str, buckets: int = RANGES) -> list[float]:
     """Approximate quantile cuts of ``col`` (``buckets - 1`` numbers at most)."""
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(col, probs, 0.001)
+    cuts = df.approxQuantile(col, probs, min(0.001, 0.25 / buckets))
     return sorted({c for c in cuts if c is not None})
 
 
-def range_of(col: Column, cuts: Sequence[float]) -> Column:
-    """Index of the range holding ``col``; NULL sorts into range -1."""
+def with_range(df: DataFrame, col: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``__range``: the index of the range holding ``col``; NULL sorts into range -1.
+
+    The range is found by binary search, so thousands of cuts cost little per row and
+    nothing in the plan.
+    """
     if not cuts:
-        return F.when(col.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    idx = sum((col >= F.lit(c)).cast("int") for c in cuts)
-    return F.coalesce(idx, F.lit(-1))
+        return df.withColumn(_B, F.when(F.col(col).isNull(), -1).otherwise(0))
+    splits = [float("-inf"), *map(float, cuts), float("inf")]
+    found = Bucketizer(splits=splits, inputCol=col, outputCol=_B, handleInvalid="keep").transform(df)
+    return found.withColumn(_B, F.when(F.col(col).isNull(), -1).otherwise(F.col(_B).cast("int")))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,11 +77,11 @@ def number_rows(
     one group. Without groups the count table has one row per range and is
     broadcast; with groups it is joined on (group, range).
     """
-    buckets = buckets or default_buckets(df)
+    buckets = buckets or RANGES
     if cuts is None:
         cuts = cut_points(df, order_col, buckets)
     group_cols = list(group_cols)
-    d = df.withColumn(_B, range_of(F.col(order_col), cuts))
+    d = with_range(df, order_col, cuts)
     counts = d.groupBy(*group_cols, _B).agg(F.count(F.lit(1)).alias("__cnt"))
     before = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, _B, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
@@ -112,7 +114,7 @@ def prior_value(
     from a cheap column of the input before an expensive derivation; by
     default they are approximate quantiles of ``df``.
     """
-    buckets = buckets or default_buckets(df)
+    buckets = buckets or RANGES
     key_cols = list(key_cols)
     o = "__ord"
     v = "__val"
@@ -121,7 +123,7 @@ def prior_value(
         cuts = cut_points(d, o, buckets)
     elif reverse:
         cuts = sorted(-c for c in cuts)
-    d = d.withColumn(_B, range_of(F.col(o), cuts))
+    d = with_range(d, o, cuts)
     if kind == "last":
         summary_val = F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(o)))
     elif kind == "max":

@@ -64,7 +64,7 @@ def out_of_order_deliveries(messages: DataFrame) -> DataFrame:
     and does not decode the messages an extra time.
     """
     keyed = messages.where(F.col("key").isNotNull())
-    cuts = ordering.cut_points(keyed.select("offset"), "offset", ordering.default_buckets(keyed))
+    cuts = ordering.cut_points(keyed.select("offset"), "offset", ordering.RANGES)
     d = M.decode(keyed)
     d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
     d = d.select(*POSITION_COLS, "key", W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))
@@ -92,7 +92,7 @@ def late_arrival_depth(messages: DataFrame) -> DataFrame:
     running maximum have increasing offsets and action_ids, so it is the first
     of them, in action_id order, whose action_id exceeds the late one's.
     """
-    cuts = ordering.cut_points(messages.select("offset"), "offset", ordering.default_buckets(messages))
+    cuts = ordering.cut_points(messages.select("offset"), "offset", ordering.RANGES)
     d = M.decode(messages)
     d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
     d = d.select(*POSITION_COLS, W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))

@@ -143,8 +143,10 @@ def publish_changelog_job(
     """Publish rows past ``cursor`` to the change topic, then store the new cursor."""
     out = _out(spark, out_dir, "publish-changelog")
     log = CL.scan_changes_since(tables.changelog(spark, data_dir), cursor)
-    msgs = materialize(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, null_date_text), "messages")
-    TS.write_messages(msgs, f"{out}/topic", TOPIC_PARTITIONS)
+    # The cursor names the batch, so publishing again from the same cursor replaces the earlier attempt.
+    base = TS.end_offsets(spark, f"{out}/topic", before=cursor)
+    msgs = materialize(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, null_date_text, base), "messages")
+    TS.write_messages(msgs, f"{out}/topic/batch={cursor}", mode="overwrite")
     mark = CL.high_water_mark(log, cursor).first()
     _store_json(spark, f"{out}/cursor", {"cursor": mark["cursor"], "rows": mark["rows"]})
     published = msgs.select(
@@ -158,8 +160,9 @@ def publish_keyed_job(
 ) -> DataFrame:
     """Write every change as a message to a ``partitions``-way topic; report key, partition, offset."""
     out = _out(spark, out_dir, "publish-keyed")
-    msgs = TS.changes_to_messages(tables.changelog(spark, data_dir), CHANGE_TOPIC, partitions)
-    TS.write_messages(msgs, f"{out}/topic", partitions)
+    base = TS.end_offsets(spark, f"{out}/topic")
+    msgs = materialize(TS.changes_to_messages(tables.changelog(spark, data_dir), CHANGE_TOPIC, partitions, base_offsets=base), "messages")
+    TS.write_messages(msgs, f"{out}/topic")
     written = TS.read_topic(spark, f"{out}/topic")
     return written.select(
         F.get_json_object(F.col("value").cast("string"), "$.action_id").cast("bigint").alias("action_id"),
@@ -184,7 +187,7 @@ def drain_changelog_in_batches_job(
     ranked = ordering.number_rows(log, "action_id", name="__rank")
     ranked = materialize(ranked.withColumn("round", F.ceil(F.col("__rank") / F.lit(batch_size)).cast("bigint")), "rounds")
     msgs = TS.changes_to_messages(ranked.drop("__rank"), CHANGE_TOPIC, TOPIC_PARTITIONS)
-    TS.write_messages(msgs, f"{out}/topic", TOPIC_PARTITIONS)
+    TS.write_messages(msgs, f"{out}/topic")
     rounds = ranked.groupBy("round").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.min("action_id").alias("first_action_id"),
@@ -254,7 +257,7 @@ def publish_then_replicate_job(
     out = _out(spark, out_dir, "publish-then-replicate")
     log = tables.changelog(spark, data_dir)
     msgs = TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, null_date_text)
-    TS.write_messages(msgs, f"{out}/topic", TOPIC_PARTITIONS)
+    TS.write_messages(msgs, f"{out}/topic")
     _consume(spark, TS.read_topic(spark, f"{out}/topic"), f"{out}/consumer")
     return spark.read.parquet(f"{out}/consumer/replica")
 
@@ -273,10 +276,10 @@ def replay_producer_restart_job(spark: SparkSession, data_dir: str, out_dir: str
     out = _out(spark, out_dir, "replay-producer-restart")
     log = tables.changelog(spark, data_dir)
     topic_path = f"{out}/topic"
-    TS.write_messages(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS), topic_path, TOPIC_PARTITIONS)
+    TS.write_messages(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS), topic_path)
     base = materialize(TS.end_offsets(spark, topic_path), "end-offsets")
     again = TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, base_offsets=base)
-    TS.write_messages(again, topic_path, TOPIC_PARTITIONS)
+    TS.write_messages(again, topic_path)
     _consume(spark, TS.read_topic(spark, topic_path), f"{out}/consumer")
     dead = TS.read_batches(spark, f"{out}/consumer/dead_letters")
     return dead.groupBy("reason").agg(F.count(F.lit(1)).cast("bigint").alias("dead_letters"))

@@ -8,7 +8,6 @@ unset, a fresh local folder is created and registered for the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,10 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:

@@ -116,39 +116,3 @@ def consumer_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "roster_csv")
-
-
-def _row_groups(uri: str) -> int:
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    fs, path = pafs.FileSystem.from_uri(uri)
-    with fs.open_input_file(path) as f:
-        return pq.ParquetFile(f).metadata.num_row_groups
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Deal the rows of a scan of very few Parquet row groups over every task slot.
-
-    A Parquet scan task reads whole row groups, so a table stored as one or two
-    row groups is read, and everything narrow after it (the Python JSON check
-    included) runs, on one or two tasks however many slots the cluster has.
-    Only when the input has fewer files and fewer row groups than the session's
-    default parallelism are the rows dealt round-robin over the slots; the
-    shuffle then moves at most that many row groups. A large input is checked
-    no further than its file list and never shuffled here, and anything that is
-    not a batch read of readable Parquet files is returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= slots:
-        return df
-    try:
-        groups = sum(_row_groups(f) for f in files)
-    except (OSError, ValueError):
-        return df
-    if groups >= slots:
-        return df
-    return df.repartition(slots)

@@ -15,6 +15,7 @@ need the Kafka connector on the classpath.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +31,27 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spec.TOPIC_DDL).parquet(path).select(*TOPIC_COLUMNS)
 
 
-def end_offsets(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """Next offset per partition of an existing file topic (one row per partition)."""
-    if path is None:
-        return None
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
     try:
-        existing = read_topic(spark, path)
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def end_offsets(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Next offset per partition of an existing file topic, or None if it has no messages.
+
+    ``before`` leaves out batches from that number on, so a batch that is published again
+    gets the offsets of its first attempt.
+    """
+    existing = read_if_present(spark, path)
+    if existing is None:
         return None
+    if before is not None:
+        existing = existing.where(F.col("batch") < before)
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("__base"))
 
 
@@ -78,11 +92,11 @@ def changes_to_messages(
     )
 
 
-def write_messages(messages: DataFrame, path: str, partitions: int, mode: str = "append") -> None:
-    """Write messages so each topic partition is stored in offset order."""
+def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None:
+    """Write messages by ranges of partition and offset: each file is in offset order, and tasks share a partition."""
     (
         messages.select(*TOPIC_COLUMNS)
-        .repartition(partitions, "partition")
+        .repartitionByRange("partition", "offset")
         .sortWithinPartitions("partition", "offset")
         .write.mode(mode)
         .parquet(path)
