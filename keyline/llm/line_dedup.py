@@ -28,6 +28,8 @@ from keyline.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Tables of places up to this size are sent to all executors, so that texts need not be shuffled.
+BROADCAST_BYTES = 32 << 20
 WHITE = r"[\x20\x09-\x0D]+"
 
 
@@ -57,6 +59,12 @@ def _prefix_length(n: Column, similarity: float) -> Column:
     return (n - F.ceil(n * F.lit(similarity) - 1e-9) + 1).cast("int")
 
 
+def _joinable(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """A written table with the join that suits its measured size: broadcast if it is small, else hashed by key."""
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("shuffle_hash")
+
+
 def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc, removed``: the places (from 0) of the lines to remove, for documents that have any."""
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.split(text_col, "\n").alias("lines"))
@@ -68,33 +76,38 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         )
     )
     every = materialize(every, "lines")
-    firsts = every.groupBy("key", "check").agg(F.min("at").alias("first"))
+    firsts = materialize(every.groupBy("key", "check").agg(F.min("at").alias("first")), "first-lines")
 
     # Shuffled rows carry the hash of a line, which is shorter than its place.
     same = Window.partitionBy("token")
     screened = (
-        every.join(firsts.select(F.col("first").alias("at")), "at", "left_semi")
-        .select("key", F.explode("prefix").alias("token"))
+        every.select("key", F.explode("prefix").alias("token"))
         .withColumn("shared", F.min("key").over(same) != F.max("key").over(same)).where("shared")
         .select("key").distinct()
     )
     wanted = firsts.join(screened, "key", "left_semi").groupBy("first.doc").agg(F.collect_list("first.line").alias("wanted"))
+    wanted = materialize(wanted, "screened-places")
+    wanted = _joinable(wanted, F.size("wanted") * 4 + 64)
     lines = materialize(
         _with_tokens(
-            texts.join(wanted.hint("shuffle_hash"), "doc").select("doc", "wanted", F.posexplode("lines").alias("line", "text"))
+            texts.join(wanted, "doc").select("doc", "wanted", F.posexplode("lines").alias("line", "text"))
             .where(F.array_contains("wanted", F.col("line")))
-        ).select(F.xxhash64("words").alias("key"), F.struct("doc", "line").alias("at"), "tokens"),
+        ).select(F.xxhash64("words").alias("key"), F.struct("doc", "line").alias("at"), F.size("tokens").alias("n"), "tokens"),
         "screened-lines",
     )
 
+    # A token of one line only can't match, and comes before all others in the order: such tokens are only counted.
     own = Window.partitionBy("key")
     ranked = (
-        lines.select("key", F.explode("tokens").alias("token")).withColumn("lines", F.count(F.lit(1)).over(same))
-        .withColumn("place", F.row_number().over(own.orderBy("lines", "token"))).withColumn("n", F.count(F.lit(1)).over(own))
-        .where((F.col("place") <= _prefix_length(F.col("n"), similarity)) & (F.col("lines") > 1))
+        lines.select("key", F.explode("tokens").alias("token")).withColumn("lines", F.count(F.lit(1)).over(same)).where("lines > 1")
+        .withColumn("rank", F.row_number().over(own.orderBy("lines", "token"))).withColumn("shared", F.count(F.lit(1)).over(own))
+        .select("key", "token", "rank", "shared")
+    )
+    postings = (
+        ranked.join(lines.select("key", "at", "n"), "key").withColumn("place", F.col("n") - F.col("shared") + F.col("rank"))
+        .where(F.col("place") <= _prefix_length(F.col("n"), similarity)).withColumn("head", F.min("at").over(same))
     )
-    postings = ranked.select("token", "key", "n", "place").join(lines.select("key", "at"), "key")
-    postings = materialize(postings.withColumn("head", F.min("at").over(same)).select("token", "at", "n", "place", "head"), "rare-tokens")
+    postings = materialize(postings.select("token", "at", "n", "place", "head"), "rare-tokens")
 
     def matched(later: DataFrame, head_only: bool) -> DataFrame:
         """``at`` of the lines in ``later`` that match an earlier line."""
@@ -108,10 +121,13 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .where(F.least(F.col("n") - F.col("place"), F.col("m") - F.col("other_place")) + 1 >= need)
             .select("at", "other").distinct()
         )
+        pairs = materialize(pairs, "line-pairs")
+        paired = materialize(pairs.select("at").union(pairs.select("other")).distinct(), "paired-lines")
+        known = lines.select("at", "tokens").join(_joinable(paired, F.lit(64)), "at", "left_semi")
         shared = F.size(F.array_intersect("tokens", "other_tokens"))
         return (
-            pairs.join(lines, "at")
-            .join(lines.select(F.col("at").alias("other"), F.col("tokens").alias("other_tokens")), "other")
+            pairs.join(known, "at")
+            .join(known.select(F.col("at").alias("other"), F.col("tokens").alias("other_tokens")), "other")
             .where(shared >= _least_overlap(F.size("tokens") + F.size("other_tokens"), similarity)).select("at").distinct()
         )
 

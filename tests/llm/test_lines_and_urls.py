@@ -50,8 +50,9 @@ def line_rows(seed: int, n: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_lines_equal_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "broadcast_bytes"), [(1, 1 << 25), (2, 0)])
+def test_lines_equal_all_pairs(spark, monkeypatch, seed, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", broadcast_bytes)
     rows = line_rows(seed, 60) + [(100, None), (101, ""), (102, "\n\n \n")]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, at int, doc string").repartition(4)
     found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
