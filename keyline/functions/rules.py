@@ -7,6 +7,8 @@ change, on the image they carry.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def is_delete(action: Column) -> Column:
     return normalize_action(action) == F.lit(spec.DELETE_ACTION)
 
 
+def fold_city(city: Column) -> Column:
+    """City as reports group it: case and outer white space don't matter."""
+    return F.lower(strip_ws(city))
+
+
 def negative_id(emp_id: Column) -> Column:
     return F.coalesce(emp_id < 0, F.lit(False))
 
@@ -58,6 +65,13 @@ def first_failure(
     )
 
 
+def first_match(checks: Sequence[tuple[Column, str]]) -> Column:
+    """Reason of the first true condition in a caller's own list, or ''; a NULL condition passes."""
+    if any(not reason for _, reason in checks):
+        raise ValueError("every rule needs a reason text")
+    return F.coalesce(*[F.when(condition, F.lit(reason)) for condition, reason in checks], F.lit(""))
+
+
 def refusal_cause(emp_id: Column, texts: list[Column], action: Column) -> Column:
     """Why the destination table would refuse an upsert, or NULL.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyline import spec
 from keyline.functions import rules as R
-from keyline.operators import ordering
+from keyline.operators import ordering, quality
 from keyline.operators.quality import ACCEPTED_CHANGES_SQL, accepted_changes
 
 IMAGE = spec.TABLE_COLUMNS  # emp_id + five attributes
@@ -77,6 +77,40 @@ def replicate_changelog(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RUL
     return replica_from_latest(latest_change_per_key(changes, rules))
 
 
+def preview_rule_change(
+    changes: DataFrame, new_rules: quality.RuleSet, rules: quality.RuleSet = spec.DEFAULT_RULES
+) -> DataFrame:
+    """Replica rows that ``new_rules`` would add, remove or alter, and why they reject the present row's change.
+
+    Both replicas come from one aggregation: a change rejected by a rule set has a NULL
+    order there, which ``max_by`` passes over.
+    """
+    judged = quality.with_reason(quality.classify_changes(changes, rules), new_rules, "new_reason")
+    storable = F.col("emp_id").isNotNull() & F.col("cause").isNull()
+    row = F.struct("action_id", F.col("action_norm").alias("action"), "new_reason")
+    latest = judged.where(storable).groupBy("emp_id").agg(
+        F.max_by(row, F.when(F.col("reason") == "", F.col("action_id"))).alias("old"),
+        F.max_by(row, F.when(F.col("new_reason") == "", F.col("action_id"))).alias("new"),
+    )
+
+    def present(side: str):
+        return F.when(F.col(f"{side}.action") != spec.DELETE_ACTION, F.col(f"{side}.action_id"))
+
+    both = latest.select(
+        "emp_id", present("old").alias("old_action_id"), present("new").alias("new_action_id"),
+        F.col("old.new_reason").alias("__reason"),
+    )
+    effect = (
+        F.when(F.col("old_action_id").isNull(), F.lit("added"))
+        .when(F.col("new_action_id").isNull(), F.lit("removed"))
+        .otherwise(F.lit("altered"))
+    )
+    reason = F.when(F.col("old_action_id").isNotNull() & (F.col("__reason") != ""), F.col("__reason"))
+    return both.where(~F.col("old_action_id").eqNullSafe(F.col("new_action_id"))).select(
+        "emp_id", effect.alias("effect"), "old_action_id", "new_action_id", reason.alias("reason")
+    )
+
+
 def replica_as_of(changes: DataFrame, upto: int, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
     """The replica right after sequence number ``upto``."""
     return replicate_changelog(changes.where(F.col("action_id") <= F.lit(upto)), rules)
@@ -398,6 +432,27 @@ FROM ({_NEIGHBOURS_SQL}) n
 WHERE action = 'delete' AND (prev_action_id IS NULL OR prev_action = 'delete')
 """
 
+# The present rules against a list that requires a city in place of the birth-date rule.
+PREVIEW_RULE_CHANGE_SQL = f"""
+WITH j AS (SELECT l.*, lower(regexp_replace(coalesce(action, ''), '^\\s+|\\s+$', '', 'g')) AS act,
+                  a.action_id IS NOT NULL AS old_ok,
+                  CASE WHEN l.emp_id < 0 THEN 'negative emp_id' WHEN l.salary <= 10000 THEN 'salary <= 10000'
+                       WHEN l.city IS NULL THEN 'missing city' END AS new_reason
+           FROM emp_changelog l LEFT JOIN (SELECT action_id FROM ({ACCEPTED_CHANGES_SQL}) x) a ON a.action_id = l.action_id),
+     s AS (SELECT * FROM j WHERE emp_id IS NOT NULL AND (act = 'delete' OR (emp_id BETWEEN -2147483648 AND 2147483647
+             AND coalesce(length(first_name), 0) <= 100 AND coalesce(length(last_name), 0) <= 100
+             AND coalesce(length(city), 0) <= 100))),
+     o AS (SELECT * FROM s WHERE old_ok QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY action_id DESC) = 1),
+     n AS (SELECT * FROM s WHERE new_reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY action_id DESC) = 1),
+     b AS (SELECT coalesce(o.emp_id, n.emp_id) AS emp_id, o.action_id AS old_id, n.action_id AS new_id, o.new_reason
+           FROM (SELECT * FROM o WHERE act <> 'delete') o
+           FULL JOIN (SELECT * FROM n WHERE act <> 'delete') n ON o.emp_id = n.emp_id)
+SELECT emp_id, CASE WHEN old_id IS NULL THEN 'added' WHEN new_id IS NULL THEN 'removed' ELSE 'altered' END,
+       old_id, new_id, new_reason
+FROM b WHERE old_id IS DISTINCT FROM new_id
+"""
+
 SEQUENCE_GAPS_SQL = """
 SELECT action_id AS after_action_id, next_id AS before_action_id, next_id - action_id - 1 AS missing
 FROM (SELECT action_id, lead(action_id) OVER (ORDER BY action_id) AS next_id

@@ -118,15 +118,15 @@ def _od(outcome: str, detail) -> Column:
     return F.struct(F.lit(outcome).alias("o"), F.lit(detail).alias("d"))
 
 
-def route(decoded: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
+def route(decoded: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES, need_sequence: bool = True) -> DataFrame:
     """Add ``outcome`` and ``detail`` to decoded messages, plus the acting image.
 
     First match wins: skip (NULL or empty value); quarantine for text that is
     not one JSON object or a truthy non-string action; dlq for the first
     failing rule (a value the rules cannot read gives 'validation exception:
     <field>' at that rule's place); quarantine for upserts the table would
-    refuse; quarantine for acting messages without an integer action_id;
-    then delete or upsert.
+    refuse; quarantine for acting messages without an integer action_id
+    (unless ``need_sequence`` is off); then delete or upsert.
     """
     status = F.col(f"{W.INS}.status")
     act = W.action_text()
@@ -157,7 +157,7 @@ def route(decoded: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFra
         .when(~deleting & too_long, _od("quarantine", spec.CAUSE_TOO_LONG))
         .when(~deleting & W.bad_date("emp_dob"), _od("quarantine", spec.CAUSE_BAD_DATE))
         .when(
-            F.coalesce(W.ftype("action_id") != "integer", F.lit(True)),
+            F.lit(need_sequence) & F.coalesce(W.ftype("action_id") != "integer", F.lit(True)),
             _od("quarantine", spec.CAUSE_MISSING_SEQUENCE),
         )
         .when(deleting, _od("delete", ""))

@@ -144,7 +144,7 @@ def changelog_column_profile(changes: DataFrame) -> DataFrame:
 
 def replica_city_summary(replica: DataFrame) -> DataFrame:
     """Employees per city (trimmed, case-folded), mean salary and birth-date range."""
-    city_key = F.lower(R.strip_ws(F.col("city")))
+    city_key = R.fold_city(F.col("city"))
     return replica.groupBy(city_key.alias("city_key")).agg(
         F.count(F.lit(1)).cast("bigint").alias("employees"),
         F.avg("salary").cast("double").alias("avg_salary"),

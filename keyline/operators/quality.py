@@ -8,14 +8,23 @@ projections and filters: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline import spec
 from keyline.functions import rules as R
 
 
-def with_reason(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES, name: str = "reason") -> DataFrame:
+#: The three standard rules with their thresholds, or a caller's own (condition, reason) pairs in order.
+RuleSet = spec.Rules | Sequence[tuple[Column, str]]
+
+
+def with_reason(changes: DataFrame, rules: RuleSet = spec.DEFAULT_RULES, name: str = "reason") -> DataFrame:
+    """Add the reason of the first rule that rejects a change, '' if none does."""
+    if not isinstance(rules, spec.Rules):
+        return changes.withColumn(name, R.first_match(rules))
     return changes.withColumn(name, R.first_failure(F.col("emp_id"), F.col("salary"), F.col("dob"), rules))
 
 
@@ -57,13 +66,13 @@ def enforce_constraints(changes: DataFrame) -> DataFrame:
     return with_refusal(changes).where(F.col("cause").isNotNull()).select("action_id", "cause")
 
 
-def classify_changes(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
+def classify_changes(changes: DataFrame, rules: RuleSet = spec.DEFAULT_RULES) -> DataFrame:
     """Add reason (first failing rule), cause (refusal) and the normalised action."""
     out = with_refusal(with_reason(changes, rules))
     return out.withColumn("action_norm", R.normalize_action(F.col("action")))
 
 
-def accepted_changes(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
+def accepted_changes(changes: DataFrame, rules: RuleSet = spec.DEFAULT_RULES) -> DataFrame:
     """Changes that may act: rules pass, key present, not refused.
 
     The action is replaced by its trimmed, lower-cased form ('' for NULL).
@@ -76,7 +85,7 @@ def accepted_changes(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES)
     )
 
 
-def rejected_changes(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
+def rejected_changes(changes: DataFrame, rules: RuleSet = spec.DEFAULT_RULES) -> DataFrame:
     """Changes that fail a rule, with the reason: the dead letters of a replay."""
     return with_reason(changes, rules).where(F.col("reason") != "")
 

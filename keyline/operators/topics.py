@@ -260,12 +260,14 @@ def next_committed_offsets(read: DataFrame, group_id: str) -> DataFrame:
 def replay_dead_letters(dead_letters: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
     """Route stored dead letters again (without their old reason) under ``rules``."""
     routed = M.route(M.decode(dead_letters), rules)
+    # An entry without text is no JSON object; unlike a topic's tombstones it must not pass unseen.
+    empty = F.col("outcome") == "skip"
     return routed.select(
         "partition",
         "offset",
         F.col(f"{W.INS}.dlq_reason").alias("old_reason"),
-        "outcome",
-        "detail",
+        F.when(empty, F.lit("quarantine")).otherwise(F.col("outcome")).alias("outcome"),
+        F.when(empty, F.lit(spec.CAUSE_MALFORMED)).otherwise(F.col("detail")).alias("detail"),
         W.storable_exact("emp_id").try_cast("bigint").alias("emp_id"),
     )
 

@@ -177,45 +177,54 @@ def drain_changelog_in_batches_job(
 ) -> DataFrame:
     """Catch up on the backlog in rounds of ``batch_size`` rows past the cursor.
 
-    Rounds are assigned in one parallel numbering pass (round = ceil(rank / B)),
-    every round's messages are published in one write, and then one cursor
-    record per round is stored, in round order, so a restart resumes after
-    the last recorded round.
+    Every row gets its round, partition and offset in one parallel pass. Then each round's
+    messages are published before its cursor is stored. Run again with the same ``out_dir``
+    after a stop, the job goes on at the round after the last stored cursor; a round that was
+    published without its cursor is published anew in place of the first attempt.
     """
     out = _out(spark, out_dir, "drain-changelog")
+    columns = "round BIGINT, rows BIGINT, first_action_id BIGINT, last_action_id BIGINT"
+    done = tables.read_if_present(spark, f"{out}/cursor_log", columns)
+    last = None if done is None else done.agg(F.max("round"), F.max("last_action_id")).first()
+    finished, cursor = (last[0], last[1]) if last and last[0] else (0, cursor)
+
     log = CL.scan_changes_since(tables.changelog(spark, data_dir), cursor)
-    ranked = ordering.number_rows(log, "action_id", name="__rank")
-    ranked = materialize(ranked.withColumn("round", F.ceil(F.col("__rank") / F.lit(batch_size)).cast("bigint")), "rounds")
-    msgs = TS.changes_to_messages(ranked.drop("__rank"), CHANGE_TOPIC, TOPIC_PARTITIONS)
-    TS.write_messages(msgs, f"{out}/topic")
+    base = TS.end_offsets(spark, f"{out}/topic", before=cursor)
+    msgs = TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, base_offsets=base)
+    ranked = ordering.number_rows(msgs, "action_id", name="__rank")
+    ranked = ranked.withColumn("round", finished + F.ceil(F.col("__rank") / F.lit(batch_size)).cast("bigint"))
+    ranked = ranked.repartitionByRange("round", "partition", "offset").sortWithinPartitions("round", "partition", "offset")
+    ranked = materialize(ranked.drop("__rank"), "rounds", partition_by=["round"])
     rounds = ranked.groupBy("round").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.min("action_id").alias("first_action_id"),
-        F.max("action_id").alias("last_action_id"),
+        F.count(F.lit(1)).alias("rows"), F.min("action_id").alias("first"), F.max("action_id").alias("last")
     )
-    cursors = rounds.select("round", F.col("last_action_id").alias("cursor"))
-    cursors.write.mode("overwrite").parquet(f"{out}/cursor_log")
-    return rounds.select("round", "rows", "first_action_id", "last_action_id")
+    for row in rounds.orderBy("round").toLocalIterator():
+        TS.write_batch(ranked.where(F.col("round") == row["round"]).select(*TS.TOPIC_COLUMNS), f"{out}/topic", cursor)
+        stored = spark.createDataFrame([tuple(row)], columns).coalesce(1)
+        stored.write.mode("append").parquet(f"{out}/cursor_log")
+        cursor = row["last"]
+    stored = tables.read_if_present(spark, f"{out}/cursor_log", columns)
+    return spark.createDataFrame([], columns) if stored is None else stored
 
 
 # --------------------------------------------------------------- consuming
 
 
-def routed_messages(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
-    """Routed messages with what the outputs need: outcome, detail, payload and image."""
-    routed = M.with_dlq_payload(M.route(M.decode(messages), rules))
+def routed_messages(
+    messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES, need_sequence: bool = True
+) -> DataFrame:
+    """Routed messages with what the outputs need: outcome, detail and image, and texts only of refused ones."""
+    routed = M.with_dlq_payload(M.route(M.decode(messages), rules, need_sequence))
     return routed.select(
-        *M.POSITION_COLS, "key", "value", "timestamp", "outcome", "detail",
+        *M.POSITION_COLS, "timestamp", "outcome", "detail",
+        *[F.when(F.col("outcome") == "quarantine", F.col(c)).alias(c) for c in ("key", "value")],
         F.when(F.col("outcome") == "dlq", F.col("payload")).alias("payload"),
         *[c for c in routed.columns if c.startswith("r_")],
     )
 
 
-def _consume(
-    spark: SparkSession, messages: DataFrame, out: str, rules: spec.Rules = spec.DEFAULT_RULES, batch_id: int = 0
-) -> DataFrame:
-    """Route messages, write dead letters and quarantine, then the replica. Returns routed rows."""
-    routed = materialize(routed_messages(messages, rules), "routed")
+def write_refused_messages(routed: DataFrame, out: str, batch_id: int) -> None:
+    """Write a batch's dead letters with their reason and its quarantined messages with their cause."""
     dlq = routed.where(F.col("outcome") == "dlq").select(
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("payload"), "UTF-8").alias("value"),
@@ -232,6 +241,14 @@ def _consume(
         *M.POSITION_COLS, "key", "value", F.col("detail").alias("cause")
     )
     TS.write_batch(quarantine, f"{out}/quarantine", batch_id)
+
+
+def _consume(
+    spark: SparkSession, messages: DataFrame, out: str, rules: spec.Rules = spec.DEFAULT_RULES, batch_id: int = 0
+) -> DataFrame:
+    """Route messages, write dead letters and quarantine, then the replica. Returns routed rows."""
+    routed = materialize(routed_messages(messages, rules), "routed")
+    write_refused_messages(routed, out, batch_id)
     state = M.latest_acting(routed)
     TS.write_table(state, f"{out}/state")
     replica = spark.read.parquet(f"{out}/state").where(F.col("action") != spec.DELETE_ACTION)

@@ -268,16 +268,3 @@ def dlq_replay_into_replica(
 
 def approx_distinct_keys_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.approx_distinct_keys_per_hour(tables.cdc_topic(spark, data_dir))
-
-
-def latest_acting_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key the winning acting message of the topic, delete markers included."""
-    routed = M.route(M.decode(tables.cdc_topic(spark, data_dir)))
-    return M.latest_acting(routed).select(
-        "emp_id", "action_id", "action", *spec.ATTRS, "timestamp", "offset"
-    )
-
-
-def ensure_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Select ``columns`` in order (a guard that a report keeps its declared shape)."""
-    return df.select(*[F.col(c) for c in columns])

@@ -21,12 +21,17 @@ from keyline.sources import roster, tables
 from keyline.sources import topic as TS
 
 
-def _append_to_log(spark: SparkSession, changes: DataFrame, log: DataFrame, order_col: str, out: str) -> str:
-    """Number ``changes`` after the log's maximum and write them as the log's appended part."""
+def _append_to_log(spark: SparkSession, changes: DataFrame, data_dir: str, order_col: str, out: str) -> DataFrame:
+    """Number ``changes`` after the log's maximum and append them to the log; returns the numbered changes.
+
+    Earlier captures in ``out`` count as part of the log. With ``out`` set to the folder of the
+    tables, every later reader of the log sees the changes.
+    """
+    log = tables.changelog(spark, data_dir, also_in=out)
     numbered = CP.sequence_changes(changes, CP.max_key(log, "action_id"), order_col)
-    path = f"{out}/changelog_appended"
-    numbered.write.mode("overwrite").parquet(path)
-    return path
+    numbered = materialize(numbered.select(*spec.CHANGELOG_COLUMNS), "numbered-changes")
+    numbered.write.mode("append").parquet(tables.appended_log_path(out))
+    return numbered
 
 
 def _with_reason(changes: DataFrame, rules: spec.Rules) -> DataFrame:
@@ -44,8 +49,7 @@ def sequence_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Number the snapshot diff after the log's maximum, in emp_id order, and append it."""
     out = _out(spark, out_dir, "sequence-changes")
     diff = CP.capture_snapshot_diff(tables.staff_base(spark, data_dir), tables.staff_now(spark, data_dir))
-    path = _append_to_log(spark, diff, tables.changelog(spark, data_dir), "emp_id", out)
-    return spark.read.parquet(path).select("action_id", "emp_id", "action", *spec.ATTRS)
+    return _append_to_log(spark, diff, data_dir, "emp_id", out).select("action_id", "emp_id", "action", *spec.ATTRS)
 
 
 def assign_surrogate_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def capture_source_edits_job(spark: SparkSession, data_dir: str, out_dir: str |
     rep = materialize(rep, "capture-replay")
     changes = TS.write_table(CP.changes_from_replay(rep).select(*CP.CAPTURE_COLUMNS), f"{out}/changes")
     TS.write_table(CP.table_after_replay(base, rep), f"{out}/source_table")
-    _append_to_log(spark, changes, tables.changelog(spark, data_dir), "edit_seq", out)
+    _append_to_log(spark, changes, data_dir, "edit_seq", out)
     return changes
 
 
@@ -108,7 +112,7 @@ def edits_to_replica_job(
     base = tables.staff_base(spark, data_dir)
     rep = CP.replay_statements(base, tables.staff_edits(spark, data_dir), {"INSERT", "UPDATE", "DELETE"}, True)
     changes = materialize(_with_reason(CP.changes_from_replay(rep), rules), "captured-changes")
-    _append_to_log(spark, changes.drop("reason"), tables.changelog(spark, data_dir), "edit_seq", out)
+    _append_to_log(spark, changes.drop("reason"), data_dir, "edit_seq", out)
     TS.write_batch(changes.where(F.col("reason") != ""), f"{out}/dead_letters", 0)
     accepted = changes.where(F.col("reason") == "").withColumn("action", R.normalize_action(F.col("action")))
     latest = ordering.latest_per_key(accepted.drop("reason"), ["emp_id"], "edit_seq")
@@ -131,7 +135,7 @@ def sync_replica_from_snapshots_job(
     base = tables.staff_base(spark, data_dir)
     now = tables.staff_now(spark, data_dir)
     diff = materialize(_with_reason(CP.capture_snapshot_diff(base, now), rules), "snapshot-diff")
-    _append_to_log(spark, diff.drop("reason"), tables.changelog(spark, data_dir), "emp_id", out)
+    _append_to_log(spark, diff.drop("reason"), data_dir, "emp_id", out)
     TS.write_batch(diff.where(F.col("reason") != ""), f"{out}/dead_letters", 0)
     accepted = diff.where(F.col("reason") == "").withColumn("action", R.normalize_action(F.col("action")))
     return TS.write_table(AP.apply_latest(base, accepted.drop("reason")), f"{out}/replica")
@@ -186,28 +190,22 @@ def roster_vs_base_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_key_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates that look like key moves: an UPDATE for a key with no earlier row.
+    """Updates that moved a row to a new key, with the old key that a replica of the log keeps.
 
     A key move logs only the new image under the new key. Such an update
     targets a key that is neither in staff_base nor created by an earlier
-    insert or update in the log. The candidate old key is a staff_base row
-    whose five attributes equal the update's image (NULLs equal); the old key
-    stays stale in a replica built from the log.
+    change in the log. The old key is a staff_base row whose five attributes
+    equal the update's image (NULLs equal). Updates without such a row, or
+    with no attribute at all, name no old key and are left out.
     """
     log = tables.changelog(spark, data_dir).where(F.col("emp_id").isNotNull())
     base = tables.staff_base(spark, data_dir)
-    first_seen = log.groupBy("emp_id").agg(F.min("action_id").alias("first_action_id"))
-    norm = R.normalize_action(F.col("action"))
-    updates = log.where(norm == "update").join(first_seen, "emp_id")
-    fresh = updates.where(F.col("action_id") == F.col("first_action_id")).join(base.select("emp_id"), "emp_id", "left_anti")
-    u = fresh.alias("u")
-    b = base.alias("b")
-    cond = F.lit(True)
-    for c in spec.ATTRS:
-        cond = cond & F.col(f"u.{c}").eqNullSafe(F.col(f"b.{c}"))
-    key_attrs = [F.col(f"u.{c}") == F.col(f"b.{c}") for c in ("first_name", "last_name")]
-    j = u.join(b, key_attrs[0] & key_attrs[1] & cond, "left")
-    return j.select(
+    first = log.groupBy("emp_id").agg(F.min_by(F.struct("action_id", "action", *spec.ATTRS), "action_id").alias("r"))
+    first = first.select("emp_id", "r.*").where(R.normalize_action(F.col("action")) == "update")
+    fresh = first.join(base.select("emp_id"), "emp_id", "left_anti").where(F.coalesce(*[F.col(c).cast("string") for c in spec.ATTRS]).isNotNull())
+    u, b = fresh.alias("u"), base.alias("b")
+    same_image = [F.col(f"u.{c}").eqNullSafe(F.col(f"b.{c}")) for c in spec.ATTRS]
+    return u.join(b, same_image).select(
         F.col("u.action_id").alias("action_id"),
         F.col("u.emp_id").alias("new_emp_id"),
         F.col("b.emp_id").alias("old_emp_id"),

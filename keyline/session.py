@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
 
     This cuts the lineage (a lost executor recomputes from the written table,
@@ -62,5 +63,5 @@ def materialize(df: DataFrame, name: str, spark: SparkSession | None = None) ->
     """
     spark = spark or df.sparkSession
     path = output_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)

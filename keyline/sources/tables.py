@@ -7,6 +7,7 @@ depends on how a file happened to be written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ _SCHEMAS = {
     "emp_changelog": spec.CHANGELOG_DDL,
     "cdc_topic": spec.TOPIC_DDL,
     "dlq_topic": spec.TOPIC_DDL,
+    "live_topic": spec.TOPIC_DDL,
+    "change_commits": "action_id BIGINT, tx_id BIGINT, committed_at TIMESTAMP",
     "consumer_offsets": (
         "group_id STRING, topic STRING, partition INT, committed_offset BIGINT, committed_at TIMESTAMP"
     ),
@@ -50,6 +53,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in _columns(ddl)])
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_in_scan_order(
     spark: SparkSession, root: str, name: str, broadcast_limit_bytes: int = 64 * 1024 * 1024
 ) -> DataFrame:
@@ -86,8 +99,18 @@ def schema_ddl(name: str) -> str:
     return _SCHEMAS[name]
 
 
-def changelog(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "emp_changelog")
+def appended_log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/emp_changelog_appended"
+
+
+def changelog(spark: SparkSession, root: str, also_in: str | None = None) -> DataFrame:
+    """The change log of folder ``root`` with the changes that captures appended there, or in ``also_in``."""
+    log = read_table(spark, root, "emp_changelog")
+    for folder in {root, also_in or root}:
+        appended = read_if_present(spark, appended_log_path(folder), spec.CHANGELOG_DDL)
+        if appended is not None:
+            log = log.unionByName(appended)
+    return log
 
 
 def staff_base(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +133,14 @@ def dlq_topic(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dlq_topic")
 
 
+def live_topic(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "live_topic")
+
+
+def change_commits(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "change_commits")
+
+
 def consumer_offsets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "consumer_offsets")
 

@@ -15,13 +15,13 @@ need the Kafka connector on the classpath.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline import spec
 from keyline.operators import messages as M
 from keyline.operators import ordering
+from keyline.sources.tables import read_if_present
 
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -31,16 +31,6 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spec.TOPIC_DDL).parquet(path).select(*TOPIC_COLUMNS)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def end_offsets(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Next offset per partition of an existing file topic, or None if it has no messages.
 
@@ -62,11 +52,13 @@ def changes_to_messages(
     null_date_text: str | None = None,
     base_offsets: DataFrame | None = None,
     timestamp: Column | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Change-log rows as topic messages: key text, JSON value, partition, offset.
 
     Offsets are gap-free per partition in action_id order, after
-    ``base_offsets`` when the topic already holds messages.
+    ``base_offsets`` when the topic already holds messages. ``places`` names the partition
+    (``__place``) of each ``key_text`` the topic already has; new keys go by their hash.
     """
     wire = M.project_to_wire(changes, null_date_text)
     enc = wire.select(
@@ -74,6 +66,9 @@ def changes_to_messages(
         M.message_key(F.col("emp_id")).alias("key_text"),
         M.message_value().alias("value_text"),
     ).withColumn("partition", M.partition_of(F.col("key_text"), partitions))
+    if places is not None:
+        placed = enc.join(places, "key_text", "left")
+        enc = placed.withColumn("partition", F.coalesce("__place", "partition")).drop("__place")
     numbered = ordering.number_rows(enc, "action_id", ["partition"], name="__n")
     if base_offsets is not None:
         # One row per partition: bounded by the partition count.
@@ -124,6 +119,27 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_turn(table: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write a whole table after a batch, in turns between two folders, then note the batch; returns it read back.
+
+    The table of the batch before stays readable, a batch that runs again replaces its own
+    attempt, and storage does not grow with the number of batches.
+    """
+    written = write_table(table, turn_path(root, batch_id))
+    write_table(table.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")), f"{root}/last_batch")
+    return written
+
+
+def turn_path(root: str, batch_id: int) -> str:
+    return f"{root}/turn={batch_id % 2}"
+
+
+def read_turn(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table that the last finished batch wrote, or None before the first."""
+    last = read_if_present(spark, f"{root}/last_batch")
+    return None if last is None else spark.read.parquet(turn_path(root, last.first()["batch_id"]))
+
+
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish key/value messages to a Kafka topic with acknowledgement from all replicas."""
     (

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "staff_base", "staff_now", "staff_edits", "emp_changelog", "cdc_topic", "dlq_topic",
-    "consumer_offsets", "roster_csv",
+    "consumer_offsets", "roster_csv", "live_topic", "change_commits",
 ]
 
 
