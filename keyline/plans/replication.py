@@ -183,7 +183,8 @@ def drain_changelog_in_batches_job(
     published without its cursor is published anew in place of the first attempt.
     """
     out = _out(spark, out_dir, "drain-changelog")
-    columns = "round BIGINT, rows BIGINT, first_action_id BIGINT, last_action_id BIGINT"
+    done_columns = ["round", "rows", "first_action_id", "last_action_id"]
+    columns = ", ".join(f"{c} BIGINT" for c in done_columns)
     done = tables.read_if_present(spark, f"{out}/cursor_log", columns)
     last = None if done is None else done.agg(F.max("round"), F.max("last_action_id")).first()
     finished, cursor = (last[0], last[1]) if last and last[0] else (0, cursor)
@@ -191,7 +192,7 @@ def drain_changelog_in_batches_job(
     log = CL.scan_changes_since(tables.changelog(spark, data_dir), cursor)
     base = TS.end_offsets(spark, f"{out}/topic", before=cursor)
     msgs = TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, base_offsets=base)
-    ranked = ordering.number_rows(msgs, "action_id", name="__rank")
+    ranked = ordering.number_rows(materialize(msgs, "messages"), "action_id", name="__rank")
     ranked = ranked.withColumn("round", finished + F.ceil(F.col("__rank") / F.lit(batch_size)).cast("bigint"))
     ranked = ranked.repartitionByRange("round", "partition", "offset").sortWithinPartitions("round", "partition", "offset")
     ranked = materialize(ranked.drop("__rank"), "rounds", partition_by=["round"])
@@ -200,7 +201,7 @@ def drain_changelog_in_batches_job(
     )
     for row in rounds.orderBy("round").toLocalIterator():
         TS.write_batch(ranked.where(F.col("round") == row["round"]).select(*TS.TOPIC_COLUMNS), f"{out}/topic", cursor)
-        stored = spark.createDataFrame([tuple(row)], columns).coalesce(1)
+        stored = spark.range(0, 1, 1, 1).select(*[F.lit(v).cast("bigint").alias(c) for c, v in zip(done_columns, row)])
         stored.write.mode("append").parquet(f"{out}/cursor_log")
         cursor = row["last"]
     stored = tables.read_if_present(spark, f"{out}/cursor_log", columns)
