@@ -12,8 +12,11 @@ position in 18 is an anchor.
 Documents are dealt into blocks. First the blocks learn which of their anchors occur in
 several documents, from hashes alone. Then they send the bytes around those anchors, which are
 compared window by window. Each block settles what repeats among its own texts, and sends a
-passage only for the smallest id that holds it, so a passage that a third of all
-documents share costs one entry per block.
+passage only for the smallest id that holds it.
+
+Many different passages can surround one anchor, as where a notice that a third of all documents
+share is followed by text of their own. Such passages are split: a block sends their windows,
+each for the smallest id only and dealt by the window's own hash, so no anchor fills a task.
 
 Ids must be integers and unique. Defined results: a null text is empty and has nothing to remove; a
 text without an id stays whole and is no source of matches; an empty table gives no rows.
@@ -40,6 +43,8 @@ BLOCK_BYTES = 4 << 20
 PIECE_BYTES = 1 << 18
 #: Windows that a task compares at a time, but at least all of one anchor.
 WINDOWS_AT_ONCE = 1 << 18
+#: Anchors that stand in more places are compared by single windows.
+CROWDED = WINDOWS_AT_ONCE // (WIDTH - ANCHOR + 1)
 
 _PLACE = np.uint64((1 << 23) - 1)
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
@@ -97,49 +102,57 @@ def _pieces(column: pa.Array, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.
                 yield part, np.array([0, len(part)]), own[i : i + 1], at
 
 
-def _shared_in_part(passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Id, start and end of every passage whose windows also occur under a smaller id."""
+def _by_anchor(passages: list[np.ndarray], all_anchors: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, places, lengths and bytes of the passages around a few anchors at a time.
+
+    Equal windows have equal anchors, so none is missed. Anchors of one id only are left out unless ``all_anchors``.
+    """
     ids, places, lengths, anchors, data = passages
     lengths, begins = lengths.astype(np.int64), np.zeros(len(lengths), np.int64)
     np.cumsum(lengths[:-1], out=begins[1:])
     key = _hash_at(data, begins + anchors)
     order = np.argsort(key)
     at = cuts(key[order])
-    several = np.minimum.reduceat(ids[order], at[:-1]) != np.maximum.reduceat(ids[order], at[:-1])
-    # Equal windows have equal anchors, so the anchors can be taken a few at a time.
+    wanted = np.minimum.reduceat(ids[order], at[:-1]) != np.maximum.reduceat(ids[order], at[:-1])
+    wanted |= all_anchors
     windows = np.append(0, np.cumsum(lengths[order] - WIDTH + 1))
     turns = cuts(windows[at[:-1]] // WINDOWS_AT_ONCE)
-    found = [(ids[:0], begins[:0], begins[:0])]
     for first, last in zip(turns[:-1], turns[1:]):
-        taken = order[at[first] : at[last]][np.repeat(several[first:last], np.diff(at[first : last + 1]))]
+        taken = order[at[first] : at[last]][np.repeat(wanted[first:last], np.diff(at[first : last + 1]))]
         if len(taken):
             taken.sort()
-            found.append(_shared_windows(ids[taken], places[taken], lengths[taken], take_spans(data, begins[taken], lengths[taken])))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def _shared_windows(ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compare every window of some passages, which stand end to end in ``data``."""
-    count = lengths - WIDTH + 1
-    record = np.repeat(np.arange(len(ids)), count)
-    inner = np.arange(len(record)) - np.repeat(np.cumsum(count) - count, count)
-    window = np.repeat(np.cumsum(lengths) - lengths, count) + inner
-    key, owner = span_hashes(data, window, window + WIDTH), ids[record]
-    order = np.argsort(key)
-    view, at, same = np.lib.stride_tricks.sliding_window_view(data, WIDTH), window[order], key[order][1:] == key[order][:-1]
-    for i in range(0, len(same), 1 << 16):  # equal hashes count only if the bytes are equal
-        pairs = np.flatnonzero(same[i : i + (1 << 16)]) + i
-        same[pairs] = (view[at[pairs]] == view[at[pairs + 1]]).all(axis=1)
-    first = np.append(np.flatnonzero(np.append(True, ~same)), len(order))
-    seen = np.empty(len(order), bool)
-    seen[order] = np.repeat(np.minimum.reduceat(owner[order], first[:-1]), np.diff(first)) < owner[order]
-    hit = np.flatnonzero(seen)
-    if not len(hit):
-        return ids[:0], window[:0], window[:0]
-    new = np.append(True, (hit[1:] != hit[:-1] + 1) | (record[hit[1:]] != record[hit[:-1]]))
-    a, b = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1]
-    base = places[record[a]].astype(np.int64)
-    return owner[a], base + inner[a], base + inner[b] + WIDTH
+            yield ids[taken], places[taken], lengths[taken], take_spans(data, begins[taken], lengths[taken])
+
+
+class Windows:
+    """Every window of some passages, which stand end to end in ``data``, with equal ones grouped."""
+
+    def __init__(self, ids: np.ndarray, places: np.ndarray, lengths: np.ndarray, data: np.ndarray):
+        count = lengths - WIDTH + 1
+        self.record = np.repeat(np.arange(len(ids)), count)
+        inner = np.arange(len(self.record)) - np.repeat(np.cumsum(count) - count, count)
+        self.begin = np.repeat(np.cumsum(lengths) - lengths, count) + inner
+        self.place, self.owner = places[self.record] + inner, ids[self.record]
+        self.key = span_hashes(data, self.begin, self.begin + WIDTH)
+        self.order = order = np.argsort(self.key)
+        view, at, same = np.lib.stride_tricks.sliding_window_view(data, WIDTH), self.begin[order], self.key[order][1:] == self.key[order][:-1]
+        for i in range(0, len(same), 1 << 16):  # equal hashes count only if the bytes are equal
+            pairs = np.flatnonzero(same[i : i + (1 << 16)]) + i
+            same[pairs] = (view[at[pairs]] == view[at[pairs + 1]]).all(axis=1)
+        self.first = np.append(np.flatnonzero(np.append(True, ~same)), len(order))
+        self.seen = np.empty(len(order), bool)
+        self.seen[order] = np.repeat(np.minimum.reduceat(self.owner[order], self.first[:-1]), np.diff(self.first)) < self.owner[order]
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Id, start and end of every span whose windows also occur under a smaller id."""
+        hit = np.flatnonzero(self.seen)
+        at = cuts(self.record[hit] + hit - np.arange(len(hit)))
+        a, b = hit[at[:-1]], hit[at[1:] - 1]
+        return self.owner[a], self.place[a].astype(np.int64), self.place[b].astype(np.int64) + WIDTH
+
+    def earliest(self) -> np.ndarray:
+        """The windows of each group that stand under its smallest id, in the order of their hashes."""
+        return self.order[~self.seen[self.order]]
 
 
 def _hash_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -157,16 +170,17 @@ def _anchors_of(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
             yield data, ids[text], first - offsets[text] + base, first, last + WIDTH, anchor
 
 
-def _block_anchors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct anchor hashes of a block in order, and whether several of its documents hold each."""
+def _block_anchors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct anchor hashes of a block in order, whether several of its documents hold each, and in how many places."""
     found = [(_hash_at(data, anchor), owner) for data, owner, _, _, _, anchor in _anchors_of(rows)]
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
+        return np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, np.int32)
     keys, owner = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(keys)
     keys, owner = keys[order], owner[order]
+    n = np.diff(cuts(keys)).astype(np.int32)
     at = cuts(keys)[:-1]
-    return keys[at], np.minimum.reduceat(owner, at) != np.maximum.reduceat(owner, at)
+    return keys[at], np.minimum.reduceat(owner, at) != np.maximum.reduceat(owner, at), n
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,32 +197,49 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return rows.filter(rows["id"].is_valid())
 
     def list_anchors(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, several = _block_anchors(known(rows))
-        sent = [(part, pack([steps, several[a:b]])) for part, a, b, steps in pack_keys(keys, blocks)] if len(keys) else []
+        keys, several, n = _block_anchors(known(rows))
+        sent = [(part, pack([steps, several[a:b], n[a:b]])) for part, a, b, steps in pack_keys(keys, blocks)] if len(keys) else []
         return pa.table({
             "part": pa.array([p for p, _ in sent], pa.int64()), "block": pa.array([key[0].as_py()] * len(sent), pa.int64()),
             "anchors": pa.array([a for _, a in sent], pa.binary()),
         })
 
     def find_shared(rows: pa.Table) -> pa.Table:
-        """For every block, which of its anchors several documents hold, in the order in which it sent them."""
-        sent = [unpack(row, [np.uint64, bool]) for row in rows["anchors"].to_pylist()]
-        keys = [np.cumsum(steps, dtype=np.uint64) for steps, _ in sent]
+        """For every block, in the order in which it sent them: 1 for anchors that several documents hold, 2 if they are crowded."""
+        sent = [unpack(row, [np.uint64, bool, np.int32]) for row in rows["anchors"].to_pylist()]
+        keys = [np.cumsum(steps, dtype=np.uint64) for steps, _, _ in sent]
         every = sorted_distinct(np.concatenate(keys))
         places = [np.searchsorted(every, k) for k in keys]
-        holders = np.bincount(np.concatenate(places), np.concatenate([1 + s for _, s in sent]), len(every))
-        return pa.table({"part": rows["part"], "block": rows["block"], "shared": pa.array([pack([holders[p] > 1]) for p in places], pa.binary())})
+        holders = np.bincount(np.concatenate(places), np.concatenate([1 + s for _, s, _ in sent]), len(every))
+        crowded = np.bincount(np.concatenate(places), np.concatenate([n for _, _, n in sent]), len(every)) > CROWDED
+        answers = np.where(holders > 1, 1 + crowded, 0).astype(np.uint8)
+        return pa.table({"part": rows["part"], "block": rows["block"], "shared": pa.array([pack([answers[p]]) for p in places], pa.binary())})
 
     def send_passages(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Spans that the block can settle alone, and the passages that other blocks must see."""
         rows = known(rows)
         keys = _block_anchors(rows)[0]
-        keys = keys[unpack_all(answers.sort_by("part")["shared"].to_pylist(), [bool])[0]]
-        settled, parts, packed = [], [], []
+        answer = unpack_all(answers.sort_by("part")["shared"].to_pylist(), [np.uint8])[0]
+        keys, crowded = keys[answer > 0], np.append(answer[answer > 0] > 1, False)
+        settled, split, parts, packed = [], [], [], []
+
+        def send(h: np.ndarray, owner: np.ndarray, place: np.ndarray, size: np.ndarray, anchor: np.ndarray, data: np.ndarray, first: np.ndarray) -> None:
+            """Deal passages by ``h``, which ascends."""
+            for part, a, b, _ in pack_keys(h, blocks) if len(h) else ():
+                parts.append(part)
+                packed.append(pack([
+                    owner[a:b], place[a:b].astype(np.int32), size[a:b].astype(np.uint8), anchor[a:b].astype(np.uint8),
+                    take_spans(data, first[a:b], size[a:b]),
+                ]))
+
         for data, owner, place, first, end, anchor in _anchors_of(rows):
             h = _hash_at(data, anchor)
             at = np.searchsorted(keys, h)
             used = np.flatnonzero(np.append(keys, np.uint64(0))[at] == h)
+            i = used[crowded[at[used]]]
+            if len(i):
+                split.append((owner[i], place[i], end[i] - first[i], anchor[i] - first[i], take_spans(data, first[i], end[i] - first[i])))
+            used = used[~crowded[at[used]]]
             h, owner, place, first, end, anchor = (x[used] for x in (h, owner, place, first, end, anchor))
             passage = span_hashes(data, first, end)
             order = np.lexsort((owner, passage))
@@ -218,15 +249,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             again = owner > smallest
             settled.append((owner[again], place[again], place[again] + (end - first)[again]))
             sent = np.flatnonzero(~again)
-            sent = sent[np.argsort(h[sent])]
-            for part, a, b, _ in pack_keys(h[sent], blocks) if len(sent) else ():
-                i = sent[a:b]
-                size = end[i] - first[i]
-                parts.append(part)
-                packed.append(pack([
-                    owner[i], place[i].astype(np.int32), size.astype(np.uint8), (anchor[i] - first[i]).astype(np.uint8),
-                    take_spans(data, first[i], size),
-                ]))
+            i = sent[np.argsort(h[sent])]
+            send(h[i], owner[i], place[i], (end - first)[i], (anchor - first)[i], data, first[i])
+        for ids, places, lengths, data in _by_anchor([np.concatenate(x) for x in zip(*split)], True) if split else ():
+            windows = Windows(ids, places, lengths, data)
+            settled.append(windows.repeats())
+            i = windows.earliest()
+            # Equal windows begin alike, so their first bytes serve as the anchor.
+            send(windows.key[i], windows.owner[i], windows.place[i], np.full(len(i), WIDTH), np.zeros(len(i)), data, windows.begin[i])
         if settled:
             parts.append(key[0].as_py())
             packed.append(pack([np.concatenate(x) for x in zip(*settled)]))
@@ -243,7 +273,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             return done
         sent = [unpack(row, _PACKED) for row in rows["packed"].to_pylist()]
         owners = [sorted_distinct(s[0]) for s in sent]
-        owner, start, end = _shared_in_part([np.concatenate(x) for x in zip(*sent)])
+        found = [Windows(*some).repeats() for some in _by_anchor([np.concatenate(x) for x in zip(*sent)], False)]
+        if not found:
+            return done
+        owner, start, end = (np.concatenate(x) for x in zip(*found))
         ids, home = np.concatenate(owners), np.repeat(rows["block"].to_numpy(), [len(o) for o in owners])
         order = np.argsort(ids)
         block = home[order][np.searchsorted(ids[order], owner)]

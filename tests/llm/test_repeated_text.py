@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import pytest
 
 from keyline.llm import substring_dedup
+from keyline.llm.packing import unpack
 
 from . import made_up
 
@@ -43,6 +45,28 @@ def test_repeats_across_documents(spark, monkeypatch, block_bytes):
     check(spark, made_up.documents(seed=2, n=120))
 
 
+def test_anchor_with_many_different_passages_is_dealt_over_tasks(spark, monkeypatch):
+    """A shared notice is followed by other text in each document, so the passages across its end all differ."""
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(substring_dedup, "CROWDED", 20)
+    notice = "All rights reserved; this made-up notice opens every text of the test, and then they part: "
+    rows = [(i, notice + hashlib.sha256(b"%d" % (i // 2)).hexdigest() * 2, "en", "a", 0, "", "") for i in range(300)]
+    shares = []
+    grouped = type(spark.range(1)).groupBy
+
+    def group(self, *keys):
+        if keys == ("part",) and "packed" in self.columns:
+            sent = Counter()
+            for row in self.where("not settled").collect():
+                sent[row.part] += len(unpack(row.packed, substring_dedup._PACKED)[0])
+            shares.append(max(sent.values()) / sent.total())
+        return grouped(self, *keys)
+
+    monkeypatch.setattr(type(spark.range(1)), "groupBy", group)
+    check(spark, rows)
+    assert shares[0] < 0.1
+
+
 def test_texts_longer_than_a_piece(spark, monkeypatch):
     import numpy as np
     import pyarrow as pa
