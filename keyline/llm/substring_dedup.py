@@ -189,15 +189,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept`` holds the bytes that remain, in order. They are binary, as a cut may split a character.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Texts without an id take part in no match, so they need no block.
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    without_id = texts.where("id is null").select(
+        "id", whole.alias("kept"), F.length(whole).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.sha2(whole, 256).alias("kept_sha256"),
+    )
+    texts = texts.where("id is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_BYTES))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
 
-    def known(rows: pa.Table) -> pa.Table:
-        return rows.filter(rows["id"].is_valid())
-
     def list_anchors(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, several, n = _block_anchors(known(rows))
+        keys, several, n = _block_anchors(rows)
         sent = [(part, pack([steps, several[a:b], n[a:b]])) for part, a, b, steps in pack_keys(keys, blocks)] if len(keys) else []
         return pa.table({
             "part": pa.array([p for p, _ in sent], pa.int64()), "block": pa.array([key[0].as_py()] * len(sent), pa.int64()),
@@ -217,7 +221,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def send_passages(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Spans that the block can settle alone, and the passages that other blocks must see."""
-        rows = known(rows)
         keys = _block_anchors(rows)[0]
         answer = unpack_all(answers.sort_by("part")["shared"].to_pylist(), [np.uint8])[0]
         keys, crowded = keys[answer > 0], np.append(answer[answer > 0] > 1, False)
@@ -292,7 +295,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         kept, n_bytes, n_spans = [], [], []
         for doc, text in zip(rows["id"].to_pylist(), rows["text"].cast(pa.large_binary())):
             data = text.as_py() or b""
-            a, b = (0, 0) if doc is None else np.searchsorted(owner, [doc, doc + 1])
+            a, b = np.searchsorted(owner, [doc, doc + 1])
             starts, ends = merged(start[a:b], end[a:b])
             kept.append(b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)])))
             n_bytes.append(len(data))
@@ -312,4 +315,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = passages.groupBy("part").applyInArrow(compare, "block long, packed binary")
     return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    )
+    ).unionByName(without_id)

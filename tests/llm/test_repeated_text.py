@@ -85,5 +85,23 @@ def test_texts_longer_than_a_piece(spark, monkeypatch):
     assert found == {p: long.encode()[p : p + 50] for p in range(len(long) - 49)}
 
 
+def test_texts_without_an_id_stay_whole_and_out_of_the_blocks(spark, monkeypatch):
+    text = "The same made-up sentence stands in every one of these texts, with or without an id."
+    rows = [(i if i < 3 else None, text if i % 9 else None, "en", "a", 0, "", "") for i in range(1, 40)]
+    docs, grouped, ids = spark.createDataFrame(rows, made_up.SCHEMA), type(spark.range(1)).groupBy, []
+
+    def group(self, *keys):
+        if "text" in self.columns:
+            ids.extend(r.id for r in self.select("id").collect())
+        return grouped(self, *keys)
+
+    monkeypatch.setattr(type(docs), "groupBy", group)
+    found = Counter((r.id, bytes(r.kept).decode(), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in substring_dedup.remove_repeats(docs).collect())
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    n = len(text)
+    assert found == {(1, text, n, 0, 0, sha(text)): 1, (2, "", n, n, 1, sha("")): 1, (None, text, n, 0, 0, sha(text)): 33, (None, "", 0, 0, 0, sha("")): 4}
+    assert set(ids) == {1, 2}
+
+
 def test_empty_table(spark):
     assert substring_dedup.remove_repeats(spark.createDataFrame([], made_up.SCHEMA)).count() == 0
