@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from keyline.llm.packing import cuts, pack, pack_keys, unpack, unpack_all
 from keyline.llm.text_arrays import chunks, mix, sorted_distinct, span_hashes, words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 4 << 20
 #: A word found in no other document counts as so many occurrences.

@@ -89,3 +89,10 @@ def test_scores_equal_plain_counts(spark, monkeypatch, order):
         assert found[doc][0] == n
         assert found[doc][1] == (None if score is None else pytest.approx(score))
     assert lm_scoring.lm_scores(docs.limit(0)).count() == 0
+
+
+def test_common_pairs_in_an_unknown_order_score_lower(spark):
+    texts = ["a b d"] * 5 + ["e b c"] * 4 + ["a b c"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    score = {r.id: r.score for r in lm_scoring.lm_scores(docs).collect()}
+    assert score[9] < score[0] - 0.1
