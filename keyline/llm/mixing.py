@@ -13,14 +13,14 @@ source is a source of its own; repeated rows are counted and picked one by one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.session import materialize
+from keyline.session import materialize, numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
@@ -103,16 +103,18 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
 def mix(
     docs: DataFrame, weigh: Callable[[DataFrame], DataFrame] = cycling_weights, id_col: str = "doc_id",
     text_col: str = "text", source_col: str = "source", seed: int = 42, max_repeats: int = MAX_REPEATS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``id, source, size, source_size, target, repeats`` for every row: how often the mix takes it.
 
-    ``weigh`` adds a positive ``weight`` to the rows ``source, source_size``.
+    ``weigh`` adds a positive ``weight`` to the rows ``source, source_size``. The columns in ``keep`` are passed on.
     """
-    place: Column = F.xxhash64(F.lit(seed), F.col(id_col))
+    # Rows without an id are told apart by their text.
+    place: Column = F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col)))
     docs = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(place, F.lit(SLICES)).alias("slice"), place.alias("place"),
+        F.pmod(place, F.lit(SLICES)).alias("slice"), place.alias("place"), *keep,
     ), "sized-documents")
     slices = materialize(docs.groupBy("source", "size", "slice").agg(F.count(F.lit(1)).alias("n")), "length-counts")
     sources = slices.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).cast("long").alias("source_size"))
@@ -131,7 +133,7 @@ def mix(
     )
     cuts = cuts.join(sources, same(cuts, sources, "source")).select(cuts["*"], "source_size", "target")
     found = docs.join(cuts, same(docs, cuts, "source", "size", "slice")).select(
-        docs["id"], docs["source"], docs["size"], docs["slice"], "place", "n", "passes", "open", "source_size", "target"
+        docs["id"], docs["source"], docs["size"], docs["slice"], "place", "n", "passes", "open", "source_size", "target", *keep
     )
     # Only slices that are taken in part need a rank.
     part = (F.col("open") > 0) & (F.col("open") < F.col("n"))
@@ -139,14 +141,15 @@ def mix(
     picked = found.where(part).withColumn("more", (rank <= F.col("open")).cast("int")).unionByName(
         found.where(~part).withColumn("more", (F.col("open") >= F.col("n")).cast("int"))
     )
-    return picked.select("id", "source", "size", "source_size", "target", (F.col("passes") + F.col("more")).alias("repeats"))
+    return picked.select("id", "source", "size", "source_size", "target", (F.col("passes") + F.col("more")).alias("repeats"), *keep)
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with ``repeat`` counting from 1.
 
-    Ids must be unique.
+    Ids may be null or repeat: every row is taken by its own count.
     """
-    taken = mix(docs, id_col=id_col, **how).where("repeats > 0").select(F.col("id").alias(id_col), F.col("repeats").alias("__repeats"))
-    every = docs.drop("repeat").join(taken.hint("shuffle_hash"), id_col)
-    return every.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("__repeats")))).drop("__repeats")
+    docs = numbered(docs.drop("repeat"), "numbered-documents")
+    taken = mix(docs, id_col=id_col, keep=["__row"], **how).where("repeats > 0").select("__row", F.col("repeats").alias("__repeats"))
+    every = docs.join(taken.hint("shuffle_hash"), "__row")
+    return every.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("__repeats")))).drop("__repeats", "__row")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from keyline.llm.components import connected_components
-from keyline.session import materialize
+from keyline.session import materialize, numbered
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -174,7 +174,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each component; rows without an id stay."""
-    found = near_duplicates(docs, id_col, text_col)
-    extra = found.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(extra.hint("shuffle_hash"), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each component, which has its smallest id; rows without an id stay.
+
+    Ids may repeat: of rows that repeat an id and are near copies, one stays.
+    """
+    columns, docs = docs.columns, numbered(docs, "numbered-documents")
+    found = near_duplicates(docs, "__row", text_col).select(F.col("id").alias("__row"), "component")
+    named = docs.select("__row", F.col(id_col).alias("id")).where("id is not null").join(found, "__row")
+    first = named.groupBy("component").agg(F.min(F.struct("id", "__row")).alias("first")).select("first.__row")
+    kept = first.unionByName(docs.where(F.col(id_col).isNull()).select("__row"))
+    return docs.join(kept.hint("shuffle_hash"), "__row", "left_semi").select(columns)

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "keyline") -> SparkSession:
@@ -65,3 +66,8 @@ def materialize(df: DataFrame, name: str, spark: SparkSession | None = None, par
     path = output_dir(spark, name)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once with a ``__row`` number that no two rows share, for tables whose ids may be null or repeat."""
+    return materialize(df.withColumn("__row", F.monotonically_increasing_id()), name)

@@ -95,6 +95,16 @@ def test_knapsack_fills_exactly(monkeypatch):
         assert 0 <= budget - (take * lengths).sum() <= 3
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_taken_by_their_own_count(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"t{i} " * (i % 6 + 1), "en", "ab"[i % 2], 0, str(i), "") for i in range(90)]
+    docs = spark.createDataFrame(rows, made_up.SCHEMA).repartition(4)
+    own = Counter({r.row: r.repeats for r in mixing.mix(docs.withColumn("row", docs["id"]), keep=["row"]).collect() if r.repeats})
+    taken = Counter(r.id for r in mixing.take_mix(docs).collect())
+    assert sum(taken[r[5]] * (i % 6 + 1) for i, r in enumerate(rows)) == sum(own[r[5]] * (i % 6 + 1) for i, r in enumerate(rows))
+    assert max(taken.values()) <= mixing.MAX_REPEATS
+    assert {r[0] for r in rows if taken[r[5]]} >= {None, 7}
+
+
 def test_taken_rows_repeat(spark):
     docs = spark.createDataFrame(made_up.documents(), made_up.SCHEMA)
     repeats = {r.id: r.repeats for r in mixing.mix(docs).collect() if r.repeats}

@@ -78,6 +78,13 @@ def test_near_copies_leave_one_row_and_its_columns(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_that_repeat_an_id_leave_one_row(spark):
+    text = "some made-up words that stand in each of these rows"
+    rows = [(4, text), (4, text), (4, text.upper()), (4, "another text under the same id, unlike the others"), (9, text), (None, text), (None, text)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == sorted([("4", text), ("4", rows[3][1]), ("None", text), ("None", text)])
+
+
 def test_exact_copies(spark):
     rows = made_up.documents()
     groups: dict[str, list[int]] = {}
