@@ -7,8 +7,8 @@ without loss by sorting remainders and adding counts. Only texts whose
 fingerprint counts more than once are compared byte by byte.
 
 Texts are equal when they are identical after lower-casing A-Z. Defined results: a
-null text counts as empty, rows that repeat an id are marked alike, and an empty
-table gives no rows.
+null text counts as empty; rows that repeat an id are marked alike; a row without an id
+counts in its group and stays only if no copy has an id; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -91,13 +91,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Both sides hold only ids and hashes here; texts move once, and only to be compared.
     again = every.join(repeated_marks(every), "mark", "left_semi").select(F.col("id").alias(id_col)).distinct()
     low = F.translate(F.coalesce(F.col(text_col), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    texts = docs.select(id_col, text_col)
+    # Rows without an id match no join on it, so all of them are compared.
     groups = (
-        docs.select(id_col, text_col).join(again.hint("shuffle_hash"), id_col, "left_semi")
+        texts.join(again.hint("shuffle_hash"), id_col, "left_semi").unionByName(texts.where(F.col(id_col).isNull()))
         .select(F.col(id_col).alias("id"), low.alias("low")).groupBy("low")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1").select(F.sha2("low", 256).alias("sha256"), "keep_id", "group_size")
     )
     return every.join(groups, "sha256", "left").select(
         "id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("keep_id").isNull() | (F.col("keep_id") == F.col("id"))).alias("kept"), "sha256",
+        F.coalesce("keep_id", "id").eqNullSafe(F.col("id")).alias("kept"), "sha256",
     )

@@ -20,7 +20,7 @@ WITH texts AS (
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
-       doc_id = max(doc_id) OVER same AS kept, text_sha256
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER same AS kept, text_sha256
 FROM texts WINDOW same AS (PARTITION BY text_sha256)
 """
 

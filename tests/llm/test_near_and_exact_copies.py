@@ -98,6 +98,13 @@ def test_exact_copies(spark):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_without_an_id(spark):
+    rows = [(None, "a"), (None, "A"), (None, "b"), (3, "b"), (5, "B"), (None, "c"), (6, "d")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(None, None, 2, True)] * 2 + [(None, 5, 3, False), (3, 5, 3, False), (5, 5, 3, True), (None, None, 1, True), (6, 6, 1, True)]
+    assert sorted(((r.id, r.keep_id, r.group_size, r.kept) for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_filters_merge_without_loss(spark):
     r = random.Random(3)
     marks = [r.getrandbits(64) - 2**63 for _ in range(500)]
