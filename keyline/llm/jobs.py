@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm import (
-    decontamination, exact_dedup, line_dedup, lm_scoring, mixing, simhash, substring_dedup, toxicity, url_filter,
+    decontamination, exact_dedup, filter_audit, line_dedup, lm_scoring, mixing, quality, simhash, source_divergence, substring_dedup,
+    toxicity, url_filter,
 )
 from keyline.sources.tables import read_table
 
@@ -98,3 +99,28 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def held_out_for_quality(doc_id: Column) -> Column:
+    """A fifth of the documents, by a checksum of the id, whose labels the quality model never learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, with the held-out rows marked for evaluation."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality.fit(docs, labels.where(~held_out_for_quality(F.col("doc_id"))))
+    return quality.score(docs, model, keep=[F.col("doc_id")]).select(
+        "row.doc_id", held_out_for_quality(F.col("row.doc_id")).alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, per language."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each one apart."""
+    return source_divergence.divergence(read_table(spark, data_dir, "documents"))

@@ -63,8 +63,9 @@ def chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         row = end
 
 
-def words(chunk: Chunk) -> Words:
-    lowered = LOWER[chunk.data]
+def words(chunk: Chunk, alphabet: np.ndarray = LOWER) -> Words:
+    """``alphabet`` gives the lower-cased form of each byte of a word, and 0 for all others."""
+    lowered = alphabet[chunk.data]
     inside = lowered != 0
     filled = chunk.offsets[:-1] < chunk.offsets[1:]
     before = np.zeros(len(inside), bool)

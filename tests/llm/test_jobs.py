@@ -9,7 +9,7 @@ import pytest
 from helpers import diff, duck_rows, rows_of
 from pyspark.sql import functions as F
 
-from keyline.llm import jobs
+from keyline.llm import filter_audit, jobs, source_divergence
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -23,3 +23,14 @@ def test_exact_duplicates_equal_sql(spark, data_root, folder):
 def test_held_out_rows_follow_the_checksum(spark):
     held = {r.id: r.held for r in spark.range(200).select("id", jobs.held_out(F.col("id")).alias("held")).collect()}
     assert held == {i: zlib.crc32(str(i).encode()) % 4 == 2 for i in range(200)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job, sql", [
+    (jobs.audit_filters, filter_audit.FILTER_AUDIT_SQL), (jobs.compare_sources, source_divergence.SOURCE_DIVERGENCE_SQL),
+])
+def test_audits_equal_sql(spark, data_root, folder, job, sql):
+    path = os.path.join(data_root, folder)
+    expected = duck_rows(path, sql, {t: f"{path}/{t}.parquet" for t in ("documents", "labels")})
+    found = rows_of(job(spark, path))
+    assert found == expected, diff(found, expected)
