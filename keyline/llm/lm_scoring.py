@@ -3,7 +3,8 @@
 Every n-gram of up to ``order`` words is counted over all documents. A word after its
 context scores ``count(n-gram) / count(context)``; if the n-gram occurs in no other
 document, the context loses its first word and the score is multiplied by ``BACKOFF``.
-A document's own occurrences don't count as evidence for it. Its score is the mean
+A document's own occurrences don't count as evidence for a word; its contexts are counted
+over all documents, its own too. Its score is the mean
 natural logarithm over its words: higher is more like the rest of the corpus.
 
 Documents are dealt into blocks. Each block sends its distinct n-grams with their counts
@@ -27,7 +28,7 @@ from keyline.llm.text_arrays import chunks, mix, sorted_distinct, span_hashes, w
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 #: A word found in no other document counts as so many occurrences.
 UNSEEN = 0.5
 _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)

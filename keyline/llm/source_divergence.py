@@ -33,8 +33,8 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 SCALE = 1_000_000_000
 SMOOTHING = 5
-#: Counts in a block: terms times sources.
-BLOCK_CELLS = 1 << 20
+#: Terms in a block, about.
+BLOCK_TERMS = 2048
 _CHUNK_BYTES = 1 << 22
 
 #: Letters and all non-ASCII bytes, with A-Z lower-cased.
@@ -161,11 +161,9 @@ def divergence(
     groups = materialize(groups, "sources")
 
     # Terms of like frequency form blocks; every language has at least the empty block 0.
-    sources = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"))
-    parts = F.greatest(F.ceil(F.col("in_size") * F.col("sources") / BLOCK_CELLS), F.lit(1)).alias("parts")
-    blocks = kept.groupBy("lang", "size").agg(F.count(F.lit(1)).alias("in_size")).join(sources, "lang").select("lang", "size", parts)
+    blocks = kept.groupBy("lang", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TERMS).alias("parts"))
     heads = (
-        blocks.unionByName(sources.select("lang", F.lit(0).alias("size"), F.lit(1).cast("long").alias("parts")))
+        blocks.unionByName(groups.select("lang").distinct().select("lang", F.lit(0).alias("size"), F.lit(1).cast("long").alias("parts")))
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(groups, "lang")
         .select("lang", "size", "block", "source", F.lit(None).cast("string").alias("term"), F.col("source_total").alias("n"), "terms")
     )

@@ -107,7 +107,7 @@ def test_filter_audit_equals_brute_force(spark):
 
 
 def test_source_divergence_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(source_divergence, "BLOCK_CELLS", 64)  # so that the vocabulary falls into many blocks
+    monkeypatch.setattr(source_divergence, "BLOCK_TERMS", 9)  # so that the vocabulary falls into many blocks
     rows = [(i, (t or "") + " Zu2zu ÉZU", "en" if i % 3 else None, s, n, a, b) for i, t, _, s, n, a, b in made_up.documents(seed=6, n=70)]
     rows += [(500, None, "en", "silent", 0, "x", None), (501, "few words", "fr", "lone", 0, "x", None), (502, "", "fr", None, 0, "x", None)]
     uses, seen, groups = Counter(), Counter(), set()
