@@ -143,8 +143,9 @@ def publish_changelog_job(
     """Publish rows past ``cursor`` to the change topic, then store the new cursor."""
     out = _out(spark, out_dir, "publish-changelog")
     log = CL.scan_changes_since(tables.changelog(spark, data_dir), cursor)
-    # The cursor names the batch, so publishing again from the same cursor replaces the earlier attempt.
-    base = TS.end_offsets(spark, f"{out}/topic", before=cursor)
+    # The cursor names the batch, so publishing again from the same cursor replaces the earlier attempt. Its messages
+    # come after those of all other batches, later ones too, so no two messages ever share a position.
+    base = TS.end_offsets(spark, f"{out}/topic", but=cursor)
     msgs = materialize(TS.changes_to_messages(log, CHANGE_TOPIC, TOPIC_PARTITIONS, null_date_text, base), "messages")
     TS.write_messages(msgs, f"{out}/topic/batch={cursor}", mode="overwrite")
     mark = CL.high_water_mark(log, cursor).first()

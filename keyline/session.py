@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,23 @@ def materialize(df: DataFrame, name: str, spark: SparkSession | None = None, par
     return spark.read.parquet(path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run of the program wrote itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for a copy that only the enclosed block reads; it is deleted afterwards."""
+    spark, path = df.sparkSession, output_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        remove_own(spark, path)
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once with a ``__row`` number that no two rows share, for tables whose ids may be null or repeat."""
     return materialize(df.withColumn("__row", F.monotonically_increasing_id()), name)

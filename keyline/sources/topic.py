@@ -31,17 +31,19 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spec.TOPIC_DDL).parquet(path).select(*TOPIC_COLUMNS)
 
 
-def end_offsets(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def end_offsets(spark: SparkSession, path: str, before: int | None = None, but: int | None = None) -> DataFrame | None:
     """Next offset per partition of an existing file topic, or None if it has no messages.
 
-    ``before`` leaves out batches from that number on, so a batch that is published again
-    gets the offsets of its first attempt.
+    ``before`` leaves out batches from that number on, and ``but`` leaves out one batch, so a batch that is
+    published again doesn't count its first attempt.
     """
     existing = read_if_present(spark, path)
     if existing is None:
         return None
     if before is not None:
         existing = existing.where(F.col("batch") < before)
+    if but is not None:
+        existing = existing.where(F.col("batch") != but)
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("__base"))
 
 
@@ -119,27 +121,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_turn(table: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write a whole table after a batch, in turns between two folders, then note the batch; returns it read back.
-
-    The table of the batch before stays readable, a batch that runs again replaces its own
-    attempt, and storage does not grow with the number of batches.
-    """
-    written = write_table(table, turn_path(root, batch_id))
-    write_table(table.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")), f"{root}/last_batch")
-    return written
-
-
-def turn_path(root: str, batch_id: int) -> str:
-    return f"{root}/turn={batch_id % 2}"
-
-
-def read_turn(spark: SparkSession, root: str) -> DataFrame | None:
-    """The table that the last finished batch wrote, or None before the first."""
-    last = read_if_present(spark, f"{root}/last_batch")
-    return None if last is None else spark.read.parquet(turn_path(root, last.first()["batch_id"]))
-
-
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish key/value messages to a Kafka topic with acknowledgement from all replicas."""
     (
