@@ -1,21 +1,14 @@
-"""Strict JSON inspection of message text, as an Arrow-batched pandas UDF.
-
-Spark's ``try_parse_json`` accepts trailing text after a document, rejects
-objects with repeated names and stores ``1.0`` as an integer, so it cannot
-decide on its own whether a message is one strict JSON document or whether a
-number was written as an integer. This small helper parses each text once
-with Python's strict parser and returns:
-
-* ``status``: 'empty', 'malformed_json', 'not_an_object' or 'object'
-* ``body``: for objects, the object re-serialised without ``_dlq_reason``
-  (repeated names resolved, last one wins), for Spark's variant functions
-* ``dlq_reason``: the stored ``_dlq_reason`` text (JSON text when not a string)
-* ``types``: the JSON type of every top-level field: 'string', 'integer'
-  (written without fraction or exponent), 'number', 'boolean', 'null',
-  'array' or 'object'
-
-Everything after this step (rules, coercion, routing) runs as Spark
-expressions over the variant of ``body`` and the ``types`` map.
+"""Is a message text one strict JSON object, and of which JSON types are its fields?
+
+Spark's variant parser answers for ordinary texts, inside the JVM. Three things it can't settle are left
+to a strict scanner in Python, which only sees the texts that need it:
+
+* texts that it refuses: malformed ones, but also objects with repeated names, very deep ones and very long numbers
+* numbers with a fraction or exponent, or of 19 digits and more, which it stores so that ``1.0`` looks like ``1``
+* escaped surrogates, of which half a pair can't be stored as UTF-8
+
+The parser stops after the first value and ignores what follows. So each text is parsed as the first element of an array
+that ends with a random mark: only if the mark comes second was the text exactly one value.
 """
 
 from __future__ import annotations
@@ -23,39 +16,44 @@ from __future__ import annotations
 import json
 import re
 import sys
+import uuid
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from keyline import spec
 
 # Ship this module's code with the UDF so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Name of the field a dead letter carries its rejection reason in.
-DLQ_REASON_FIELD = "_dlq_reason"
-
-INSPECT_SCHEMA = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("dlq_reason", T.StringType()),
-        T.StructField("types", T.MapType(T.StringType(), T.StringType())),
-    ]
+# The scanner travels by value, so it refers to these and not to the package.
+_WIRE_FIELDS = tuple(spec.WIRE_FIELDS)
+_REASON = spec.DLQ_REASON_FIELD
+
+#: Texts that the variant parser reads without an error but not exactly.
+INEXACT = r"[0-9][.eE]|[0-9]{19}|\\u[dD]"
+
+#: What the scanner says of a text. ``wire`` holds the wire fields in a form that the variant parser
+#: reads, ``raw`` their JSON text as sent, and ``body`` the object as sent but without an earlier rejection reason.
+SCANNED = "status string, wire string, body string, dlq_reason string, types map<string,string>, raw map<string,string>"
+_ARROW = pa.struct([
+    ("status", pa.string()), ("wire", pa.string()), ("body", pa.string()), ("dlq_reason", pa.string()),
+    ("types", pa.map_(pa.string(), pa.string())), ("raw", pa.map_(pa.string(), pa.string())),
+])
+
+_TOKEN = re.compile(
+    r'[ \t\n\r]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r"|(?P<integer>-?(?:0|[1-9][0-9]*+)(?![.eE0-9]))|(?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+    r"|(?P<boolean>true|false)|(?P<null>null)|(?P<sign>[\[\]{},:]))"
 )
-
-
-class _Float(float):
-    """A float that remembers it was written with a fraction or exponent."""
-
-    def __new__(cls, text: str) -> _Float:
-        # A number beyond the double range becomes the largest one, so that the rest of its message stays readable.
-        return super().__new__(cls, max(-sys.float_info.max, min(sys.float_info.max, float(text))))
-
-
+_BLANK = re.compile(r"[ \t\n\r]*")
 _LONE_SURROGATES = re.compile("[\ud800-\udfff]")
+#: An integer column of any kind refuses longer numbers, and their first digits decide every rule.
+_DIGITS = 38
 
 
 def _storable(text: str) -> str:
@@ -63,64 +61,108 @@ def _storable(text: str) -> str:
     return _LONE_SURROGATES.sub("\ufffd", text)
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not strict JSON: {name}")
-
-
-def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_float=_Float, parse_constant=_reject_constant)
-
-
-def _json_type(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, int):
-        return "integer"
-    if isinstance(v, float):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, list):
-        return "array"
-    return "object"
-
-
-def inspect_text(text: str | None, decoder: json.JSONDecoder | None = None) -> tuple:
-    """Inspect one message text (see module doc); a plain function for tests."""
-    if text is None or text == "":
-        return ("empty", None, None, None)
-    try:
-        doc = (decoder or _decoder()).decode(text)
-    except (ValueError, RecursionError):
-        return ("malformed_json", None, None, None)
-    if not isinstance(doc, dict):
-        return ("not_an_object", None, None, None)
-    types = {_storable(k): _json_type(v) for k, v in doc.items()}
-    reason = None
-    if DLQ_REASON_FIELD in doc:
-        stored = doc.pop(DLQ_REASON_FIELD)
-        reason = _storable(stored if isinstance(stored, str) else json.dumps(stored, ensure_ascii=False))
-    return ("object", _storable(json.dumps(doc, ensure_ascii=False)), reason, types)
-
-
-@pandas_udf(INSPECT_SCHEMA)
-def _inspect_udf(texts: pd.Series) -> pd.DataFrame:
-    decoder = _decoder()
-    rows = [inspect_text(t, decoder) for t in texts]
-    return pd.DataFrame(rows, columns=["status", "body", "dlq_reason", "types"])
-
-
-def inspect_json(text: Column) -> Column:
-    """Struct of status, body, dlq_reason and types for a message text column.
+def scan(text: str) -> tuple[str, list[tuple[str, str, str]]] | None:
+    """JSON type of the one value in ``text`` and, for an object, its members as name, type and value text.
 
-    NULL and empty texts are settled without parsing.
+    Names are as written, quotes included. None if ``text`` is not one strict JSON value. Depth and length are not limited.
     """
-    empty = F.struct(
-        F.lit("empty").alias("status"),
-        F.lit(None).cast("string").alias("body"),
-        F.lit(None).cast("string").alias("dlq_reason"),
-        F.lit(None).cast("map<string,string>").alias("types"),
-    )
-    return F.when(text.isNull() | (F.length(text) == 0), empty).otherwise(_inspect_udf(text))
+    at, open_, expect, top, members, name, begun = 0, [], "value", None, [], None, 0
+    while True:
+        if expect == "end":
+            return (top, members) if _BLANK.fullmatch(text, at) else None
+        token = _TOKEN.match(text, at)
+        if token is None:
+            return None
+        kind, value, start, at = token.lastgroup, token[token.lastgroup], token.start(token.lastgroup), token.end()
+        closed = False
+        if kind == "sign":
+            if value in "[{" and expect in ("value", "value or ]"):
+                kind = "array" if value == "[" else "object"
+                if not open_:
+                    top = kind
+                elif open_ == ["object"]:
+                    begun = start
+                open_.append(kind)
+                expect = "value or ]" if value == "[" else "name or }"
+            elif value == "]" and expect in ("value or ]", ", or ]") or value == "}" and expect in ("name or }", ", or }"):
+                kind, closed = open_.pop(), True
+            elif value == ":" and expect == ":":
+                expect = "value"
+            elif value == "," and expect in (", or ]", ", or }"):
+                expect = "value" if expect == ", or ]" else "name"
+            else:
+                return None
+        elif kind == "string" and expect in ("name", "name or }"):
+            if len(open_) == 1:
+                name = value
+            expect = ":"
+        elif expect in ("value", "value or ]"):
+            closed = True
+            if not open_:
+                top = kind
+            elif open_ == ["object"]:
+                begun = start
+        else:
+            return None
+        if closed:
+            if open_ == ["object"]:
+                members.append((name, kind, text[begun:at]))
+            expect = "end" if not open_ else ", or ]" if open_[-1] == "array" else ", or }"
+
+
+def _unquoted(value: str) -> str:
+    return json.loads(value) if "\\" in value else value[1:-1]
+
+
+def _readable(kind: str, value: str) -> str:
+    """A value that gives the same verdicts and that the variant parser can read."""
+    if kind == "string":
+        return json.dumps(_storable(json.loads(value)), ensure_ascii=False) if "\\" in value else value
+    if kind == "integer":
+        return value[: _DIGITS + value.startswith("-")]
+    if kind == "number":
+        return repr(max(-sys.float_info.max, min(sys.float_info.max, float(value))))
+    if kind in ("array", "object"):
+        empty = len(value[1:-1].strip(" \t\n\r")) == 0
+        return {"array": "[]" if empty else "[0]", "object": "{}" if empty else '{"a":0}'}[kind]
+    return value
+
+
+def inspect_text(text: str) -> dict:
+    """What :data:`SCANNED` says of one text that is not empty."""
+    found = scan(text)
+    if found is None or found[0] != "object":
+        return {"status": "malformed_json" if found is None else "not_an_object"}
+    # Of members with one name, the last counts.
+    members = {_unquoted(name): (name, kind, value) for name, kind, value in found[1]}
+    wire = {f: members[f] for f in _WIRE_FIELDS if f in members}
+    reason = members.get(_REASON)
+    if reason is not None:
+        reason = _storable(_unquoted(reason[2]) if reason[1] == "string" else reason[2])
+    return {
+        "status": "object",
+        "wire": "{" + ",".join(f'"{f}":{_readable(kind, value)}' for f, (_, kind, value) in wire.items()) + "}",
+        "body": "{" + ",".join(f"{name}:{value}" for key, (name, _, value) in members.items() if key != _REASON) + "}",
+        "dlq_reason": reason,
+        "types": list({_storable(key): kind for key, (_, kind, _) in members.items()}.items()),
+        "raw": [(f, value) for f, (_, _, value) in wire.items()],
+    }
+
+
+def _scan_texts(texts: pa.Array) -> pa.Array:
+    asked = texts.is_valid()
+    found = pa.array([inspect_text(t) for t in texts.filter(asked).to_pylist()], _ARROW)
+    places = pc.subtract(pc.cumulative_sum(asked.cast(pa.int64())), 1)
+    return found.take(pc.if_else(asked, places, None))
+
+
+def parsed_alone(text: Column) -> tuple[Column, str]:
+    """The variant of an array of ``text`` and the mark returned with it; NULL if the variant parser can't settle the text."""
+    mark = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))
+    return F.when((F.length(text) > 0) & ~text.rlike(INEXACT), F.try_parse_json(wrapped)), mark
+
+
+def scanned(text: Column, settled: Column) -> Column:
+    """What the strict scanner says of the texts that are neither empty nor ``settled``, else NULL."""
+    return arrow_udf(_scan_texts, SCANNED)(F.when((F.length(text) > 0) & ~settled, text))

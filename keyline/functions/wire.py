@@ -1,10 +1,9 @@
 """Column expressions for change messages on the wire.
 
 A message value is UTF-8 JSON. Decoding replaces invalid bytes with U+FFFD;
-:mod:`keyline.functions.json_inspect` decides whether the text is one strict
-JSON object and records each field's JSON type; the expressions here read
-field values from the variant of the object and coerce them the way the
-consumer's rules read them:
+:func:`inspect` decides whether the text is one strict JSON object, and
+:func:`extract_fields` reads each field once with its JSON type. The
+expressions here coerce field values the way the consumer's rules read them:
 
 * rule reading (``int()``-like): integers as is, fractions truncated toward
   zero, booleans as 0/1, integer text with surrounding white space as that
@@ -19,13 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline import spec
+from keyline.functions import json_inspect
 from keyline.functions.rules import WHITESPACE_CLASS, strip_ws
 
 INT_TEXT = f"^{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*$"
 ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-INS = "__ins"
+#: Columns that :func:`inspect` adds: the object's variant, whether the variant parser settled the text, and what the scanner said if not.
 VAR = "__v"
+SETTLED = "__settled"
+SCAN = "__scan"
+#: 'empty', 'malformed_json', 'not_an_object' or 'object'.
+STATUS = "__status"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -33,6 +37,49 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def inspect(messages: DataFrame) -> DataFrame:
+    """Add the status of each ``text`` and the variant of its object; most texts never leave the JVM."""
+    parsed, mark = json_inspect.parsed_alone(F.col("text"))
+    d = messages.withColumn("__parsed", parsed)
+    d = d.withColumn(SETTLED, F.coalesce(F.try_variant_get("__parsed", "$[1]", "string") == mark, F.lit(False)))
+    d = d.withColumn(SCAN, json_inspect.scanned(F.col("text"), F.col(SETTLED)))
+    status = (
+        F.when(F.col("text").isNull() | (F.length("text") == 0), F.lit("empty"))
+        .when(F.col(SETTLED), F.when(F.col("text").rlike(r"^[ \t\n\r]*\{"), F.lit("object")).otherwise(F.lit("not_an_object")))
+        .otherwise(F.col(f"{SCAN}.status"))
+    )
+    whole = F.when(F.col(SETTLED), F.try_variant_get("__parsed", "$[0]", "variant")).otherwise(F.try_parse_json(f"{SCAN}.wire"))
+    return d.withColumn(STATUS, status).withColumn(VAR, whole).drop("__parsed")
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a settled variant; numbers in it are integers."""
+    names = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.try_element_at(known, F.substring_index(F.schema_of_variant(value), "<", 1))
+
+
+def all_types() -> Column:
+    """Name and JSON type of every top-level field of an object."""
+    fields = F.col(VAR).cast("map<string,variant>")
+    settled = F.transform_values(fields, lambda _, v: json_type(v))
+    return F.when(F.col(STATUS) == "object", F.when(F.col(SETTLED), settled).otherwise(F.col(f"{SCAN}.types")))
+
+
+def stored_reason() -> Column:
+    """The rejection reason that a dead letter carries, as JSON text if it isn't a string; NULL if absent."""
+    value = F.try_variant_get(VAR, f"$.{spec.DLQ_REASON_FIELD}", "variant")
+    text = F.when(json_type(value) == "string", F.try_variant_get(value, F.lit("$"), "string")).otherwise(F.to_json(value))
+    return F.when(F.col(SETTLED), text).otherwise(F.col(f"{SCAN}.dlq_reason"))
+
+
+def object_text() -> Column:
+    """The object as it was sent, without an earlier rejection reason."""
+    earlier = F.try_variant_get(VAR, f"$.{spec.DLQ_REASON_FIELD}", "variant").isNotNull()
+    others = F.map_filter(F.col(VAR).cast("map<string,variant>"), lambda name, _: name != spec.DLQ_REASON_FIELD)
+    return F.when(F.col(SETTLED), F.when(earlier, F.to_json(others)).otherwise(F.col("text"))).otherwise(F.col(f"{SCAN}.body"))
+
+
 # Wire fields read by the rules and the apply path, and the Spark types each is
 # read as. They are read once per message by :func:`extract_fields`.
 FIELD_READS = {
@@ -72,10 +119,11 @@ def extract_fields(decoded: DataFrame) -> DataFrame:
     so each value is extracted and each integer-text pattern matched once per
     message, however many rules look at it.
     """
-    types = F.col(f"{INS}.types")
-    fields = {f"__t_{f}": F.try_element_at(types, F.lit(f)) for f in FIELD_READS}
-    fields.update({f"__fv_{f}": F.try_variant_get(F.col(VAR), f"$.{f}", "variant") for f in FIELD_READS})
-    out = decoded.withColumns(fields)
+    out = decoded.withColumns({f"__fv_{f}": F.try_variant_get(F.col(VAR), f"$.{f}", "variant") for f in FIELD_READS})
+    out = out.withColumns({
+        f"__t_{f}": F.when(F.col(SETTLED), json_type(F.col(f"__fv_{f}"))).otherwise(F.try_element_at(f"{SCAN}.types", F.lit(f)))
+        for f in FIELD_READS
+    })
     reads = {}
     for f, typs in FIELD_READS.items():
         for typ in typs:
@@ -96,10 +144,8 @@ def extract_fields(decoded: DataFrame) -> DataFrame:
 
 
 def ftype(field: str) -> Column:
-    """JSON type of a top-level field, NULL when absent."""
-    if field in FIELD_READS:
-        return F.col(f"__t_{field}")
-    return F.try_element_at(F.col(f"{INS}.types"), F.lit(field))
+    """JSON type of a wire field, NULL when absent."""
+    return F.col(f"__t_{field}")
 
 
 def fvalue(field: str, typ: str) -> Column:
@@ -110,7 +156,12 @@ def fvalue(field: str, typ: str) -> Column:
 
 
 def fjson(field: str) -> Column:
-    """Field value as JSON text; NULL when absent, 'null' for JSON null."""
+    """Field value as JSON text, with the meaning it was sent with; NULL when absent, 'null' for JSON null."""
+    value = F.to_json(F.try_variant_get(F.col(VAR), f"$.{field}", "variant"))
+    return F.when(F.col(SETTLED), value).otherwise(F.try_element_at(f"{SCAN}.raw", F.lit(field)))
+
+
+def _plain_json(field: str) -> Column:
     return F.to_json(F.try_variant_get(F.col(VAR), f"$.{field}", "variant"))
 
 
@@ -184,8 +235,8 @@ def truthy_non_string(field: str) -> Column:
         (t == "null")
         | ((t == "boolean") & ~fvalue(field, "boolean"))
         | (t.isin("integer", "number") & (fvalue(field, "double") == 0))
-        | ((t == "array") & (fjson(field) == "[]"))
-        | ((t == "object") & (fjson(field) == "{}"))
+        | ((t == "array") & (_plain_json(field) == "[]"))
+        | ((t == "object") & (_plain_json(field) == "{}"))
     )
     return F.coalesce(t.isNotNull() & (t != "string") & ~falsy, F.lit(False))
 
@@ -201,7 +252,7 @@ def dob_rule_fails(field: str, cutoff: str) -> Column:
     t = ftype(field)
     s = fvalue(field, "string")
     as_text = (t == "string") & (s != "") & (s < F.lit(cutoff))
-    as_number = t.isin("integer", "number") & (fvalue(field, "double") != 0) & (fjson(field) < F.lit(cutoff))
+    as_number = t.isin("integer", "number") & (fvalue(field, "double") != 0) & (_plain_json(field) < F.lit(cutoff))
     return F.coalesce(as_text | as_number, F.lit(False))
 
 

@@ -4,8 +4,8 @@ Producer side: :func:`project_to_wire` renames columns to wire names and
 renders the date as text; :func:`encode_messages` turns wire rows into key and
 value text (JSON with explicit nulls).
 
-Consumer side: :func:`decode` adds the decoded text, the strict-JSON
-inspection and the object's variant; :func:`route` gives every message exactly
+Consumer side: :func:`decode` adds the decoded text, its status as strict
+JSON and the object's fields; :func:`route` gives every message exactly
 one outcome (skip, quarantine, dlq, delete or upsert) with its reason, and the
 typed image an acting message carries. Everything before the per-key choice of
 the winning change is a narrow projection: no shuffle.
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline import spec
-from keyline.functions import json_inspect
 from keyline.functions import wire as W
 from keyline.operators import ordering
 
@@ -101,17 +100,14 @@ def select_where(df: DataFrame, condition: Column, *columns: Column | str) -> Da
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add ``text`` (UTF-8 with U+FFFD), the inspection struct and the object variant."""
-    d = messages.withColumn("text", W.decode_utf8(F.col("value")))
-    d = d.withColumn(W.INS, json_inspect.inspect_json(F.col("text")))
-    d = d.withColumn(W.VAR, F.try_parse_json(F.col(f"{W.INS}.body")))
-    return W.extract_fields(d)
+    """Add ``text`` (UTF-8 with U+FFFD), its status and the fields of its object."""
+    return W.extract_fields(W.inspect(messages.withColumn("text", W.decode_utf8(F.col("value")))))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """topic, partition, offset, decoded text and status of every message."""
-    d = decode(messages)
-    return d.select(*POSITION_COLS, "text", F.col(f"{W.INS}.status").alias("status"))
+    d = W.inspect(messages.withColumn("text", W.decode_utf8(F.col("value"))))
+    return d.select(*POSITION_COLS, "text", F.col(W.STATUS).alias("status"))
 
 
 def _od(outcome: str, detail) -> Column:
@@ -128,7 +124,7 @@ def route(decoded: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES, need_seque
     refuse; quarantine for acting messages without an integer action_id
     (unless ``need_sequence`` is off); then delete or upsert.
     """
-    status = F.col(f"{W.INS}.status")
+    status = F.col(W.STATUS)
     act = W.action_text()
     deleting = act == spec.DELETE_ACTION
     id_num = W.rule_number("emp_id")
@@ -245,7 +241,7 @@ def replicate_topic(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES)
 
 def project_from_wire(messages: DataFrame) -> DataFrame:
     """For each JSON-object message, the eight wire fields as raw JSON text (NULL if absent)."""
-    d = decode(messages).where(F.col(f"{W.INS}.status") == "object")
+    d = decode(messages).where(F.col(W.STATUS) == "object")
     names = {
         "action_id": "action_id", "emp_id": "emp_id", "emp_FN": "first_name", "emp_LN": "last_name",
         "emp_dob": "dob", "emp_city": "city", "emp_salary": "salary", "action": "action",
@@ -260,7 +256,7 @@ def normalize_events(messages: DataFrame) -> DataFrame:
     sal_err = W.coerce_error("emp_salary")
     return select_where(
         d,
-        (F.col(f"{W.INS}.status") == "object") & ~W.truthy_non_string("action"),
+        (F.col(W.STATUS) == "object") & ~W.truthy_non_string("action"),
         *POSITION_COLS,
         W.action_text().alias("action"),
         W.coerced_bigint("emp_id").alias("emp_id"),
@@ -269,16 +265,13 @@ def normalize_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_dlq_payload(routed: DataFrame, reason: Column | None = None) -> DataFrame:
-    """Add ``payload``: the object with every field kept and _dlq_reason set."""
-    body = F.col(f"{W.INS}.body")
-    reason = F.col("detail") if reason is None else reason
-    tail = F.to_json(F.struct(reason.alias(spec.DLQ_REASON_FIELD)))
-    payload = (
-        F.when(body == "{}", tail)
-        .otherwise(F.concat(F.expr(f"substring({W.INS}.body, 1, length({W.INS}.body) - 1)"), F.lit(", "), F.expr("substring(__tail, 2)")))
-    )
-    return routed.withColumn("__tail", tail).withColumn("payload", payload).drop("__tail")
+def with_dlq_payload(routed: DataFrame) -> DataFrame:
+    """Add ``payload`` to dead letters: the object as it was sent, with _dlq_reason set."""
+    opened = F.regexp_replace(W.object_text(), r"\}[ \t\n\r]*$", "")
+    tail = F.substring_index(F.to_json(F.struct(F.col("detail").alias(spec.DLQ_REASON_FIELD))), "{", -1)
+    comma = F.when(F.col("__opened").rlike(r"^[ \t\n\r]*\{[ \t\n\r]*$"), F.lit("")).otherwise(F.lit(", "))
+    routed = routed.withColumn("__opened", F.when(F.col("outcome") == "dlq", opened))
+    return routed.withColumn("payload", F.concat("__opened", comma, tail)).drop("__opened")
 
 
 def annotate_dead_letters(messages: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:

@@ -66,7 +66,7 @@ def out_of_order_deliveries(messages: DataFrame) -> DataFrame:
     keyed = messages.where(F.col("key").isNotNull())
     cuts = ordering.cut_points(keyed.select("offset"), "offset", ordering.RANGES)
     d = M.decode(keyed)
-    d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
+    d = d.where((F.col(W.STATUS) == "object") & (W.ftype("action_id") == "integer"))
     d = d.select(*POSITION_COLS, "key", W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))
     scanned = ordering.prior_value(
         d, ["topic", "partition", "key"], "offset", F.col("action_id"), "max_prior_action_id", kind="max", cuts=cuts
@@ -94,7 +94,7 @@ def late_arrival_depth(messages: DataFrame) -> DataFrame:
     """
     cuts = ordering.cut_points(messages.select("offset"), "offset", ordering.RANGES)
     d = M.decode(messages)
-    d = d.where((F.col(f"{W.INS}.status") == "object") & (W.ftype("action_id") == "integer"))
+    d = d.where((F.col(W.STATUS) == "object") & (W.ftype("action_id") == "integer"))
     d = d.select(*POSITION_COLS, W.fvalue("action_id", "decimal(38,0)").try_cast("bigint").alias("action_id"))
     d = materialize(d.where(F.col("action_id").isNotNull()), "sequenced-messages")
     late = ordering.overtaken_rows(d, ["topic", "partition"], "offset", "action_id", cuts=cuts, name="late-messages")
@@ -212,16 +212,16 @@ def topic_partition_profile(messages: DataFrame) -> DataFrame:
 
 def wire_schema_profile(messages: DataFrame) -> DataFrame:
     """Field names and JSON value types present in object messages, with message counts."""
-    d = M.decode(messages).where(F.col(f"{W.INS}.status") == "object")
-    fields = d.select(F.explode(F.col(f"{W.INS}.types")).alias("field", "json_type"))
+    d = M.decode(messages).where(F.col(W.STATUS) == "object")
+    fields = d.select(F.explode(W.all_types()).alias("field", "json_type"))
     return fields.groupBy("field", "json_type").agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
 
 
 def dlq_reason_summary(dead_letters: DataFrame) -> DataFrame:
     """Per stored rejection reason: entries, distinct payloads, first and last time seen."""
     d = M.decode(dead_letters)
-    is_text = W.ftype(spec.DLQ_REASON_FIELD) == "string"
-    reason = F.when((F.col(f"{W.INS}.status") == "object") & is_text, F.col(f"{W.INS}.dlq_reason"))
+    is_text = F.try_element_at(W.all_types(), F.lit(spec.DLQ_REASON_FIELD)) == "string"
+    reason = F.when(is_text, W.stored_reason())
     per_payload = d.groupBy(reason.alias("reason"), "value").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
     )
@@ -265,7 +265,7 @@ def replay_dead_letters(dead_letters: DataFrame, rules: spec.Rules = spec.DEFAUL
     return routed.select(
         "partition",
         "offset",
-        F.col(f"{W.INS}.dlq_reason").alias("old_reason"),
+        W.stored_reason().alias("old_reason"),
         F.when(empty, F.lit("quarantine")).otherwise(F.col("outcome")).alias("outcome"),
         F.when(empty, F.lit(spec.CAUSE_MALFORMED)).otherwise(F.col("detail")).alias("detail"),
         W.storable_exact("emp_id").try_cast("bigint").alias("emp_id"),

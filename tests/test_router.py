@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import duckdb
 import pytest
@@ -12,7 +13,7 @@ from brute_force import route as brute_route
 from helpers import rows_of
 
 from keyline import spec
-from keyline.functions.json_inspect import inspect_text
+from keyline.functions.json_inspect import inspect_text, scan
 from keyline.operators import messages as M
 from keyline.operators import topics as TP
 from keyline.sources import tables
@@ -210,7 +211,8 @@ def test_dead_letter_payload_keeps_fields_and_sets_reason(spark):
 
 
 def test_inspect_types():
-    status, body, reason, types = inspect_text('{"a":1,"b":1.0,"c":"x","d":null,"e":[],"f":{},"g":true,"_dlq_reason":"r"}')
+    found = inspect_text('{"a":1,"b":1.0,"c":"x","d":null,"e":[],"f":{},"g":true,"_dlq_reason":"r"}')
+    status, body, reason, types = found["status"], found["body"], found["dlq_reason"], dict(found["types"])
     assert status == "object" and reason == "r"
     assert types == {
         "a": "integer", "b": "number", "c": "string", "d": "null", "e": "array", "f": "object",
@@ -219,6 +221,44 @@ def test_inspect_types():
     assert "_dlq_reason" not in body
 
 
+def test_scanner_accepts_what_strict_json_is():
+    # Made-up texts from random pieces, judged by Python's own parser.
+    pieces = ['{', '}', '[', ']', ',', ',', ':', '"a"', '"b\\n"', '1', '-0', '01', '1.5', '1e9', '.5', 'true', 'null', 'nul', ' ', '\n', '"', '\\', '"\\ud800"']
+    r, valid = random.Random(1), 0
+    for _ in range(30_000):
+        text = "".join(r.choice(pieces) for _ in range(r.randint(1, 9)))
+        try:
+            json.loads(text)
+            expected = True
+        except ValueError:
+            expected = False
+        assert (scan(text) is not None) == expected, text
+        valid += expected
+    assert valid > 1000
+
+
+def test_any_valid_json_is_routed_by_its_own_fields(spark):
+    # Made-up messages whose other fields are more than common parsers take.
+    image = '"emp_id":%s,"emp_salary":20000,"action_id":5,"emp_FN":"A","x":%s}'
+    extras = ["9" * 2000, "9" * 5000, "[" * 1200 + "]" * 1200, "[" * 20000 + "]" * 20000, "1e400", '"\\ud800"', "12345678901234567890", '{"a":1,"a":2}', '"  _dlq_reason "']
+    values = ["{" + image % (i, x) for x in extras for i in (1, -1)]
+    got = {r["offset"]: (r["outcome"], r["detail"]) for r in M.route_events(_topic(spark, [v.encode() for v in values])).collect()}
+    assert got == {i: ("dlq", "negative emp_id") if i % 2 else ("upsert", "") for i in range(len(values))}
+    assert {r.status for r in M.decode_messages(_topic(spark, [v.encode() for v in values])).collect()} == {"object"}
+    # Fields keep their text, so that no value changes on the way to the dead letters.
+    payloads = {r.offset: r.payload for r in M.annotate_dead_letters(_topic(spark, [v.encode() for v in values])).collect()}
+    assert all(payloads[i].replace(" ", "") == (values[i][:-1] + ',"_dlq_reason":"negative emp_id"}').replace(" ", "") for i in range(1, len(values), 2))
+    numbers = ["1" + "0" * 3000, "-" + "1" * 2000, "20061231" + "0" * 50]
+    sent = [b'{"emp_id":%s,"action_id":1}' % n.encode() for n in numbers[:2]] + [b'{"emp_id":1,"emp_dob":%s}' % numbers[2].encode()]
+    assert [r.detail for r in M.route_events(_topic(spark, sent)).orderBy("offset").collect()] == ["bad_integer", "negative emp_id", "dob < 2007-01-01"]
+
+
+def test_earlier_reason_is_replaced_wherever_it_stands(spark):
+    values = ['{"_dlq_reason":"old","emp_id":-1}', '{"emp_id":-1.5,"_dlq_reason":{"a":1.0}}', ' { "emp_id":-1 , "_dlq_reason":null } ', '{"\\u005fdlq_reason":"old","emp_id":-1}']
+    got = [json.loads(r.payload, object_pairs_hook=list) for r in M.annotate_dead_letters(_topic(spark, [v.encode() for v in values])).orderBy("offset").collect()]
+    assert got == [[("emp_id", i), ("_dlq_reason", "negative emp_id")] for i in (-1, -1.5, -1, -1)]
+
+
 def test_normalize_events(spark):
     vals = [
         b'{"emp_id":" 7 ","emp_salary":10000.9,"action":" Update "}',

@@ -70,7 +70,7 @@ def test_valid_json_that_text_columns_cannot_hold(spark):
     messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     routed = M.route(M.decode(messages)).select("outcome", "detail").collect()
     assert [tuple(r) for r in routed] == [("dlq", "negative emp_id")] * 4
-    assert inspect_text('{"a":-1e999}')[3] == {"a": "number"}
+    assert dict(inspect_text('{"a":-1e999}')["types"]) == {"a": "number"}
 
 
 def test_compacted_stream_equals_batch(spark, sf001, folder_tables):
