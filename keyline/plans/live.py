@@ -6,9 +6,10 @@ themselves are never changed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline import spec
@@ -18,10 +19,13 @@ from keyline.operators import erasure as ER
 from keyline.operators import live_topic as LT
 from keyline.operators import messages as M
 from keyline.operators import quality as Q
+from keyline.operators import sent_ids as SI
 from keyline.plans.replication import _out, routed_messages, write_refused_messages
 from keyline.session import materialize
 from keyline.sources import tables
 from keyline.sources import topic as TS
+from keyline.sources.versions import VersionedTable
+from keyline.streaming.jobs import publish_batch_handler
 
 
 def city_required_rules() -> list[tuple[Column, str]]:
@@ -95,6 +99,62 @@ def republish_missed_changes_job(spark: SparkSession, data_dir: str, out_dir: st
     )
 
 
+class CommitPublisher:
+    """Publishes changes as they are committed: each once, however late and under whatever number.
+
+    A run is named by its number. Its messages are written before its sent numbers are remembered, so a run that was stopped
+    in between replaces its own messages when it is repeated, and a finished run does nothing.
+    """
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.sent = VersionedTable(spark, f"{out}/sent")
+        self.publish = publish_batch_handler(spark, f"{out}/topic")
+
+    def run(self, committed: DataFrame, number: int) -> None:
+        """Send the changes of ``committed`` that no earlier run sent."""
+        last = self.sent.current()
+        if last is not None and last[0] >= number:
+            return
+        sent = None if last is None else last[1]
+        todo = SI.unsent(committed, sent)
+        self.publish(todo, number)
+        self.sent.write(SI.bitmaps(todo, sent), number)
+
+
+_FIRST_DAY = dt.date(1970, 1, 1)
+#: The run after all days, for changes whose commit time is unknown.
+_LAST_RUN = 10**9
+
+
+def publish_late_commits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the log after the end of each day with commits, then what has no commit time.
+
+    Returns each message with the day of its run, and whether an earlier run had sent a higher number. Run again with the same
+    ``out_dir``, it goes on after the last finished run.
+    """
+    out = _out(spark, out_dir, "publish-commits")
+    commits = tables.change_commits(spark, data_dir).groupBy("action_id").agg(F.min("committed_at").alias("committed_at"))
+    day = F.datediff(F.to_date("committed_at"), F.lit(_FIRST_DAY)).cast("bigint")
+    timed = tables.changelog(spark, data_dir).join(commits, "action_id", "left").withColumn("run", F.coalesce(day, F.lit(_LAST_RUN)))
+    timed = materialize(timed.drop("committed_at"), "timed-changes", partition_by=["run"])
+    publisher = CommitPublisher(spark, out)
+    for row in timed.select("run").distinct().orderBy("run").collect():
+        publisher.run(timed.where(F.col("run") <= row.run).drop("run"), row.run)
+
+    topic = spark.read.parquet(f"{out}/topic").select(
+        F.get_json_object(F.col("value").cast("string"), "$.action_id").cast("bigint").alias("action_id"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), F.col("batch").cast("bigint").alias("run"),
+    )
+    # One row per run.
+    runs = topic.groupBy("run").agg(F.max("action_id").alias("top"))
+    before = F.max("top").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    runs = F.broadcast(runs.select("run", before.alias("highest")))
+    return topic.join(runs, "run").select(
+        "action_id", "key", "value", F.when(F.col("run") < _LAST_RUN, F.date_add(F.lit(_FIRST_DAY), F.col("run").cast("int"))).alias("run_day"),
+        F.coalesce(F.col("action_id") < F.col("highest"), F.lit(False)).alias("late"),
+    )
+
+
 def erase_departed_staff_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every store that keeps changes without the employees who left; report what went.
 
