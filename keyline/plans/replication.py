@@ -28,6 +28,7 @@ from keyline.operators import topics as TP
 from keyline.session import checkpoint_root, materialize, output_dir
 from keyline.sources import tables
 from keyline.sources import topic as TS
+from keyline.sources.buckets import BucketedTable
 
 CHANGE_TOPIC = "hr.staff.cdc"
 BACKFILL_TOPIC = "hr.staff.cdc.backfill"
@@ -59,14 +60,18 @@ def replicate_changelog_job(
 
 
 def write_replica_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the change-log replica to a destination table twice (a retry) and read it back."""
+    """Write the change-log replica to a destination table in two batches and read it back.
+
+    The table stands in buckets of keys, and a batch rewrites only those that it touches. Run again with the same ``out_dir``, the
+    job merges the same changes and the table stays as it is.
+    """
     out = _out(spark, out_dir, "write-replica")
-    replica = CL.replicate_changelog(tables.changelog(spark, data_dir)).select(
-        F.col("emp_id").cast("bigint"), "first_name", "last_name", F.col("dob").cast("date"),
-        "city", F.col("salary").cast("int"), F.col("action_id").cast("bigint"),
-    )
-    TS.write_table(replica, f"{out}/replica")
-    return TS.write_table(replica, f"{out}/replica")
+    log = tables.changelog(spark, data_dir)
+    middle = F.lit(CL.lower_median(log))
+    table = BucketedTable(spark, f"{out}/replica", spec.CHANGELOG_DDL, "emp_id", F.col("action_id"))
+    for batch_id, part in enumerate([F.col("action_id") <= middle, F.col("action_id") > middle]):
+        table.merge(CL.latest_change_per_key(log.where(part)), batch_id)
+    return CL.replica_from_latest(table.read())
 
 
 def compact_changelog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

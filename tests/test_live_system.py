@@ -113,4 +113,4 @@ def test_mirror_is_the_same_in_any_batches(spark, sf001, tmp_path):
         changes = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(parts)
         source = tables.staff_base(spark, sf001)
         mirror.run_available(mirror.mirror_source(source, changes, out, trigger=mirror.AVAILABLE_NOW))
-    assert rows_of(mirror.Mirror(spark, out).replica.read()) == want
+    assert rows_of(mirror.Mirror(spark, out).replica()) == want

@@ -59,7 +59,7 @@ def test_mirror_resumes_after_a_stop_at_any_write(spark, tmp_path, monkeypatch):
         count[0], stop_at[0] = 0, stop
         changes = spark.readStream.schema(spec.CHANGELOG_DDL).parquet(log)
         jobs.run_available(mirror.mirror_source(source, changes, out, trigger=mirror.AVAILABLE_NOW))
-        return rows_of(mirror.Mirror(spark, out).replica.read())
+        return rows_of(mirror.Mirror(spark, out).replica())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     add(_log(1, 25))
