@@ -15,8 +15,9 @@ id and place. Everything here is DataFrame functions.
    without a match so far meet the others, so a large group of near copies costs
    one pair per line and token and not all pairs.
 
-Defined results: a null text stays null; lines without words are never removed; rows
-without an id keep all lines; ids must be unique.
+Defined results: a null text stays null; lines without words are never removed.
+:func:`remove_repeated_lines` needs unique ids, and rows without one keep all lines;
+:func:`cut_repeated_lines` takes any rows, in the order in which they are stored.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.session import materialize
+from keyline.session import materialize, numbered
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -71,17 +72,18 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     every = (
         _with_tokens(texts.select("doc", F.posexplode("lines").alias("line", "text")))
         .select(
-            F.struct("doc", "line").alias("at"), F.xxhash64("words").alias("key"), F.hash("words").alias("check"), F.size("tokens").alias("n"),
+            F.struct("doc", "line").alias("at"), F.xxhash64("words").alias("key"), F.hash("words").alias("check"),
             F.slice("tokens", F.lit(1), _prefix_length(F.size("tokens"), similarity)).alias("prefix"),
         )
     )
     every = materialize(every, "lines")
-    firsts = materialize(every.groupBy("key", "check").agg(F.min("at").alias("first")), "first-lines")
+    # Equal lines have equal prefixes, so a line that stands in many documents is screened once.
+    firsts = materialize(every.groupBy("key", "check", "prefix").agg(F.min("at").alias("first")), "first-lines")
 
     # Shuffled rows carry the hash of a line, which is shorter than its place.
     same = Window.partitionBy("token")
     screened = (
-        every.select("key", F.explode("prefix").alias("token"))
+        firsts.select("key", F.explode("prefix").alias("token"))
         .withColumn("shared", F.min("key").over(same) != F.max("key").over(same)).where("shared")
         .select("key").distinct()
     )
@@ -135,7 +137,7 @@ def removed_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rest = matched(postings.where(F.col("at") != F.col("head")).join(near, "at", "left_anti"), False)
     near = near.unionByName(rest).select(F.col("at").alias("first"), F.lit(True).alias("near"))
 
-    marked = firsts.join(near, "first", "left")
+    marked = firsts.drop("prefix").join(near, "first", "left")
     gone = every.select("at", "key", "check").join(marked, ["key", "check"]).where("near or at != first")
     return gone.groupBy("at.doc").agg(F.sort_array(F.collect_list("at.line")).alias("removed"))
 
@@ -148,3 +150,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return joined.withColumn(
         text_col, F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     ).withColumn("removed_lines", F.coalesce("__removed", F.array().cast("array<int>"))).drop("__doc", "__removed")
+
+
+def cut_repeated_lines(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with its own columns and the remaining lines as text.
+
+    Ids play no part, so they may be null or repeat: each row is a document of its own.
+    """
+    return remove_repeated_lines(numbered(docs, "numbered-documents"), "__row", text_col, similarity).select(docs.columns)

@@ -94,8 +94,9 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     passes = int(target // size + 1e-9) if size else 0
     rest = min(size, max(0, round(target - passes * size)))
-    rows = rows.sort_values("size").assign(passes=passes, extra=0)
+    rows = rows.sort_values("size")
     some = rows["size"].to_numpy() > 0
+    rows = rows.assign(passes=np.where(some, passes, 0).astype(np.int32), extra=0)
     rows.loc[some, "extra"] = fill(rows["size"].to_numpy()[some], rows["n"].to_numpy()[some], rest)
     return rows[["source", "size", "passes", "extra"]]
 
