@@ -30,7 +30,8 @@ def latest_upserts(changes: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -
 
 def apply_deletes(target: DataFrame, deletes: DataFrame) -> DataFrame:
     """Rows of ``target`` whose key no delete names; repeated deletes act once."""
-    return target.join(deletes.select("emp_id"), "emp_id", "left_anti").select(*spec.TABLE_COLUMNS)
+    # One row per key before the join, so that a key deleted many times does not fill one task.
+    return target.join(deletes.select("emp_id").distinct(), "emp_id", "left_anti").select(*spec.TABLE_COLUMNS)
 
 
 def apply_updates(target: DataFrame, upserts: DataFrame) -> DataFrame:

@@ -70,19 +70,6 @@ def partition_of(key: Column, partitions: int) -> Column:
     return F.pmod(F.crc32(key.cast("binary")), F.lit(partitions)).cast("int")
 
 
-def publish_keyed(changes: DataFrame, partitions: int = 3, buckets: int | None = None) -> DataFrame:
-    """Assign each change a partition (by key) and a gap-free offset within it.
-
-    Offsets follow action_id inside each partition; they are numbered per
-    (partition, action_id range) so one busy partition is not numbered on a
-    single task.
-    """
-    keyed = changes.select("action_id", message_key(F.col("emp_id")).alias("key"))
-    keyed = keyed.withColumn("partition", partition_of(F.col("key"), partitions))
-    numbered = ordering.number_rows(keyed, "action_id", ["partition"], name="__n", buckets=buckets)
-    return numbered.select("action_id", "key", "partition", (F.col("__n") - 1).alias("offset"))
-
-
 # ---------------------------------------------------------------- consumer side
 
 

@@ -50,15 +50,15 @@ def _misra_gries(capacity: int):
         rows = 0
         for batch in batches:
             rows += len(batch)
-            vc = batch["emp_id"].dropna().astype("int64").value_counts()
+            vc = batch.loc[batch["known"], "emp_id"].value_counts()
             counters = counters.add(vc, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
         out = pd.DataFrame({"emp_id": counters.index.astype("int64"), "cnt": counters.values.astype("int64")})
-        out["total"] = 0
-        yield pd.concat([out, pd.DataFrame({"emp_id": [None], "cnt": [0], "total": [rows]})], ignore_index=True)
+        yield out.assign(total=0)
+        yield pd.DataFrame({"emp_id": pd.array([None], "Int64"), "cnt": [0], "total": [rows]})
 
     return run
 
@@ -72,7 +72,9 @@ def approx_hot_keys(changes: DataFrame, capacity: int = 2000, support: float = 0
     its estimate reaches ``support * N`` minus that bound, so every key at or
     above ``support`` is present and none far below it.
     """
-    summaries = changes.select("emp_id").mapInPandas(_misra_gries(capacity), _MG_SCHEMA)
+    # Pandas would turn a batch of ids with NULLs into floats, which can't hold large ids.
+    ids = changes.select(F.coalesce("emp_id", F.lit(0)).cast("long").alias("emp_id"), F.col("emp_id").isNotNull().alias("known"))
+    summaries = ids.mapInPandas(_misra_gries(capacity), _MG_SCHEMA)
     merged = summaries.groupBy("emp_id").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
     n = merged.where(F.col("emp_id").isNull()).select(F.sum("total")).scalar()
     threshold = n * F.lit(support - 1.0 / (capacity + 1))

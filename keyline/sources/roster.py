@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from keyline import spec
 from keyline.functions.rules import WHITESPACE_CLASS
 
-HEADER = "Employee ID,First Name,Last Name,Date of Birth,City,Salary"
 # Split on commas that are followed by an even number of double quotes.
 _SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _MDY = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
@@ -81,11 +80,6 @@ def load_seed_csv(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(F.col("cause").isNull()).select("line_no", *spec.TABLE_COLUMNS)
 
 
-def roster_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that do not parse, with line_no, the raw line and the cause."""
-    return classify_lines(lines).where(F.col("cause").isNotNull()).select("line_no", "line", "cause")
-
-
 def repeated_ids(parsed: DataFrame) -> DataFrame:
     """emp_id values found on more than one parsed line, with the line count."""
     return (
@@ -93,14 +87,3 @@ def repeated_ids(parsed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"), F.min("line_no").alias("first_line_no"))
         .where(F.col("lines") > 1)
     )
-
-
-def read_seed_lines(spark, path: str) -> DataFrame:
-    """Read a seed CSV file as (line_no, line) rows, numbering lines in file order.
-
-    Line numbers come from each split's start and the position inside it,
-    so the read stays parallel; they increase in file order but have gaps.
-    """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    pos = F.monotonically_increasing_id()
-    return raw.select(pos.alias("line_no"), F.col("value").alias("line"))
