@@ -17,7 +17,6 @@ from keyline.operators import changelog as CL
 from keyline.operators import commits as CM
 from keyline.operators import erasure as ER
 from keyline.operators import live_topic as LT
-from keyline.operators import messages as M
 from keyline.operators import quality as Q
 from keyline.operators import sent_ids as SI
 from keyline.plans.replication import _out, routed_messages, write_refused_messages

@@ -9,7 +9,6 @@ parameterise a query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyline import spec
 from keyline.operators import apply as AP
