@@ -227,7 +227,7 @@ def dlq_reason_summary(dead_letters: DataFrame) -> DataFrame:
     )
     return per_payload.groupBy("reason").agg(
         F.sum("n").cast("bigint").alias("entries"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"),
+        F.count("value").cast("bigint").alias("distinct_payloads"),
         F.min("lo").alias("first_seen"),
         F.max("hi").alias("last_seen"),
     )

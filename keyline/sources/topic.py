@@ -133,9 +133,13 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
     )
 
 
-def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str], streaming: bool = False) -> DataFrame:
-    """Subscribe to Kafka topics from the earliest offset (batch or streaming)."""
+def read_kafka(
+    spark: SparkSession, bootstrap_servers: str, topics: list[str], streaming: bool = False, batch_messages: int | None = None
+) -> DataFrame:
+    """Subscribe to Kafka topics from the earliest offset; a stream takes at most ``batch_messages`` at a time."""
     reader = spark.readStream if streaming else spark.read
+    if streaming and batch_messages:
+        reader = reader.option("maxOffsetsPerTrigger", batch_messages)
     return (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
