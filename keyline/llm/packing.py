@@ -17,11 +17,16 @@ def pack(arrays: list[np.ndarray]) -> bytes:
     """Compress arrays together; :func:`unpack` gives them back by the same types.
 
     The first bytes of all numbers stand together, then the second ones, and so on,
-    so the zeros of small numbers take no room.
+    so the zeros of small numbers take no room. Each such group is a block of its own, as the low bytes
+    of hashes look random and would spoil the code of the others.
     """
     sizes = np.array([len(a) for a in arrays], np.int64).tobytes()
-    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in arrays]
-    return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(planes))
+    frame = zstandard.ZstdCompressor(level=1).compressobj(size=len(sizes) + sum(a.nbytes for a in arrays))
+    out = [frame.compress(sizes)]
+    for a in arrays:
+        for plane in a.view(np.uint8).reshape(len(a), a.itemsize).T:
+            out += [frame.compress(plane.tobytes()), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join(out) + frame.flush()
 
 
 def unpack(row: bytes, types: list[type]) -> list[np.ndarray]:
