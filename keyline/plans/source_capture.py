@@ -21,7 +21,7 @@ from keyline.sources import roster, tables
 from keyline.sources import topic as TS
 
 
-def _append_to_log(spark: SparkSession, changes: DataFrame, data_dir: str, order_col: str, out: str) -> DataFrame:
+def append_to_log(spark: SparkSession, changes: DataFrame, data_dir: str, order_col: str, out: str) -> DataFrame:
     """Number ``changes`` after the log's maximum and append them to the log; returns the numbered changes.
 
     Earlier captures in ``out`` count as part of the log. With ``out`` set to the folder of the
@@ -49,7 +49,7 @@ def sequence_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Number the snapshot diff after the log's maximum, in emp_id order, and append it."""
     out = _out(spark, out_dir, "sequence-changes")
     diff = CP.capture_snapshot_diff(tables.staff_base(spark, data_dir), tables.staff_now(spark, data_dir))
-    return _append_to_log(spark, diff, data_dir, "emp_id", out).select("action_id", "emp_id", "action", *spec.ATTRS)
+    return append_to_log(spark, diff, data_dir, "emp_id", out).select("action_id", "emp_id", "action", *spec.ATTRS)
 
 
 def assign_surrogate_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def capture_source_edits_job(spark: SparkSession, data_dir: str, out_dir: str |
     rep = materialize(rep, "capture-replay")
     changes = TS.write_table(CP.changes_from_replay(rep).select(*CP.CAPTURE_COLUMNS), f"{out}/changes")
     TS.write_table(CP.table_after_replay(base, rep), f"{out}/source_table")
-    _append_to_log(spark, changes, data_dir, "edit_seq", out)
+    append_to_log(spark, changes, data_dir, "edit_seq", out)
     return changes
 
 
@@ -112,7 +112,7 @@ def edits_to_replica_job(
     base = tables.staff_base(spark, data_dir)
     rep = CP.replay_statements(base, tables.staff_edits(spark, data_dir), {"INSERT", "UPDATE", "DELETE"}, True)
     changes = materialize(_with_reason(CP.changes_from_replay(rep), rules), "captured-changes")
-    _append_to_log(spark, changes.drop("reason"), data_dir, "edit_seq", out)
+    append_to_log(spark, changes.drop("reason"), data_dir, "edit_seq", out)
     TS.write_batch(changes.where(F.col("reason") != ""), f"{out}/dead_letters", 0)
     accepted = changes.where(F.col("reason") == "").withColumn("action", R.normalize_action(F.col("action")))
     latest = ordering.latest_per_key(accepted.drop("reason"), ["emp_id"], "edit_seq")
@@ -135,7 +135,7 @@ def sync_replica_from_snapshots_job(
     base = tables.staff_base(spark, data_dir)
     now = tables.staff_now(spark, data_dir)
     diff = materialize(_with_reason(CP.capture_snapshot_diff(base, now), rules), "snapshot-diff")
-    _append_to_log(spark, diff.drop("reason"), data_dir, "emp_id", out)
+    append_to_log(spark, diff.drop("reason"), data_dir, "emp_id", out)
     TS.write_batch(diff.where(F.col("reason") != ""), f"{out}/dead_letters", 0)
     accepted = diff.where(F.col("reason") == "").withColumn("action", R.normalize_action(F.col("action")))
     return TS.write_table(AP.apply_latest(base, accepted.drop("reason")), f"{out}/replica")
