@@ -88,9 +88,12 @@ def searches(items: Iterable[tuple[object, str | None]], window: int = WINDOW) -
 
 
 def _passes(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[list[Search]]:
-    """The benchmark's searches, for at most about ``PASS_BYTES`` of its text at a time."""
+    """The benchmark's searches, for at most about ``PASS_BYTES`` of its text at a time; one empty pass if it has none.
+
+    Take them one by one: the next pass is built only when it is asked for.
+    """
     items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").distinct()
-    n = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
+    n = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES))
     for k in range(n):
         yield searches(((r.id, r.text) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()), window)
 
@@ -122,7 +125,7 @@ def find_contamination(
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = given.schema["id"].dataType.simpleString()
     out = None
-    for held in [*_passes(benchmark, item_col, item_text_col, window)] or [[]]:
+    for held in _passes(benchmark, item_col, item_text_col, window):
         shared = docs.sparkSession.sparkContext.broadcast(held)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

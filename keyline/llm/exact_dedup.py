@@ -25,9 +25,13 @@ from xxhash import xxh64_intdigest
 
 from keyline.session import materialize
 
-#: The top bits of a fingerprint that choose a filter block.
-BLOCK_BITS = 8
-_REST = 64 - BLOCK_BITS
+#: A filter block holds about so many fingerprints; there are at least 256 blocks.
+BLOCK_ROWS = 1 << 20
+
+
+def block_bits(rows: int) -> int:
+    """How many top bits of a fingerprint choose its filter block, for a table of so many rows."""
+    return max(8, (rows // BLOCK_ROWS).bit_length())
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,14 +62,15 @@ def merge_filter(remainders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
 
 def repeated_marks(marks: DataFrame) -> DataFrame:
     """``mark`` of every fingerprint that ``marks (mark)`` holds more than once."""
+    low_bits = 64 - block_bits(marks.count())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             h = batch.column("mark").to_numpy(zero_copy_only=False).view(np.uint64)
             h, n = merge_filter(h, np.ones(len(h), np.int64))
-            blocks = (h >> np.uint64(_REST)).astype(np.int32)
+            blocks = (h >> np.uint64(low_bits)).astype(np.int32)
             cuts = np.append(np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])), len(h)) if len(h) else [0]
-            rest = h & np.uint64((1 << _REST) - 1)
+            rest = h & np.uint64((1 << low_bits) - 1)
             spans = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays([
                 pa.array([int(blocks[a]) for a, _ in spans], pa.int32()),
@@ -78,7 +83,7 @@ def repeated_marks(marks: DataFrame) -> DataFrame:
             np.concatenate([np.frombuffer(x, np.uint64) for x in parts["remainders"].to_pylist()]),
             np.concatenate([np.frombuffer(x, np.int64) for x in parts["counts"].to_pylist()]),
         )
-        again = rest[n > 1] | (np.uint64(key[0].as_py()) << np.uint64(_REST))
+        again = rest[n > 1] | (np.uint64(key[0].as_py()) << np.uint64(low_bits))
         return pa.table({"mark": again.view(np.int64)})
 
     filters = marks.select("mark").mapInArrow(build, "block int, remainders binary, counts binary")

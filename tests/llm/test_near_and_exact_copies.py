@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from keyline.llm import exact_dedup, simhash
@@ -105,7 +106,10 @@ def test_exact_copies_without_an_id(spark):
     assert sorted(((r.id, r.keep_id, r.group_size, r.kept) for r in found), key=str) == sorted(expected, key=str)
 
 
-def test_filters_merge_without_loss(spark):
+@pytest.mark.parametrize("block_rows", [1 << 20, 1])
+def test_filters_merge_without_loss(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(exact_dedup, "BLOCK_ROWS", block_rows)
+    assert exact_dedup.block_bits(550) == (8 if block_rows > 1 else 10)
     r = random.Random(3)
     marks = [r.getrandbits(64) - 2**63 for _ in range(500)]
     rows = [(m,) for m in marks + marks[:40] + marks[:10]]
