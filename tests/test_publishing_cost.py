@@ -1,4 +1,4 @@
-"""What publishing costs: Spark jobs for each round."""
+"""What publishing costs: shuffles for each message, and Spark jobs for each round."""
 
 from __future__ import annotations
 
@@ -20,3 +20,9 @@ def test_more_rounds_take_no_more_jobs(spark, sf001, tmp_path):
 
     assert jobs(10) <= jobs(200) + 10
     assert topic.read_topic(spark, f"{tmp_path}/10/topic").count() == log.count()
+
+
+def test_messages_are_shuffled_once(spark, sf001):
+    messages = topic.changes_to_messages(tables.changelog(spark, sf001).where("action_id % 10 < 2"), "t")
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
