@@ -3,10 +3,9 @@
 A language keeps the terms that enough of its documents use. Each source gives each kept term a smoothed share
 of its words, in billionths. Two sources differ by the sum of the differences of all shares.
 
-Most terms are rare, and their counts in a source take few values. So the vocabulary is cut into blocks of
-terms of like frequency, each block is sorted so that equal counts stand together, and each
-source becomes a short column of runs. Two columns are compared run by run where their boundaries
-meet: one difference, times the length of the run.
+A source uses so many terms that a row for each would cost more than the counting. So the terms are dealt by hash over
+parts, and each chunk of texts sends one packed row of terms and counts to every part. A part adds them
+up and keeps the terms in use, and once all totals are known it compares the sources over its own terms.
 
 Defined results: null text, language and source count as empty strings; a source without terms takes part with
 counts of zero; without kept terms all differences are 0; repeated rows count each time; an
@@ -19,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.packing import cuts
-from keyline.llm.text_arrays import chunks, words
+from keyline.llm.packing import cuts, pack, unpack
+from keyline.llm.text_arrays import chunks, span_hashes, words
 from keyline.session import materialize
 
 #: A language keeps the terms that so many of its documents use.
@@ -33,9 +31,15 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 SCALE = 1_000_000_000
 SMOOTHING = 5
-#: Terms in a block, about.
+#: Bytes of text for each part of the terms, about.
+PART_BYTES = 32 << 20
+#: So many terms are compared at a time.
 BLOCK_TERMS = 2048
 _CHUNK_BYTES = 1 << 22
+#: Letters of all terms, length of each, cells of each; group, occurrences and documents of each cell.
+_COUNTED = [np.uint8, np.int32, np.int32, np.int32, np.int32, np.int32]
+#: The same for kept terms, with a cell's source and occurrences.
+_KEPT = [np.uint8, np.int32, np.int32, np.int32, np.int64]
 
 #: Letters and all non-ASCII bytes, with A-Z lower-cased.
 LETTERS = np.zeros(256, np.uint8)
@@ -71,8 +75,26 @@ SELECT lang, source, part, item, CAST(value AS BIGINT) AS value, CAST(rank AS IN
 """
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, docs`` of ``docs (lang, source, text)``: occurrences, and documents that have the term."""
+def _terms(letters: np.ndarray, lengths: np.ndarray) -> pa.LargeStringArray:
+    """Terms that stand end to end in ``letters``."""
+    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(letters)))
+
+
+def _letters(terms: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of ``terms`` end to end, and where each term begins, with the end of the last."""
+    _, ends, data = terms.buffers()
+    ends = np.frombuffer(ends, np.int64)[terms.offset : terms.offset + len(terms) + 1]
+    letters = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return letters[ends[0] : ends[-1]], ends - ends[0]
+
+
+def term_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """``part, langs, sources, counts``: the terms of each chunk of ``docs (lang, source, text)`` that belong to a part.
+
+    ``counts`` packs, for each term and each group (language and source) of the chunk that uses it, its occurrences and
+    the documents that have it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,62 +102,128 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 found = words(chunk, LETTERS)
                 if not len(found.starts):
                     continue
-                ends = np.append(0, np.cumsum(found.ends - found.starts))
-                letters = found.lowered[found.lowered != 0]
-                terms = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)).dictionary_encode()
-                n_terms = len(terms.dictionary)
+                used = _terms(found.lowered[found.lowered != 0], found.ends - found.starts).dictionary_encode()
+                letters, ends = _letters(used.dictionary)
+                part = ((span_hashes(letters, ends[:-1], ends[1:]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                place = np.empty_like(order)
+                place[order] = np.arange(len(order))
+                letters, ends = _letters(used.dictionary.take(pa.array(order)))
+
                 rows = batch.slice(chunk.first_row, len(chunk.offsets) - 1)
                 group = {}
                 of_text = np.array([group.setdefault(x, len(group)) for x in zip(rows.column("lang").to_pylist(), rows.column("source").to_pylist())])
                 text = np.repeat(np.arange(len(of_text)), np.diff(found.first))
-                each, n = np.unique(text * n_terms + terms.indices.to_numpy(), return_counts=True)
-                cells, cell = np.unique(of_text[each // n_terms] * n_terms + each % n_terms, return_inverse=True)
-                of_group = pa.array(cells // n_terms)
+                each, n = np.unique(text * len(order) + place[used.indices.to_numpy()], return_counts=True)
+                cells, cell = np.unique(each % len(order) * len(group) + of_text[each // len(order)], return_inverse=True)
+                n, having = np.bincount(cell, n).astype(np.int32), np.bincount(cell).astype(np.int32)
+                of_term, of_group = cells // len(group), (cells % len(group)).astype(np.int32)
+                width = np.bincount(of_term, minlength=len(order)).astype(np.int32)
+
+                at = cuts(part[order])
+                edges = np.searchsorted(of_term, at)
+                lengths = np.diff(ends).astype(np.int32)
+                packed = [
+                    pack([letters[ends[a] : ends[b]], lengths[a:b], width[a:b], of_group[c:d], n[c:d], having[c:d]])
+                    for a, b, c, d in zip(at, at[1:], edges, edges[1:])
+                ]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([lang for lang, _ in group], pa.string()).take(of_group), pa.array([source for _, source in group], pa.string()).take(of_group),
-                    terms.dictionary.take(pa.array(cells % n_terms)).cast(pa.string()), pa.array(np.bincount(cell, n).astype(np.int64)), pa.array(np.bincount(cell)),
-                ], ["lang", "source", "term", "n", "docs"])
+                    pa.array(part[order][at[:-1]]), pa.array([[lang for lang, _ in group]] * len(packed), pa.list_(pa.string())),
+                    pa.array([[source for _, source in group]] * len(packed), pa.list_(pa.string())), pa.array(packed, pa.binary()),
+                ], ["part", "langs", "sources", "counts"])
+
+    return docs.select("lang", "source", "text").mapInArrow(count, "part long, langs array<string>, sources array<string>, counts binary")
 
-    found = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
+def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
+    """``lang, terms, sources, totals, counts``: the terms of each part that enough documents of a language have.
 
-def _share(n: str, total: str) -> str:
-    """SQL for the smoothed share of ``n`` words in ``total``, over decimals so that no count is too large."""
-    return f"1 + {SCALE}BD * ({n} + {SMOOTHING}) div ({total} + {SMOOTHING} * terms)"
+    ``terms`` is their number, and ``totals`` has how often each of ``sources`` uses them.
+    """
 
+    def keep(rows: pa.Table) -> pa.Table:
+        sent = [unpack(row, _COUNTED) for row in rows["counts"].to_pylist()]
+        listed = [list(zip(*x)) for x in zip(rows["langs"].to_pylist(), rows["sources"].to_pylist())]
+        groups = sorted(set().union(*listed))
+        number = {g: i for i, g in enumerate(groups)}
+        langs = sorted({lang for lang, _ in groups})
+        lang_of = np.searchsorted(np.array(langs, object), np.array([lang for lang, _ in groups], object))
+        group = np.concatenate([np.array([number[g] for g in own])[s[3]] for own, s in zip(listed, sent)])
+        letters, lengths, width, _, n, having = (np.concatenate(x) for x in zip(*sent))
+        every = _terms(letters, lengths).dictionary_encode()
+        cell = np.repeat(every.indices.to_numpy().astype(np.int64), width) * len(groups) + group
 
-def _runs(counts: np.ndarray, total: int, terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of equal counts begin, with the end of the column, and the share that each run has."""
-    at = cuts(counts)
-    return at, np.array([1 + SCALE * (int(n) + SMOOTHING) // (total + SMOOTHING * terms) for n in counts[at[:-1]]], np.int64)
+        order = np.argsort(cell)
+        at = cuts(cell[order])[:-1]
+        cell = cell[order[at]]
+        n, having = (np.add.reduceat(x[order], at, dtype=np.int64) for x in (n, having))
+        term, group = cell // len(groups), cell % len(groups)
+        lang = lang_of[group]
+        # Cells are in order of term, then language, then source.
+        at = cuts(term * len(langs) + lang)
+        enough = np.repeat(np.add.reduceat(having, at[:-1]) >= least_documents, np.diff(at))
+        out = []
+        for i in np.unique(lang[enough]).tolist():
+            own = enough & (lang == i)
+            at = cuts(term[own])
+            letters, ends = _letters(every.dictionary.take(pa.array(term[own][at[:-1]])))
+            used, source = np.unique(group[own], return_inverse=True)
+            out.append({
+                "lang": langs[i], "terms": len(at) - 1, "sources": [groups[g][1] for g in used],
+                "totals": np.bincount(source, n[own]).astype(np.int64).tolist(),
+                "counts": pack([letters, np.diff(ends).astype(np.int32), np.diff(at).astype(np.int32), source.astype(np.int32), n[own]]),
+            })
+        return pa.Table.from_pylist(out, pa.schema([
+            ("lang", pa.string()), ("terms", pa.int64()), ("sources", pa.list_(pa.string())), ("totals", pa.list_(pa.int64())), ("counts", pa.binary()),
+        ]))
 
+    return counts.groupBy("part").applyInArrow(keep, "lang string, terms long, sources array<string>, totals array<long>, counts binary")
 
-def _difference(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> int:
-    at = np.union1d(a[0], b[0])
-    share = lambda runs: runs[1][np.searchsorted(runs[0], at[:-1], side="right") - 1]
-    return int((np.abs(share(a) - share(b)) * np.diff(at)).sum())
 
+def _shares(counts: np.ndarray, total: int, terms: int) -> np.ndarray:
+    """The smoothed share of each count in ``total`` words, over Python's integers so that no count is too large."""
+    found, at = np.unique(counts, return_inverse=True)
+    return np.array([1 + SCALE * (n + SMOOTHING) // (total + SMOOTHING * terms) for n in found.tolist()], np.int64)[at]
 
-def _compare(block: pa.Table) -> pa.Table:
-    """``source, item, value`` for each two sources, over the terms of one block.
 
-    Rows without a term list the sources, with the size of each in ``n``.
-    """
-    listed = pc.is_null(block["term"])
-    heads, cells = block.filter(listed).sort_by("source"), block.filter(pc.invert(listed))
-    sources, totals, terms = heads["source"].to_pylist(), heads["n"].to_pylist(), heads["terms"][0].as_py()
-    column = pc.index_in(cells["source"], heads["source"]).to_numpy()
-    named = pa.concat_arrays(cells["term"].chunks or [pa.array([], pa.string())]).dictionary_encode()
-    counts = np.zeros((len(sources), len(named.dictionary)), np.int64)
-    counts[column, named.indices.to_numpy()] = cells["n"].to_numpy()
-    counts = counts[:, np.lexsort(counts)]
-    runs = [_runs(c, total, terms) for c, total in zip(counts, totals)]
-    pairs = [(i, j) for i in range(len(sources)) for j in range(i)]
-    return pa.table({
-        "source": pa.array([sources[i] for i, _ in pairs], pa.string()), "item": pa.array([sources[j] for _, j in pairs], pa.string()),
-        "value": pa.array([_difference(runs[i], runs[j]) for i, j in pairs], pa.int64()),
-    })
+def _compare(row: dict, top_terms: int, block_terms: int) -> Iterator[pa.Table]:
+    """``source, part, item, value`` over the kept terms of one row: each two sources, and the terms that a source uses most above its language."""
+    everyone, totals, terms = row["everyone"], row["source_totals"], row["lang_terms"]
+    differences = np.zeros((len(everyone), len(everyone)), np.int64)
+    if row["counts"] is not None:
+        letters, lengths, width, source, n = unpack(row["counts"], _KEPT)
+        number = {s: i for i, s in enumerate(everyone)}
+        source = np.array([number[s] for s in row["sources"]])[source]
+        term = np.repeat(np.arange(len(width)), width)
+        edges = np.append(0, np.cumsum(width))
+        whole = _shares(np.add.reduceat(n, edges[:-1]), sum(totals), terms)
+        for a in range(0, len(width), block_terms):
+            b = min(a + block_terms, len(width))
+            cells = slice(edges[a], edges[b])
+            counts = np.zeros((len(everyone), b - a), np.int64)
+            counts[source[cells], term[cells] - a] = n[cells]
+            shares = np.stack([_shares(c, total, terms) for c, total in zip(counts, totals)])
+            for i in range(1, len(everyone)):
+                differences[i, :i] += np.abs(shares[:i] - shares[i]).sum(axis=1)
+        named = _terms(letters, lengths)
+        order = np.argsort(source, kind="stable")
+        at = cuts(source[order])
+        for own in (order[a:b] for a, b in zip(at, at[1:])):
+            above = _shares(n[own], totals[source[own[0]]], terms) - whole[term[own]]
+            least = max(1, np.partition(above, -top_terms)[-top_terms]) if len(above) > top_terms else 1
+            best = above >= least
+            found = pa.table({"item": named.take(pa.array(term[own][best])).cast(pa.string()), "value": above[best]})
+            found = found.sort_by([("value", "descending"), ("item", "ascending")]).slice(0, top_terms)
+            yield _found(row["lang"], [everyone[source[own[0]]]] * len(found), "term", found["item"], found["value"])
+    i, j = np.tril_indices(len(everyone), -1)
+    names = pa.array(everyone, pa.string())
+    yield _found(row["lang"], names.take(pa.array(i)), "pair", names.take(pa.array(j)), differences[i, j])
+
+
+def _found(lang: str, source: object, part: str, item: object, value: object) -> pa.Table:
+    names = [pa.array([x] * len(source), pa.string()) for x in (lang, part)]
+    source = pa.array(source, pa.string()) if isinstance(source, list) else source
+    return pa.table({"lang": names[0], "source": source, "part": names[1], "item": item, "value": value})
 
 
 def divergence(
@@ -148,42 +236,31 @@ def divergence(
     the source uses most above its language's share.
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    counts = materialize(term_counts(texts), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
-    kept = materialize(kept.select("lang", "term", "total", F.length(F.bin("total")).alias("size")), "kept-terms")
-    used = materialize(counts.join(kept, ["lang", "term"]), "kept-counts")
-    langs = kept.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
-    groups = (
-        texts.select("lang", "source").distinct()
-        .join(used.groupBy("lang", "source").agg(F.sum("n").alias("source_total")), ["lang", "source"], "left").join(langs, "lang", "left")
-        .fillna(0, ["source_total", "lang_total", "terms"])
-    )
-    groups = materialize(groups, "sources")
-
-    # Terms of like frequency form blocks; every language has at least the empty block 0.
-    blocks = kept.groupBy("lang", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TERMS).alias("parts"))
-    heads = (
-        blocks.unionByName(groups.select("lang").distinct().select("lang", F.lit(0).alias("size"), F.lit(1).cast("long").alias("parts")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).join(groups, "lang")
-        .select("lang", "size", "block", "source", F.lit(None).cast("string").alias("term"), F.col("source_total").alias("n"), "terms")
-    )
-    cells = used.join(blocks, ["lang", "size"]).select(
-        "lang", "size", F.pmod(F.xxhash64("term"), "parts").alias("block"), "source", "term", "n", F.lit(0).cast("long").alias("terms")
+    groups = materialize(texts.groupBy("lang", "source").agg(F.sum(F.octet_length("text")).alias("bytes")), "sources")
+    parts = 1 + (groups.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES
+    kept = materialize(kept_terms(term_counts(texts, parts), least_documents), "kept-terms")
+
+    totals = kept.select("lang", F.explode(F.arrays_zip("sources", "totals")).alias("x")).groupBy("lang", F.col("x.sources").alias("source"))
+    langs = (
+        groups.join(totals.agg(F.sum("x.totals").alias("total")), ["lang", "source"], "left").fillna(0, ["total"])
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("all"))
+        .join(kept.groupBy("lang").agg(F.sum("terms").alias("lang_terms")), "lang", "left").fillna(0, ["lang_terms"])
+        .select("lang", F.col("all.source").alias("everyone"), F.col("all.total").alias("source_totals"), "lang_terms")
     )
+    langs = materialize(langs, "languages")
+    # The sources of a language without kept terms are compared too, over none.
+    blocks = kept.select("lang", "sources", "counts").unionByName(langs.select("lang"), allowMissingColumns=True)
+    block_terms = BLOCK_TERMS
 
-    def compare(key: tuple, block: pa.Table) -> pa.Table:
-        found = _compare(block)
-        return found.add_column(0, "lang", pa.array([key[0].as_py()] * len(found), pa.string()))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                for found in _compare(batch.slice(i, 1).to_pylist()[0], top_terms, block_terms):
+                    yield from found.to_batches()
 
-    pairs = (
-        heads.unionByName(cells).groupBy("lang", "size", "block").applyInArrow(compare, "lang string, source string, item string, value long")
-        .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    )
+    found = materialize(blocks.join(langs, "lang").mapInArrow(compare, "lang string, source string, part string, item string, value long"), "differences")
+    pairs = found.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     both = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     pairs = pairs.select("lang", both.alias("pair"), "value").select("lang", "pair.source", F.lit("pair").alias("part"), "pair.item", "value")
-    above = F.expr(f"({_share('n', 'source_total')}) - ({_share('total', 'lang_total')})")
-    terms = used.join(groups, ["lang", "source"]).select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), above.alias("value")
-    ).where("value > 0")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= top_terms))
+    return pairs.withColumn("rank", rank).unionByName(found.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= top_terms))

@@ -140,3 +140,16 @@ def test_source_divergence_equals_brute_force(spark, monkeypatch):
     found = source_divergence.divergence(docs, least_documents=5, top_terms=7)
     assert {tuple(x) for x in found.collect()} == expected
     assert source_divergence.divergence(docs.limit(0)).count() == 0
+
+
+def test_source_terms_travel_in_one_row_for_each_chunk_and_part(spark, monkeypatch):
+    docs = spark.range(90).selectExpr(
+        "if(id % 3 = 0, 'en', 'fr') AS lang", "concat('s', id % 4) AS source",
+        "concat_ws(' ', transform(sequence(0, 400 + id), x -> translate(string(x * (1 + id % 2)), '0123456789', 'abcdefghiÉ'))) AS text",
+    ).coalesce(1)
+    # Some 1,300 terms in 8 groups, dealt over 5 parts.
+    assert sorted(r.part for r in source_divergence.term_counts(docs, 5).select("part").collect()) == [0, 1, 2, 3, 4]
+    whole = set(source_divergence.divergence(docs).collect())
+    monkeypatch.setattr(source_divergence, "PART_BYTES", 5000)  # so that the terms fall into many parts
+    assert set(source_divergence.divergence(docs).collect()) == whole
+    assert {r.part for r in whole} == {"pair", "term"}
