@@ -259,7 +259,7 @@ def next_committed_offsets(read: DataFrame, group_id: str) -> DataFrame:
 
 def replay_dead_letters(dead_letters: DataFrame, rules: spec.Rules = spec.DEFAULT_RULES) -> DataFrame:
     """Route stored dead letters again (without their old reason) under ``rules``."""
-    routed = M.route(M.decode(dead_letters), rules)
+    routed = M.route(M.decode_to_route(dead_letters), rules)
     # An entry without text is no JSON object; unlike a topic's tombstones it must not pass unseen.
     empty = F.col("outcome") == "skip"
     return routed.select(
@@ -288,8 +288,8 @@ def merge_passing_dead_letters(
     aggregation with map-side partial aggregation, so a hot key costs one row
     per task before the shuffle.
     """
-    live = M.route(M.decode(messages), rules).withColumn("source", F.lit("topic"))
-    replayed = M.route(M.decode(dead_letters), replay_rules).withColumn("source", F.lit("dead_letter"))
+    live = M.route(M.decode_to_route(messages), rules).withColumn("source", F.lit("topic"))
+    replayed = M.route(M.decode_to_route(dead_letters), replay_rules).withColumn("source", F.lit("dead_letter"))
     routed = live.unionByName(replayed)
     latest = M.latest_acting(routed, carry=["source"], prefer=F.col("source") == "topic")
     return latest.where(F.col("action") != spec.DELETE_ACTION).select(*spec.TABLE_COLUMNS, "action_id", "source")

@@ -47,7 +47,7 @@ def changelog_gap_fill_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the replica consumed from the change topic lags the change log, per key."""
-    state = M.latest_acting(M.route(M.decode(tables.cdc_topic(spark, data_dir)))).select("emp_id", "action_id")
+    state = M.latest_acting(M.route(M.decode_to_route(tables.cdc_topic(spark, data_dir)))).select("emp_id", "action_id")
     return CL.replica_freshness(tables.changelog(spark, data_dir), state)
 
 

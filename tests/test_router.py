@@ -73,6 +73,20 @@ def test_edge_messages_match_python_rules(spark):
     assert got == want
 
 
+def test_usual_messages_are_routed_without_a_variant(spark):
+    # Made up for the test: two messages in the usual form, then every edge value.
+    usual = [
+        b'{"action_id": 1, "emp_id": 5, "emp_FN": "A", "emp_LN": null, "emp_dob": "2010-01-02", "emp_salary": 20000, "action": "INSERT"}',
+        b'{"action_id": 2, "emp_id": -5, "emp_FN": "\\u00fc", "emp_dob": null, "emp_city": "B", "action": " Delete "}',
+    ]
+    topic = _topic(spark, usual + EDGE_VALUES)
+    read = M.decode_to_route(topic)
+    assert read.where("offset < 2 AND __v IS NULL AND __status = 'object'").count() == 2
+    columns = ["offset", "outcome", "detail", "payload", "r_action_id", "r_emp_id", "r_first_name", "r_last_name", "r_dob", "r_city", "r_salary"]
+    got, want = (M.with_dlq_payload(M.route(d)).select(columns).orderBy("offset").collect() for d in (read, M.decode(topic)))
+    assert got == want
+
+
 def test_documented_outcomes(spark):
     got = {r["offset"]: (r["outcome"], r["detail"]) for r in M.route_events(_topic(spark, EDGE_VALUES)).collect()}
     assert got[0] == ("skip", "")
